@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankcast.forecasts.inputs import Sources
-from rankcast.forecasts.result import Forecast, leaders
+from rankcast.forecasts.result import Forecast, leaders, rank_countries
 from rankcast.operators import models
 from rankcast.operators.aggregates import sum_confidence
 from rankcast.operators.candidates import indicator_candidates
 from rankcast.operators.cleaning import choose_measure, require_columns, to_numeric
 from rankcast.operators.encoding import Dictionaries, fit_dictionaries, one_hot
 from rankcast.operators.profiling import preview
-from rankcast.operators.ranking import period_winners, rank_candidates
+from rankcast.operators.ranking import period_winners
 from rankcast.operators.voting import top_class
 from rankcast.reporting import Report
 from rankcast.schema import ENTRY_KEY, FORECAST_YEAR
@@ -81,6 +81,6 @@ def forecast_champion(
         picked = top_class(models.predict_probabilities(forest, table.candidates))
         wins = winners.groupBy("class_code", "country").agg(F.count("*").alias("wins"))
         standings = wins.join(sum_confidence(picked, ["class_code"]), "class_code", "left").drop("class_code")
-        leaderboard = rank_candidates(standings.fillna(0, ["picks", "score"]), "score", "country")
+        leaderboard = rank_countries(standings.fillna(0, ["picks", "score"]))
         report.table("predicted winner", leaders(leaderboard, 1, "decimal"))
     return Forecast(leaderboard, report, forest)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rankcast.errors import InputError, NotFittedError
 from rankcast.forecasts.inputs import DEFAULT_HOST, Sources, default_roster, merge_sources
-from rankcast.forecasts.result import Forecast, leaders, with_test_result
+from rankcast.forecasts.result import Forecast, leaders, rank_countries, with_test_result
 from rankcast.forecasts.song_features import SongFeatures
 from rankcast.functions.sql import column
 from rankcast.operators import evaluation
@@ -19,7 +19,7 @@ from rankcast.operators.labels import LABEL, label_auto
 from rankcast.operators.models import FOREST_DEPTH, arrange_examples, fit_boosted_trees, fit_forest
 from rankcast.operators.ordering import number_rows
 from rankcast.operators.profiling import dataset_summary
-from rankcast.operators.ranking import argmax_row, rank_candidates
+from rankcast.operators.ranking import argmax_row
 from rankcast.operators.sampling import split_stratified
 from rankcast.operators.scoring import Scorer, held_out_part, training_part
 from rankcast.operators.selection import select_k_best
@@ -150,7 +150,7 @@ def forecast_ensemble(
         roster = default_roster(spark) if roster is None else roster
         candidates = template_candidates(roster, latest_host(merged), year=year)
         scored = model.score(candidates).select("country", "roster_position", "score")
-        ranked = rank_candidates(scored, "score", "roster_position")
+        ranked = rank_countries(scored, tie_break="roster_position")
         named = ranked.withColumn("chosen_model", F.lit(model.choice.model))
         leaderboard = with_test_result(named, model.choice.test_rows, model.choice.accuracy)
         report.table("three best countries", leaders(leaderboard, 3, "decimal", digits=3))

@@ -108,7 +108,7 @@ def default_roster(spark: SparkSession) -> DataFrame:
     )
 
 
-def merge_sources(sources: Sources, report: Report) -> DataFrame:
+def merge_sources(sources: Sources, report: Report, attach_unkeyed: bool = True) -> DataFrame:
     """One wide table of all non-empty sources; reports every table's shape and the result's nulls."""
     spark, tables = sources.entries.sparkSession, sources.by_name()
     rows = dict(zip(tables, side_by_side(spark, *(table.count for table in tables.values()))))
@@ -119,6 +119,7 @@ def merge_sources(sources: Sources, report: Report) -> DataFrame:
         sources.countries,
         sources.entries,
         row_counts=(rows["contests"], rows["countries"], rows["entries"]),
+        attach_unkeyed=attach_unkeyed,
     )
     profile = null_counts(merged, markers=()).collect()
     report.note("merged table", {"rows": profile[0].row_count, "columns": merged.columns})

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankcast.forecasts.inputs import Sources
-from rankcast.forecasts.result import Forecast, leaders, with_test_result
+from rankcast.forecasts.result import Forecast, leaders, rank_countries, with_test_result
 from rankcast.operators import aggregates
 from rankcast.operators.cleaning import absent, finalists, greatest_period, present, rename_columns, rewrite
 from rankcast.operators.encoding import UNKNOWN, Dictionaries, apply_encoding, fit_dictionaries, label_encode
@@ -17,7 +17,6 @@ from rankcast.operators.joins import attach_group_stats, join_regions
 from rankcast.operators.labels import LABEL, PODIUM, label_top_n
 from rankcast.operators.models import feature_importances, fit_balanced_forest
 from rankcast.operators.profiling import nulls_by_column
-from rankcast.operators.ranking import rank_candidates
 from rankcast.operators.scoring import Scorer, held_out_part, hold_out, size_and_accuracy, training_part
 from rankcast.operators.voting import FOREST
 from rankcast.parallel import side_by_side
@@ -110,6 +109,6 @@ def forecast_podium(
         report.table("feature importances", feature_importances(spark, scorer.models[FOREST]))
     with report.stage("score"):
         scored = scorer.score(latest_snapshots(table, greatest_period(songs)))
-        leaderboard = rank_candidates(scored.select("country", "score"), "score", "country")
+        leaderboard = rank_countries(scored.select("country", "score"))
         report.table("twenty best countries", leaders(leaderboard, 20, "percent"))
     return Forecast(with_test_result(leaderboard, test_rows, accuracy), report, scorer)

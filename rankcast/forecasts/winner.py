@@ -7,14 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from rankcast.forecasts.inputs import Sources
-from rankcast.forecasts.result import Forecast, leaders, with_test_result
+from rankcast.forecasts.result import Forecast, leaders, rank_countries, with_test_result
 from rankcast.operators.candidates import mean_candidates
 from rankcast.operators.cleaning import project, require_columns
 from rankcast.operators.encoding import Dictionaries, encode_strings
 from rankcast.operators.joins import join_contests, join_regions
 from rankcast.operators.labels import LABEL, label_winner
 from rankcast.operators.models import FOREST_DEPTH, fit_forest
-from rankcast.operators.ranking import rank_candidates
 from rankcast.operators.scoring import Scorer, held_out_part, hold_out, size_and_accuracy, training_part
 from rankcast.operators.voting import FOREST
 from rankcast.reporting import Report
@@ -73,7 +72,7 @@ def forecast_winner(
     with report.stage("score"):
         candidates = mean_candidates(table.songs, "country", table.dictionaries, scorer.fills)
         scored = scorer.score(candidates.withColumnsRenamed({"country": "_name", "country_code": "country"}))
-        leaderboard = rank_candidates(scored.selectExpr("_name AS country", "score"), "score", "country")
+        leaderboard = rank_countries(scored.selectExpr("_name AS country", "score"))
         report.table("predicted winner", leaders(leaderboard, 1, "percent"))
         report.table("five best countries", leaders(leaderboard, 5, "percent"))
     return Forecast(with_test_result(leaderboard, test_rows, accuracy), report, scorer)

@@ -131,12 +131,14 @@ def auto_join(
     entries: DataFrame,
     key_sets: Sequence[Sequence[str]] = KEY_SETS,
     row_counts: Sequence[int] | None = None,
+    attach_unkeyed: bool = True,
 ) -> DataFrame:
     """Merge the three sources into the larger of contests and entries, contests on a tie.
 
     Each other source is left-joined on the first key set that it shares with that base, and its clashing
     columns get the suffix ``_contest``, ``_song`` or ``_country``. Without a shared key its first row is
-    attached instead. Empty sources are skipped. ``row_counts``, in argument order, saves counting them.
+    attached instead, if ``attach_unkeyed``. Empty sources are skipped. ``row_counts``, in argument order,
+    saves counting the sources.
     """
     sources = {"contest": contests, "country": countries, "song": entries}
     row_counts = row_counts or side_by_side(entries.sparkSession, *(df.count for df in sources.values()))
@@ -150,7 +152,7 @@ def auto_join(
         keys = next((keys for keys in key_sets if shared.issuperset(keys)), None)
         if keys:
             merged = lookup_join(merged, _without_clashes(sources[name], merged, keys, name), keys)
-        else:
+        elif attach_unkeyed:
             merged = attach_first_row(merged, sources[name], name)
     return merged
 

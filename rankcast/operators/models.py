@@ -40,7 +40,7 @@ _ROWS_FOR_ONE_TASK = 1600
 _MODEL_TYPES = {kind.__name__: kind for kind in (RandomForestClassificationModel, GBTClassificationModel)}
 
 _VECTOR, _LABEL, _WEIGHT, _PROBABILITIES = "_features", "_label", "_weight", "_probabilities"
-_COLUMNS = {"featuresCol": _VECTOR, "labelCol": _LABEL, "probabilityCol": _PROBABILITIES}
+_COLUMNS = {"featuresCol": _VECTOR, "labelCol": _LABEL}
 
 
 @dataclass(frozen=True)
@@ -174,7 +174,8 @@ def _fit(
     # MLlib cuts the lineage of its passes with reliable checkpoints once the folder is known.
     shared_folder(df.sparkSession)
     model = estimator.fit(_examples(df, features, label, classes))
-    return Classifier(model.setRawPredictionCol("").setPredictionCol(""), tuple(features), classes)
+    model.setProbabilityCol(_PROBABILITIES).setRawPredictionCol("").setPredictionCol("")
+    return Classifier(model, tuple(features), classes)
 
 
 def _examples(df: DataFrame, features: Sequence[str], label: str, classes: int) -> DataFrame:

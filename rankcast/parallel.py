@@ -1,11 +1,11 @@
-"""Submit independent Spark jobs side by side."""
+"""Keeping the cluster busy: overlapping independent jobs, and spreading small inputs."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
@@ -19,3 +19,12 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
+
+
+def use_all_cores(df: DataFrame, key: str) -> DataFrame:
+    """Spread a table of few files, or a stream's batch, over all cores before costly per-row work.
+
+    A table with at least one file per core is returned as it is, so large inputs are never shuffled.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores, key) if df.isStreaming or len(df.inputFiles()) < cores else df

@@ -8,7 +8,7 @@ from rankcast.functions.text import MISSING_MARKERS
 from rankcast.operators import encoding
 from rankcast.plans.sql_parts import category, code, each
 from rankcast.reporting import Report
-from rankcast.schema import DESCRIPTIVE_COLUMNS, ENTRY_KEY
+from rankcast.schema import CANDIDATE_KEY, DESCRIPTIVE_COLUMNS, ENTRY_KEY
 from rankcast.sources.tables import read_table
 
 _CODE_COLUMNS = [f"{name}_encoded" for name in DESCRIPTIVE_COLUMNS]
@@ -42,9 +42,9 @@ SELECT entry_id, {each(DESCRIPTIVE_COLUMNS, lambda name: code(category(name)), "
 def encode_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """New songs in the codes of past songs. An unseen value gets 0, so it decodes to the first value."""
     dictionaries = _fit(read_table(spark, data_dir, "entries"))
-    candidates = read_table(spark, data_dir, "candidates").select("candidate_id", *DESCRIPTIVE_COLUMNS)
+    candidates = read_table(spark, data_dir, "candidates").select(CANDIDATE_KEY, *DESCRIPTIVE_COLUMNS)
     coded = encoding.apply_encoding(candidates, dictionaries, suffix="", unseen=None)
-    coded = coded.toDF("candidate_id", *_CODE_COLUMNS)
+    coded = coded.toDF(CANDIDATE_KEY, *_CODE_COLUMNS)
     counted = coded.withColumn("unseen_count", sum(flag(F.isnull(name)) for name in _CODE_COLUMNS))
     filled = counted.fillna(0, _CODE_COLUMNS)
     return encoding.decode_labels(filled, dictionaries, "country", "country_encoded", "country_decoded")

@@ -62,16 +62,16 @@ def label_by_available_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery_checks.label_records(files)
 
 
-def export_entries_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def export_entries_csv(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Export all entries as CSV, replacing the earlier export, and return what the written files hold.
 
-    Without ``output``, each data folder has one fixed export folder under the shared folder.
+    Without ``folder``, each data folder has one fixed export folder under the shared folder.
     """
     digest = hashlib.sha256(str(data_dir).encode()).hexdigest()[:16]
-    output = output or f"{shared_folder(spark)}/rankcast/entries-export-{digest}"
-    written = write_csv(read_table(spark, data_dir, "entries"), output)
+    folder = folder or f"{shared_folder(spark)}/rankcast/entries-export-{digest}"
+    written = write_csv(read_table(spark, data_dir, "entries"), folder)
     Report("export entries").note("export folder", written.path)
-    return read_written_csv(spark, output)
+    return read_written_csv(spark, folder)
 
 
 EXPORT_ENTRIES_CSV_SQL = f"""

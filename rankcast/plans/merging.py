@@ -7,13 +7,14 @@ from rankcast.forecasts.inputs import Sources, merge_sources
 from rankcast.operators import joins
 from rankcast.operators.cleaning import conform
 from rankcast.reporting import Report
-from rankcast.schema import ENTRY_KEY, SOURCE_TYPES
+from rankcast.schema import CANDIDATE_KEY, ENTRY_KEY, SOURCE_TYPES
 from rankcast.sources.tables import read_table
 
 
 def load_and_merge_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Songs, contests and regions in one wide table; the columns of an absent source are null."""
-    merged = merge_sources(Sources.from_tables(spark, data_dir, optional=True), Report("load and merge"))
+    sources = Sources.from_tables(spark, data_dir, optional=True)
+    merged = merge_sources(sources, Report("load and merge"), attach_unkeyed=False)
     declared = {name: kind for types in SOURCE_TYPES.values() for name, kind in types.items()}
     return conform(merged, {**declared, **dict(merged.dtypes)})
 
@@ -29,7 +30,7 @@ WHERE if((SELECT count(*) FROM entries) > (SELECT count(*) FROM contests), e.ent
 
 def attach_latest_contest(spark: SparkSession, data_dir: str) -> DataFrame:
     """New songs, which have no contest to join yet, with the latest contest's general information."""
-    candidates = read_table(spark, data_dir, "candidates").select("candidate_id", "year", "country")
+    candidates = read_table(spark, data_dir, "candidates").select(CANDIDATE_KEY, "year", "country")
     contests = read_table(spark, data_dir, "contests")
     return joins.attach_first_row(candidates, contests, "contest", [F.desc("year")])
 

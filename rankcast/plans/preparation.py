@@ -12,6 +12,7 @@ from rankcast.plans.sql_parts import TOP_TEN, each, mean_filled, parsed, union_o
 from rankcast.reporting import Report
 from rankcast.schema import (
     AUDIO_MEASURES,
+    CANDIDATE_KEY,
     DESCRIPTIVE_COLUMNS,
     ENTRY_KEY,
     NUMERIC_COLUMNS,
@@ -66,7 +67,7 @@ def align_candidate_features(spark: SparkSession, data_dir: str) -> DataFrame:
     training = [name for name in read_table(spark, data_dir, "entries").columns if name in NUMERIC_COLUMNS]
     candidates = read_table(spark, data_dir, "candidates")
     Report("align candidate features").note("added columns", cleaning.absent(candidates, training))
-    return cleaning.align_features(candidates, training, keep=["candidate_id"])
+    return cleaning.align_features(candidates, training, keep=[CANDIDATE_KEY])
 
 
 ALIGN_CANDIDATE_FEATURES_SQL = f"""
@@ -83,7 +84,7 @@ def standardize_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     report = Report("standardize candidates")
     report.note("fitted means", scaler.means)
     report.note("fitted deviations", scaler.deviations)
-    return scaler.transform(read_table(spark, data_dir, "candidates").select("candidate_id", *AUDIO_MEASURES))
+    return scaler.transform(read_table(spark, data_dir, "candidates").select(CANDIDATE_KEY, *AUDIO_MEASURES))
 
 
 _STANDARD_SCORE = """({0} - (SELECT coalesce(avg({0}), 0) FROM past))

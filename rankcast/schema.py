@@ -1,6 +1,7 @@
 """Column groups and declared types of the contest tables."""
 
 ENTRY_KEY = "entry_id"
+CANDIDATE_KEY = "candidate_id"
 FORECAST_YEAR = 2025
 
 DESCRIPTIVE_COLUMNS = ("country", "artist_name", "song_name", "language", "style", "gender")

@@ -1,12 +1,10 @@
 """Headered CSV files of any size, read and written with Spark's own CSV source."""
 
 import codecs
-import re
 from collections import defaultdict
 from collections.abc import Mapping
 from functools import reduce
 from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +16,7 @@ from rankcast.functions.csv_text import LATIN_1, UTF_8, UTF_16
 from rankcast.functions.sql import quoted
 from rankcast.operators.joins import lookup_join
 from rankcast.sources.deliveries import NO_HEADER, RECORD_TOO_LONG, UNCLOSED_QUOTE
+from rankcast.sources.files import exists, literally, path_of
 from rankcast.sources.published import Edition, publish, require_edition
 from rankcast.sources.tables import read_or_fail, small_table
 from rankcast.storage import materialize
@@ -31,7 +30,7 @@ _EXPORT_DIALECT = {**_DIALECT, "encoding": UTF_8, "lineSep": "\n"}
 _SPARK_CHARSETS = {"utf-8": UTF_8, "utf-16": UTF_16, "iso8859-1": LATIN_1, "ascii": "US-ASCII"}
 _KIND_TYPES = {"integer": "bigint", "float": "double", "text": "string"}
 
-_FILE, _SPLIT, _SERIAL, _SPARE, _RAW = "_file", "_split", "_serial", "_spare", "_raw_record"
+_FILE, _SPLIT, _SERIAL, _PROBLEM, _RAW = "_file", "_split", "_serial", "_problem", "_raw_record"
 _ORIGIN = (f"_metadata.file_path AS {_FILE}", f"_metadata.file_block_start AS {_SPLIT}")
 
 
@@ -61,7 +60,7 @@ def read_csv(
     """
     scans = [_scan(spark, paths, layout) for layout, paths in _layouts(spark, path, encoding).items()]
     cells = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), scans)
-    names = [name for name in cells.columns if name not in (_FILE, _SPLIT, _SPARE, _RAW)]
+    names = [name for name in cells.columns if name not in (_FILE, _SPLIT, _PROBLEM)]
     cells = cells.withColumns({name: F.expr(csv_text.field_value_sql(quoted(name))) for name in names})
     types = {**_check_and_infer_types(cells, names), **(types or {})}
     typed = [f"try_cast({quoted(name)} AS {types[name]}) AS {quoted(name)}" for name in names]
@@ -97,7 +96,7 @@ def read_written_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def _layouts(spark: SparkSession, path: str, encoding: str | None) -> dict[_Layout, list[str]]:
     """The files under ``path`` by layout, found in one split scan that returns a row per file."""
-    lines = read_or_fail(path, lambda: spark.read.text(path))
+    lines = read_or_fail(path, lambda: spark.read.text(literally(path) if exists(spark, path) else path))
     lines = lines.selectExpr("value", *_ORIGIN, f"monotonically_increasing_id() AS {_SERIAL}")
     first_line = f"min_by(CAST(value AS BINARY), struct({_SPLIT}, {_SERIAL}))"
     per_file = (
@@ -114,40 +113,54 @@ def _layouts(spark: SparkSession, path: str, encoding: str | None) -> dict[_Layo
     layouts = defaultdict(list)
     for file in sorted(per_file.collect()):
         charset = asked or (UTF_16 if file.utf16 else UTF_8 if file.utf8 else LATIN_1)
+        if charset == UTF_8 and not file.utf8:
+            raise InputError(f"cannot read {path_of(file[_FILE])}: it is not well-formed {UTF_8}")
         layout = _Layout(charset, charset == UTF_16 or not file.whole_lines, file.header_digest)
-        layouts[layout].append(re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(file[_FILE])))
+        layouts[layout].append(literally(path_of(file[_FILE])))
     if not layouts:
         raise InputError(f"cannot read {path}: {NO_HEADER}")
     return layouts
 
 
 def _scan(spark: SparkSession, paths: list[str], layout: _Layout) -> DataFrame:
-    """The files' fields as text.
-
-    Spark keeps the raw text of a record whose field count differs from the schema's. With one spare
-    column, that is every record except those with exactly one field too many.
-    """
+    """The files' fields as text, with each record's origin and what is wrong with it, if anything."""
     reader = spark.read.options(
         **_DIALECT, encoding=layout.encoding, multiLine=layout.multiline, columnNameOfCorruptRecord=_RAW
     )
-    names = [*reader.csv(paths[0]).columns, _SPARE, _RAW]
-    schema = T.StructType([T.StructField(name, T.StringType()) for name in names])
-    return reader.schema(schema).csv(paths).selectExpr("*", *_ORIGIN)
+    names = _column_names(spark, paths[0], layout.encoding)
+    # Spark keeps the raw text of a record whose field count differs from the schema's. With one spare
+    # column, that is every record except those with exactly one field too many.
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in (*names, "_spare", _RAW)])
+    record = rf"btrim({_RAW}, '\r\n')"
+    problem = f"""CASE
+        WHEN NOT {csv_text.is_whole_record_sql(record)} THEN '{UNCLOSED_QUOTE}'
+        WHEN {_RAW} IS NULL OR _spare IS NOT NULL OR {csv_text.is_wider_sql(record, str(len(names)))}
+            THEN '{RECORD_TOO_LONG}' END AS {_PROBLEM}"""
+    return reader.schema(schema).csv(paths).selectExpr(*map(quoted, names), *_ORIGIN, problem)
+
+
+def _column_names(spark: SparkSession, path: str, encoding: str) -> list[str]:
+    """The names in a file's first line. An empty name, or one used before, gets its position as a suffix."""
+    lines = spark.read.schema("line string").csv(path, sep="\x1f", quote="", encoding=encoding, multiLine=True)
+    header = lines.selectExpr(csv_text.fields_sql("line"), csv_text.is_whole_record_sql("line")).first()
+    if not header or not header[1]:
+        raise InputError(f"cannot read {path}: {NO_HEADER}")
+    names = {}
+    for position, name in enumerate(header[0], 1):
+        unique = name if name and name.lower() not in names else f"{name}_{position}"
+        names[unique.lower()] = unique
+    return list(names.values())
 
 
 def _check_and_infer_types(cells: DataFrame, names: list[str]) -> dict[str, str]:
     """Each column's narrowest type, from one pass that also fails on a malformed record."""
-    record = f"btrim({_RAW}, '\\r\\n')"
-    problem = f"""CASE
-        WHEN NOT {csv_text.is_whole_record_sql(record)} THEN '{UNCLOSED_QUOTE}'
-        WHEN {_RAW} IS NULL OR {_SPARE} IS NOT NULL THEN '{RECORD_TOO_LONG}' END"""
 
     def widest_kind(cell: str) -> str:
         beyond_bigint = f"if({cell} IS NOT NULL AND try_cast({cell} AS BIGINT) IS NULL, 1, NULL)"
         return f"coalesce(max(greatest({csv_text.field_kind_sql(cell)}, {beyond_bigint})), 1)"
 
     fault, *kinds = cells.selectExpr(
-        f"min(concat({_FILE}, ': ', {problem}))", *(widest_kind(quoted(name)) for name in names)
+        f"min(concat({_FILE}, ': ', {_PROBLEM}))", *(widest_kind(quoted(name)) for name in names)
     ).first()
     if fault:
         raise InputError(f"cannot read {fault}")

@@ -7,15 +7,17 @@ cannot affect another. A file has to fit in one cell; ``rankcast.sources.csv`` s
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from rankcast.functions import csv_text
 from rankcast.functions.numbers import parse_number_sql
 from rankcast.functions.sql import quoted, text_list, text_literal
 from rankcast.reporting import Report
 from rankcast.schema import NUMERIC_COLUMNS, SONG_COLUMNS
-from rankcast.sources.tables import read_or_fail
+from rankcast.sources.files import path_of
+from rankcast.sources.tables import BATCH_BYTES, read_or_fail, small_table
 
 NO_HEADER = "no header"
 UNCLOSED_QUOTE = "unclosed quote"
@@ -25,11 +27,18 @@ _FOLDER_OPTIONS = {"pathGlobFilter": "*.[cC][sS][vV]", "recursiveFileLookup": "t
 _FOLDER_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def read_delivery_folder(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
+def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The CSV files at any depth under ``folder`` as a delivery table; a file's path is its id."""
-    reader = (spark.readStream if streaming else spark.read).format("binaryFile").schema(_FOLDER_SCHEMA)
-    found = read_or_fail(folder, lambda: reader.options(**_FOLDER_OPTIONS).load(folder))
-    return found.selectExpr("path AS file_id", "modificationTime AS written_at", "content")
+    found = _load_folder(spark.read, folder)
+    # Spark lists files of zero bytes but does not scan them; they must still be reported as unreadable.
+    listed = small_table(spark, {"file_id": [path_of(uri) for uri in found.inputFiles()]})
+    unscanned = listed.selectExpr("string(file_id)").join(found.select("file_id"), "file_id", "left_anti")
+    return found.unionByName(unscanned.withColumn("content", F.lit(b"")))
+
+
+def stream_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """As ``read_delivery_folder``, for the files that arrive now and later; those of zero bytes go unseen."""
+    return _load_folder(spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES), folder)
 
 
 def decode_files(deliveries: DataFrame) -> DataFrame:
@@ -125,3 +134,8 @@ def read_songs(deliveries: DataFrame, report: Report) -> DataFrame:
     files = split_files(deliveries)
     report.listing("unreadable files", unreadable_files(files))
     return typed_records(files)
+
+
+def _load_folder(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    reader = reader.format("binaryFile").schema(_FOLDER_SCHEMA).options(**_FOLDER_OPTIONS)
+    return read_or_fail(folder, lambda: reader.load(folder)).selectExpr("path AS file_id", "content")

@@ -1,22 +1,43 @@
 """The few file operations that jobs need, on whatever file system a path names."""
 
+import re
+from urllib.parse import unquote
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of ``path``, and the path as that system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def path_of(uri: str) -> str:
+    """The plain path for a file URI that Spark reports."""
+    return unquote(uri).replace(":///", ":/", 1)
+
+
+def literally(path: str) -> str:
+    """``path`` with the characters escaped that Spark's readers would take for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder has exactly this path."""
+    system, location = locate(spark, path)
+    return system.exists(location)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.isFile(location)
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``; none if it does not exist."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.isDirectory(location):
         return []
     return [status.getPath().getName() for status in system.listStatus(location)]
@@ -24,7 +45,7 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 def create_note(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file that appears whole or not at all."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     draft = location.suffix(".draft")
     stream = system.create(draft, False)
     try:
@@ -37,7 +58,7 @@ def create_note(spark: SparkSession, path: str, text: str) -> None:
 
 def read_note(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode("utf-8")

@@ -13,6 +13,9 @@ from rankcast.errors import InputError
 from rankcast.reporting import log
 from rankcast.sources.files import is_file
 
+# A stream works off a backlog in batches of this size, so that a stop loses little work.
+BATCH_BYTES = 256 * 2**30
+
 # Spark's error conditions for a source that is absent or damaged, as opposed to a failing cluster.
 _UNREADABLE_CONDITIONS = (
     "PATH_NOT_FOUND",
@@ -32,13 +35,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_or_fail(path, lambda: spark.read.parquet(path))
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The table ``name`` as a stream of the Parquet files that make it up, now and later."""
-    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    schema = read_table(spark, data_dir, name).schema
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     path = table_path(data_dir, name)
     if is_file(spark, path):
         # A file stream watches a folder or a pattern, so a single file is named by a pattern.

@@ -11,8 +11,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from rankcast.sources.files import locate
 from rankcast.sources.published import publish_table, read_published_table
 
+# A reader has this many batches of time to finish with the edition that it opened.
+KEPT_EDITIONS = 20
+
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -45,11 +49,18 @@ def keep_current(
     present: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     interval: str | None = None,
 ) -> LiveTable:
-    """After each batch, publish ``present`` of a streaming aggregate. A replay publishes the same rows."""
+    """After each batch, publish ``present`` of a streaming aggregate. A replay publishes the same rows.
+
+    Of the editions that this run wrote itself only the last few are kept; all others are left alone.
+    """
     spark, path = state.sparkSession, f"{folder}/table"
+    written_by_this_run: list[str] = []
 
     def replace_table(rows: DataFrame, batch: int) -> None:
-        publish_table(present(rows), path, {"batch": batch})
+        written_by_this_run.append(publish_table(present(rows), path, {"batch": batch}).path)
+        if len(written_by_this_run) > KEPT_EDITIONS:
+            system, own_edition = locate(spark, written_by_this_run.pop(0))
+            system.delete(own_edition, True)
 
     writer = state.writeStream.outputMode("complete").foreachBatch(replace_table)
     return LiveTable(_start(writer, folder, interval), lambda: read_published_table(spark, path))

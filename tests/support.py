@@ -1,6 +1,7 @@
 """Helpers shared by the tests: building small tables and comparing results."""
 
 import math
+import re
 from pathlib import Path
 
 import duckdb
@@ -39,6 +40,14 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().treeString(True, False, 10_000, False, False)
 
 
+def assert_scalable_plan(df: DataFrame) -> None:
+    """The plan pairs no rows without a key, runs no Python, and has no window over a whole table."""
+    plan = physical_plan(df)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas", plan)
+    unpartitioned_window = re.search(r"windowspecdefinition\((\S+ (ASC|DESC)|specifiedwindowframe)", plan)
+    assert not unpartitioned_window or "TakeOrderedAndProject" in plan
+
+
 def assert_same_rows(actual, expected) -> None:
     """Both hold the same rows in any order; doubles may differ by rounding."""
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
@@ -47,13 +56,14 @@ def assert_same_rows(actual, expected) -> None:
         assert _close(got, wanted), f"\n     got {got}\nexpected {wanted}"
 
 
-def assert_matches_sql(df: DataFrame, sql: str, data_dir) -> None:
+def assert_matches_sql(df: DataFrame, sql: str, data_dir, ignore_other_columns: bool = False) -> None:
     """The table has the columns, types and rows that DuckDB gives for ``sql`` over the same folder."""
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         expected = connection.sql(sql)
+        df = df.select(*expected.columns) if ignore_other_columns else df
         columns = list(zip(expected.columns, map(str, expected.types)))
         assert [(name, _duckdb_type(kind)) for name, kind in df.dtypes] == columns
         assert_same_rows(df.collect(), expected.fetchall())
