@@ -15,7 +15,6 @@ from rankcast.operators.cleaning import choose_measure, require_columns, to_nume
 from rankcast.operators.encoding import Dictionaries, fit_dictionaries, one_hot
 from rankcast.operators.profiling import preview
 from rankcast.operators.ranking import period_winners
-from rankcast.operators.voting import top_class
 from rankcast.reporting import Report
 from rankcast.schema import ENTRY_KEY, FORECAST_YEAR
 from rankcast.storage import materialize
@@ -78,7 +77,7 @@ def forecast_champion(
         classes = table.dictionaries.sizes["country"].values
         forest = models.fit_multiclass_forest(winners, features, "class_code", classes, trees, max_depth)
     with report.stage("score"):
-        picked = top_class(models.predict_probabilities(forest, table.candidates))
+        picked = models.predict_class(forest, table.candidates)
         wins = winners.groupBy("class_code", "country").agg(F.count("*").alias("wins"))
         standings = wins.join(sum_confidence(picked, ["class_code"]), "class_code", "left").drop("class_code")
         leaderboard = rank_countries(standings.fillna(0, ["picks", "score"]))

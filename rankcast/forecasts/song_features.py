@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rankcast.operators import features
 from rankcast.operators.cleaning import absent, clean_songs, columns_of_kind
 from rankcast.operators.encoding import UNKNOWN, Dictionaries, apply_encoding, fit_dictionaries
-from rankcast.operators.history import HISTORY_COLUMNS, entity_history
+from rankcast.operators.history import entity_history
 from rankcast.operators.imputation import Fills, fit_medians
 from rankcast.operators.joins import lookup_join
 from rankcast.parallel import side_by_side
@@ -15,10 +15,9 @@ from rankcast.schema import AUDIO_MEASURES, OUTCOME_COLUMNS
 from rankcast.sources.published import Edition, Facts, publish, require_edition
 from rankcast.storage import materialize
 
-# Features that give a song's result away. Only finalists have a place in the final's running order.
+# Features that give a song's own result away. Only finalists have a place in the final's running order.
 OUTCOME_FEATURES = (
     *OUTCOME_COLUMNS,
-    *HISTORY_COLUMNS,
     "winner",
     "place",
     "qualified",
@@ -72,13 +71,13 @@ class SongFeatures:
 
     def transform(self, songs: DataFrame) -> DataFrame:
         """The songs with cleaned values, flags, period features, codes and their country's history."""
-        table = self.medians.transform(clean_songs(songs))
-        for derive in _ROW_FEATURES:
+        table = apply_encoding(clean_songs(songs), self.dictionaries)
+        if self.history is not None and "country" in table.columns:
+            table = lookup_join(table, self.history, ["country"])
+        # The rest is derived after the joins, so that any shuffle moves the narrower rows.
+        for derive in (self.medians.transform, *_ROW_FEATURES):
             table = derive(table)
-        table = apply_encoding(features.period_features(table, self.first_year), self.dictionaries)
-        if self.history is None or "country" not in table.columns:
-            return table
-        return lookup_join(table, self.history, ["country"])
+        return features.period_features(table, self.first_year)
 
     def save(self, spark: SparkSession, folder: str) -> Edition:
         """Publish the fitted state in ``folder``."""

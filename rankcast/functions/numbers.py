@@ -11,22 +11,27 @@ from rankcast.functions.sql import quoted
 DECIMAL_PATTERN = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
 INTEGER_PATTERN = r"\A *+[+-]?+\d++ *+\z"
 
-# Nearly every cell has this form, which is quick to match and too short to overflow.
-_SHORT_DECIMAL_PATTERN = r"\A-?+\d{1,18}+(?:\.\d++)?+\z"
 
+def finite_sql(value: str) -> str:
+    """SQL for the double ``value``, or null if it is NaN or infinite.
 
-def is_number_sql(text: str) -> str:
-    """SQL that tests whether the string expression ``text`` is a finite decimal number.
+    A finite number modulo infinity is itself, and anything else gives NaN. Naming the value only once
+    keeps the generated code for a wide table small enough for the JVM to compile.
+    """
+    return f"nanvl({value} % double('Infinity'), NULL)"
+
+
+def parse_number_sql(text: str) -> str:
+    """SQL for the finite decimal number that the string expression ``text`` spells, else null.
 
     A cast alone would also accept ``NaN``, ``Infinity``, ``1d`` and hexadecimal floats.
     """
-    finite = f"abs(try_cast({text} AS DOUBLE)) < double('Infinity')"
-    return f"({text} RLIKE r'{_SHORT_DECIMAL_PATTERN}' OR {text} RLIKE r'{DECIMAL_PATTERN}' AND {finite})"
+    return finite_sql(f"CASE WHEN {text} RLIKE r'{DECIMAL_PATTERN}' THEN try_cast({text} AS DOUBLE) END")
 
 
-def parse_number_sql(text: str) -> str:
-    """SQL for the double that the string expression ``text`` spells, else null."""
-    return f"CASE WHEN {is_number_sql(text)} THEN try_cast({text} AS DOUBLE) END"
+def is_number_sql(text: str) -> str:
+    """SQL that tests whether the string expression ``text`` is a finite decimal number."""
+    return f"({parse_number_sql(text)} IS NOT NULL)"
 
 
 def number_sql(df: DataFrame, name: str) -> str:
@@ -35,7 +40,7 @@ def number_sql(df: DataFrame, name: str) -> str:
     if isinstance(stored_as, T.StringType):
         return parse_number_sql(cell)
     if isinstance(stored_as, (T.FloatType, T.DoubleType)):
-        return f"CASE WHEN abs({cell}) < double('Infinity') THEN {cell} END"
+        return finite_sql(cell)
     if isinstance(stored_as, T.NumericType):
         return cell
     return f"CAST({cell} AS DOUBLE)"

@@ -5,7 +5,7 @@ call instead of one call per operation.
 """
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,6 +31,6 @@ def text_list(values: Iterable[str]) -> str:
     return ", ".join(map(text_literal, values))
 
 
-def array_literal(values: Sequence[int | str], element_type: str) -> Column:
+def array_literal(values: Iterable[float | str | dict], element_type: str) -> Column:
     """A constant array of any length."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

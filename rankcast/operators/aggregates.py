@@ -6,9 +6,8 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankcast.functions.numbers import double_sql
 from rankcast.functions.sql import column
-from rankcast.operators.cleaning import drop_missing
+from rankcast.operators.cleaning import drop_missing, numeric_cells
 
 
 class Moments(NamedTuple):
@@ -123,8 +122,7 @@ def column_moments(df: DataFrame, columns: Sequence[str]) -> dict[str, Moments]:
     moments = dict.fromkeys(columns, Moments())
     if not columns:
         return moments
-    cells = ", ".join(double_sql(df, name) for name in columns)
-    values = df.selectExpr(f"posexplode(array({cells})) AS (slot, value)").where("value IS NOT NULL")
+    values = numeric_cells(df, columns).where("value IS NOT NULL")
     summaries = values.groupBy("slot").agg(
         F.count("*"), F.avg("value"), F.stddev_pop("value"), F.min("value"), F.max("value")
     )

@@ -1,6 +1,7 @@
 """Projections, filters and value cleaning. Operators that rewrite columns skip those that are absent."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -57,6 +58,11 @@ def select_by_type(df: DataFrame, kind: Kind) -> DataFrame:
     return project(df, columns_of_kind(df, kind))
 
 
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more tables, matched by column name; a column that a table lacks is null."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+
+
 def conform(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Exactly the columns of ``types``, in order; absent ones are null."""
     return project(rewrite(df, {name: f"CAST(NULL AS {types[name]})" for name in absent(df, types)}), list(types))
@@ -106,6 +112,15 @@ def to_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rewrite(df, {name: number_sql(df, name) for name in present(df, columns)})
 
 
+def numeric_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """One row per cell of ``columns``: ``keep``, the column's position as ``slot``, and its parsed ``value``.
+
+    Grouping by slot then summarizes any number of columns in one pass, with one short piece of code.
+    """
+    cells = ", ".join(double_sql(df, name) for name in columns)
+    return df.selectExpr(*map(quoted, keep), f"posexplode(array({cells})) AS (slot, value)")
+
+
 def fill_constant(df: DataFrame, values: Mapping[str, float]) -> DataFrame:
     """Parse the columns of ``values`` and put its constant where a cell has no number."""
     return rewrite(

@@ -13,6 +13,7 @@ from rankcast.operators import joins
 from rankcast.operators.cleaning import columns_of_kind, present, rewrite
 from rankcast.operators.ordering import number_rows
 from rankcast.operators.profiling import text_cells
+from rankcast.sources.tables import empty_table
 from rankcast.storage import new_folder, store_table
 
 # What a missing value is called before it is given a code.
@@ -63,7 +64,7 @@ def fit_dictionaries(
     """Fit the dictionaries of all ``columns`` with one pass over ``df`` and one sort of the values."""
     spark = df.sparkSession
     if not columns:
-        return Dictionaries(spark.createDataFrame([], _TABLE_SCHEMA), {}, null_as, markers)
+        return Dictionaries(empty_table(spark, _TABLE_SCHEMA), {}, null_as, markers)
     cells = rewrite(text_cells(df, columns), {"value": _category_sql("value", null_as, markers)})
     values = cells.where("value IS NOT NULL").distinct()
     numbered = number_rows(values, ["column_name", "value"], "position")

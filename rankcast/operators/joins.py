@@ -36,6 +36,7 @@ KEY_SETS = (
     ("year",),
 )
 
+_EXACT_TYPES = (T.IntegralType, T.StringType, T.BinaryType, T.DateType, T.TimestampType)
 _BUCKET, _PARTS, _SALT = "_key_bucket", "_bucket_parts", "_salt"
 
 
@@ -70,18 +71,18 @@ def salted_join(
 ) -> DataFrame:
     """``lookup_join`` for a large table: rows of a hot key are spread out, and only its matches are copied.
 
-    The salt is a hash of the row, so a retried task sends every row where it went before. ``keys`` may
-    give the key columns of ``facts`` from a cheaper plan.
+    The salt is a hash of the row's whole numbers and text, which unlike a sum of doubles come out the same
+    when a lost task is run again. ``keys`` may give the key columns of ``facts`` from a cheaper plan.
     """
     bucket = F.pmod(F.xxhash64(*(column(key).cast(facts.schema[key].dataType) for key in on)), KEY_BUCKETS)
     hot = F.broadcast(_hot_buckets(facts if keys is None else keys, bucket))
     parts = F.coalesce(_PARTS, F.lit(1))
-    hashable = [quoted(name) for name, kind in facts.dtypes if "map<" not in kind]
+    exact = [quoted(field.name) for field in facts.schema if isinstance(field.dataType, _EXACT_TYPES)]
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         return side.join(hot, bucket == F.col(_BUCKET), "left").withColumn(_SALT, salt).drop(_BUCKET, _PARTS)
 
-    spread = salted(facts, F.pmod(F.xxhash64(*hashable), parts))
+    spread = salted(facts, F.pmod(F.xxhash64(bucket, *exact), parts))
     copied = salted(table, F.explode(F.sequence(F.lit(0), parts - 1)))
     return spread.join(copied.hint("merge"), [*on, _SALT], how).select(*_joined_columns(facts, table, on))
 

@@ -128,10 +128,9 @@ def predict_probability(
     return predict_probabilities(classifier, df, output).withColumn(output, F.get(column(output), positive))
 
 
-def predict_class(classifier: Classifier, df: DataFrame, output: str = "prediction") -> DataFrame:
-    """Add the most probable class; the lowest wins a tie."""
-    scored = predict_probabilities(classifier, df, "_classes")
-    return top_class(scored, "_classes", output, "_confidence").drop("_classes", "_confidence")
+def predict_class(classifier: Classifier, df: DataFrame) -> DataFrame:
+    """Add all ``probabilities``, the most probable ``class_code`` and its ``confidence``."""
+    return top_class(predict_probabilities(classifier, df))
 
 
 def feature_importances(spark: SparkSession, classifier: Classifier) -> DataFrame:
@@ -159,6 +158,8 @@ def _forest(trees: int, max_depth: int) -> RandomForestClassifier:
         seed=SEED,
         # Remembering each row's node saves walking every tree from its root on every pass.
         cacheNodeIds=True,
+        # Those nodes outweigh the rows themselves, so only a fit of many passes writes them out.
+        checkpointInterval=25,
     )
 
 

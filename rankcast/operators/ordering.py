@@ -14,8 +14,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankcast.functions.numbers import double_sql, exact_fraction
+from rankcast.functions.numbers import exact_fraction
 from rankcast.functions.sql import array_literal
+from rankcast.operators.cleaning import numeric_cells
 from rankcast.storage import materialize
 
 _RANGE, _SERIAL = "_range", "_serial"
@@ -49,36 +50,24 @@ def order_statistics(
     One pass counts the copies of each value, so a value that fills a third of the table is one row of
     the sort. Only the ranges that hold a requested position are then walked.
     """
-    cells = ", ".join(double_sql(df, name) for name in columns)
-    histogram = df.selectExpr(f"posexplode(array({cells})) AS (slot, value)").groupBy("slot", "value").count()
-    ranges = _sorted_ranges(histogram, ["slot", "value"])
-    copies = F.when(F.col("value").isNotNull(), F.col("count")).otherwise(0)
-
-    sizes = defaultdict(list)
-    for slot, *size in sorted(ranges.groupBy("slot", _RANGE).agg(F.sum("count"), F.sum(copies)).collect()):
-        sizes[slot].append(size)
+    ranges = _sorted_ranges(numeric_cells(df, columns).groupBy("slot", "value").count(), ["slot", "value"])
+    sizes = ranges.groupBy("slot", F.col(_RANGE).alias("part")).agg(
+        F.sum("count").alias("rows"), F.sum(F.nvl2("value", "count", F.lit(0))).alias("numbers")
+    )
+    sizes_by_slot = defaultdict(list)
+    for size in sorted(sizes.collect()):
+        sizes_by_slot[size.slot].append(size)
 
-    found, wanted = {}, []
+    found, requests = {}, []
     for slot, name in enumerate(columns):
-        row_count, value_count = (sum(size[part] for size in sizes[slot]) for part in (1, 2))
-        found[name] = OrderStatistics(row_count, value_count, {})
-        targets, before = set(positions(row_count, value_count)), 0
-        for index, _, held in sizes[slot]:
-            wanted += [f"struct({slot}, {index}, {before}L, {at}L)" for at in targets if 0 <= at - before < held]
-            before += held
-    if not wanted:
-        return found
-
-    requests = f"CAST(array({', '.join(wanted)}) AS array<struct<slot int, range int, before long, at long>>)"
-    in_range = Window.partitionBy("slot", _RANGE).orderBy("value")
-    hits = (
-        ranges.withColumn("requests", F.expr(f"filter({requests}, r -> r.slot = slot AND r.range = {_RANGE})"))
-        .where("size(requests) > 0 AND value IS NOT NULL")
-        .withColumn("through", F.sum("count").over(in_range))
-        .withColumn("request", F.explode("requests"))
-        .where("request.at - request.before BETWEEN through - count AND through - 1")
-    )
-    for slot, position, value in hits.select("slot", "request.at", "value").collect():
+        own = sizes_by_slot[slot]
+        found[name] = OrderStatistics(sum(size.rows for size in own), sum(size.numbers for size in own), {})
+        wanted = set(positions(found[name].row_count, found[name].value_count))
+        for size, first in zip(own, accumulate((size.numbers for size in own), initial=0)):
+            inside = (position for position in wanted if first <= position < first + size.numbers)
+            requests += [{"slot": slot, "part": size.part, "at": at - first, "position": at} for at in inside]
+
+    for slot, position, value in _walk_ranges(ranges, requests).collect():
         found[columns[slot]].values[position] = value
     return found
 
@@ -103,4 +92,19 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], q: float) -> dict[str
 def _sorted_ranges(df: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
     """``df`` in sorted ranges. Spark samples the range bounds, so the result is pinned by a checkpoint."""
     ordered = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    return materialize(ordered.withColumns({_RANGE: F.spark_partition_id(), _SERIAL: F.monotonically_increasing_id()}))
+    placed = ordered.withColumns({_RANGE: F.spark_partition_id(), _SERIAL: F.monotonically_increasing_id()})
+    return materialize(placed)
+
+
+def _walk_ranges(ranges: DataFrame, requests: list[dict[str, int]]) -> DataFrame:
+    """For each request, the ``at``-th number, from 0, of its column within its range."""
+    all_requests = array_literal(requests, "struct<slot int, part int, at bigint, position bigint>")
+    own_requests = F.filter(all_requests, lambda ask: (ask.slot == F.col("slot")) & (ask.part == F.col(_RANGE)))
+    return (
+        ranges.withColumn("requests", own_requests)
+        .where("size(requests) > 0 AND value IS NOT NULL")
+        .withColumn("through", F.sum("count").over(Window.partitionBy("slot", _RANGE).orderBy("value")))
+        .withColumn("request", F.explode("requests"))
+        .where("request.at BETWEEN through - count AND through - 1")
+        .select("slot", "request.position", "value")
+    )

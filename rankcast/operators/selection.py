@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankcast.functions.numbers import double_literal, double_sql
-from rankcast.functions.sql import quoted
+from rankcast.functions.sql import array_literal, column
+from rankcast.operators.cleaning import numeric_cells
 from rankcast.operators.imputation import Fills, fit_means
 from rankcast.sources.tables import small_table
 
@@ -22,12 +22,11 @@ def anova_f_scores(df: DataFrame, features: Sequence[str], label: str, means: Fi
     fitted ``means`` saves a pass.
     """
     means = means or fit_means(df, features)
-    centred = ", ".join(
-        f"coalesce({double_sql(df, name)} - {double_literal(means.values[name])}, 0D)" for name in features
-    )
+    centres = array_literal([means.values[name] for name in features], "double")
     classes = (
-        df.selectExpr(f"{quoted(label)} AS class", f"posexplode(array({centred})) AS (slot, value)")
-        .groupBy("slot", "class")
+        numeric_cells(df, features, [label])
+        .withColumn("value", F.zeroifnull(F.col("value") - F.get(centres, "slot")))
+        .groupBy("slot", column(label))
         .agg(
             F.count("*").alias("size"),
             F.avg("value").alias("mean"),

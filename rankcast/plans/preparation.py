@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rankcast.functions.sql import array_literal
 from rankcast.operators import cleaning, selection
+from rankcast.operators.aggregates import column_means
 from rankcast.operators.imputation import fit_means, impute_mean, impute_median
 from rankcast.operators.labels import LABEL, label_top_n
 from rankcast.operators.scaling import fit_scaler
@@ -20,7 +21,7 @@ from rankcast.schema import (
     OUTCOME_COLUMNS,
     VOTE_COLUMNS,
 )
-from rankcast.sources.tables import read_table
+from rankcast.sources.tables import read_table, small_table
 
 
 def clean_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +38,20 @@ FROM entries
 """
 
 
+def numeric_column_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The average song: the mean of every column that holds numbers once it is parsed."""
+    songs = cleaning.to_numeric(read_table(spark, data_dir, "entries").drop(ENTRY_KEY), NUMERIC_COLUMNS)
+    numeric = cleaning.select_by_type(songs, "numeric")
+    means = column_means(numeric, numeric.columns)
+    return small_table(spark, {"column_name": means.keys(), "mean": means.values()})
+
+
+NUMERIC_COLUMN_MEANS_SQL = union_of(
+    NUMERIC_COLUMNS,
+    lambda name: f"SELECT '{name}' AS column_name, coalesce(avg({parsed(name)}), 0) AS mean FROM entries",
+)
+
+
 def impute_numeric_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gap-free numeric matrix: the numeric columns, each filled with its own mean."""
     entries = read_table(spark, data_dir, "entries").select(ENTRY_KEY, *NUMERIC_COLUMNS)

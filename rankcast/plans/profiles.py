@@ -1,13 +1,40 @@
-"""Jobs that describe the song table: size, gaps, frequent values and values that cannot be parsed."""
+"""Jobs that describe the sources: size, gaps, frequent values and values that cannot be parsed."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rankcast.operators import profiling
+from rankcast.operators.cleaning import union_all
 from rankcast.plans.sql_parts import parsed, union_of
 from rankcast.schema import DESCRIPTIVE_COLUMNS, ENTRY_KEY, NUMERIC_TEXT_COLUMNS, SOURCE_TYPES
 from rankcast.sources.tables import read_table
 
 
+def source_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The row count and the columns of each source that the forecasts read."""
+    return union_all(
+        profiling.table_shape(read_table(spark, data_dir, name)).select(F.lit(name).alias("source"), "*")
+        for name in SOURCE_TYPES
+    )
+
+
+SOURCE_SHAPES_SQL = union_of(
+    SOURCE_TYPES,
+    """
+SELECT '{0}' AS source, (SELECT count(*) FROM {0}) AS row_count,
+    count(*)::INTEGER AS column_count, list(name ORDER BY cid) AS column_names
+FROM pragma_table_info('{0}')""".format,
+)
+
+
+def preview_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five songs that arrived first, to see what the raw values look like."""
+    return profiling.preview(read_table(spark, data_dir, "entries"), [ENTRY_KEY])
+
+
+PREVIEW_ENTRIES_SQL = "SELECT * FROM entries ORDER BY entry_id LIMIT 5"
+
+
 def dataset_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table's size, its range of years, its number of countries and the three that entered most."""
     return profiling.dataset_summary(read_table(spark, data_dir, "entries")).withColumnsRenamed(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rankcast.operators import aggregates
-from rankcast.operators.cleaning import finalists, sentinels_to_null
+from rankcast.operators.cleaning import finalists, latest_period, sentinels_to_null
 from rankcast.operators.encoding import UNKNOWN
 from rankcast.operators.history import entity_history
 from rankcast.operators.joins import join_regions, lookup_join
@@ -75,6 +75,14 @@ QUALIFY row_number() OVER (PARTITION BY year ORDER BY final_total_points DESC, e
 """
 
 
+def latest_year_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All songs of the latest year, which is the best guide to who will enter next."""
+    return latest_period(read_table(spark, data_dir, "entries"))
+
+
+LATEST_YEAR_ENTRIES_SQL = "SELECT * FROM entries WHERE year = (SELECT max(year) FROM entries)"
+
+
 def country_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every song with its country's whole history, which is also stored for scoring later songs."""
     entries = sentinels_to_null(read_table(spark, data_dir, "entries"), ["country"])

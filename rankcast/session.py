@@ -16,8 +16,16 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# By default the JVM only interprets the long methods that Spark generates for wide rows. A local session
+# gets these options here; on a cluster they belong in ``spark.executor.extraJavaOptions``.
+JVM_OPTIONS = "-XX:-DontCompileHugeMethods"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session; without ``master`` the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("rankcast").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("rankcast").config(map=SETTINGS)
+    if master:
+        builder = builder.master(master)
+    if master and master.startswith("local"):
+        builder = builder.config("spark.driver.extraJavaOptions", JVM_OPTIONS)
+    return builder.config(map=dict(settings or {})).getOrCreate()

@@ -3,7 +3,6 @@
 import codecs
 from collections import defaultdict
 from collections.abc import Mapping
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +13,7 @@ from rankcast.errors import InputError
 from rankcast.functions import csv_text
 from rankcast.functions.csv_text import LATIN_1, UTF_8, UTF_16
 from rankcast.functions.sql import quoted
+from rankcast.operators.cleaning import sentinels_to_null, union_all
 from rankcast.operators.joins import lookup_join
 from rankcast.sources.deliveries import NO_HEADER, RECORD_TOO_LONG, UNCLOSED_QUOTE
 from rankcast.sources.files import exists, literally, path_of
@@ -58,10 +58,10 @@ def read_csv(
     Only files in UTF-16, or with a line break inside a field, are read by one task each; all others
     are split among tasks.
     """
-    scans = [_scan(spark, paths, layout) for layout, paths in _layouts(spark, path, encoding).items()]
-    cells = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), scans)
+    layouts = _layouts(spark, path, encoding)
+    cells = union_all(_scan(spark, paths, layout) for layout, paths in layouts.items())
     names = [name for name in cells.columns if name not in (_FILE, _SPLIT, _PROBLEM)]
-    cells = cells.withColumns({name: F.expr(csv_text.field_value_sql(quoted(name))) for name in names})
+    cells = sentinels_to_null(cells, names, csv_text.NULL_FIELDS)
     types = {**_check_and_infer_types(cells, names), **(types or {})}
     typed = [f"try_cast({quoted(name)} AS {types[name]}) AS {quoted(name)}" for name in names]
     if row_key is None or row_key in names:

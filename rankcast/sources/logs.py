@@ -17,7 +17,9 @@ def scored_cases(log: DataFrame, *columns: str) -> DataFrame:
     """
     probabilities = list(PROBABILITIES.values())
     usable = log.where(" AND ".join(f"{name} BETWEEN 0 AND 1" for name in probabilities))
-    return soft_vote(decide_together(usable), probabilities, "score").select("log_id", *columns).distinct()
+    cases = soft_vote(decide_together(usable), probabilities, "score").select("log_id", *columns)
+    # A stream remembers what it compares, so it compares ids only; on a table, whole rows hash faster.
+    return cases.dropDuplicates(["log_id"]) if log.isStreaming else cases.distinct()
 
 
 def judged_cases(log: DataFrame, *columns: str) -> DataFrame:

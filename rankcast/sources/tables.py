@@ -1,6 +1,6 @@
 """Parquet tables, as batches or as streams."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping
 from typing import Any
 
 import pyarrow as pa
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankcast.errors import InputError
+from rankcast.functions.sql import quoted
 from rankcast.reporting import log
 from rankcast.sources.files import is_file
 
@@ -63,9 +64,14 @@ def read_optional(spark: SparkSession, read: Callable[[], DataFrame], types: Map
         return read()
     except InputError as error:
         log.warning("%s; it counts as empty", error)
-        return spark.range(0).select(*(F.lit(None).cast(kind).alias(name) for name, kind in types.items()))
+        return empty_table(spark, ", ".join(f"{quoted(name)} {kind}" for name, kind in types.items()))
 
 
-def small_table(spark: SparkSession, columns: Mapping[str, Sequence[Any]]) -> DataFrame:
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A table of the given DDL schema without rows."""
+    return spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*")
+
+
+def small_table(spark: SparkSession, columns: Mapping[str, Iterable[Any]]) -> DataFrame:
     """A table of a few values that the program holds, such as a model's importances."""
     return spark.createDataFrame(pa.table({name: list(values) for name, values in columns.items()}))

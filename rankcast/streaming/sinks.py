@@ -17,8 +17,14 @@ from rankcast.sources.published import publish_table, read_published_table
 # A reader has this many batches of time to finish with the edition that it opened.
 KEPT_EDITIONS = 20
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_ON_DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # A batch then uploads only its changes, and a write needs no read before it.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -68,15 +74,15 @@ def keep_current(
 
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started inside keep their state off the heap, unless the session has chosen a state store."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ON_DISK_STATE_STORE)
+    """Streams started inside keep their state off the heap; settings that the session has made stay."""
+    unset = [name for name in _ON_DISK_STATE if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _ON_DISK_STATE[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def _start(writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:

@@ -32,8 +32,8 @@ def examples(spark):
 def test_models_find_a_planted_signal(spark, examples, learner):
     classifier = learner(examples, FEATURES, "label")
     scored = models.predict_class(classifier, models.predict_probability(classifier, examples))
-    assert scored.columns == [*examples.columns, "probability", "prediction"]
-    assert scored.where("prediction = label AND prediction = int(probability > 0.5)").count() == 600
+    assert scored.columns == [*examples.columns, "probability", "probabilities", "class_code", "confidence"]
+    assert scored.where("class_code = label AND class_code = int(probability > 0.5)").count() == 600
     importances = models.feature_importances(spark, classifier)
     assert by_key(importances, "rank", "feature") == {1: "signal", 2: "noise"}
     assert sum(row.importance for row in importances.collect()) == pytest.approx(1)
