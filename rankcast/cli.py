@@ -50,7 +50,8 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _run_forecast(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    paths, settings = (args.entries, args.contests, args.countries), _given(args, "trees", "max_depth", "exclude")
+    paths = (args.entries, args.contests, args.countries)
+    settings = _given(args, "trees", "max_depth", "exclude")
     if args.kind == "ensemble":
         sources = Sources.from_csv(spark, *paths, args.encoding, optional=True)
         roster = read_csv_any_encoding(spark, args.roster) if args.roster else None
@@ -80,7 +81,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("data_dir")
     run.add_argument("--output", help="folder in which to publish the result as Parquet")
-    run.add_argument("--folder", help="where a job keeps its stream state, model or export between runs")
+    run.add_argument("--folder", help="where a job keeps its fitted state, export or stream progress")
     run.set_defaults(handler=_run_job)
 
     forecast = commands.add_parser("forecast", parents=[common], help="forecast from three CSV sources")

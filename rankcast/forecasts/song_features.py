@@ -12,7 +12,7 @@ from rankcast.operators.imputation import Fills, fit_medians
 from rankcast.operators.joins import lookup_join
 from rankcast.parallel import side_by_side
 from rankcast.schema import AUDIO_MEASURES, OUTCOME_COLUMNS
-from rankcast.sources.published import Edition, Facts, publish, require_edition
+from rankcast.sources.published import Edition, publish, require_edition
 from rankcast.storage import materialize
 
 # Features that give a song's own result away. Only finalists have a place in the final's running order.
@@ -82,10 +82,10 @@ class SongFeatures:
     def save(self, spark: SparkSession, folder: str) -> Edition:
         """Publish the fitted state in ``folder``."""
 
-        def write(path: str) -> Facts:
+        def write(path: str) -> None:
+            self.dictionaries.save(spark, f"{path}/dictionaries")
             if self.history is not None:
                 self.history.write.parquet(f"{path}/history")
-            return {"dictionaries": self.dictionaries.save(f"{path}/dictionaries")}
 
         facts = {
             "medians": dict(self.medians.values),
@@ -101,7 +101,7 @@ class SongFeatures:
         facts = edition.facts
         return cls(
             Fills(facts["medians"]),
-            Dictionaries.load(spark, f"{edition.path}/dictionaries", facts["dictionaries"]),
+            Dictionaries.load(spark, f"{edition.path}/dictionaries"),
             facts["first_year"],
             spark.read.parquet(f"{edition.path}/history") if facts["has_history"] else None,
         )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rankcast.functions.numbers import flag
 from rankcast.functions.sql import column
 from rankcast.operators.aggregates import distinct_values
-from rankcast.operators.cleaning import align_features
+from rankcast.operators.cleaning import absent, align_features
 from rankcast.operators.encoding import Dictionaries, apply_encoding, one_hot
 from rankcast.operators.imputation import Fills
 from rankcast.schema import FORECAST_YEAR
@@ -53,7 +53,7 @@ def mean_candidates(df: DataFrame, entity: str, dictionaries: Dictionaries, mean
     averages = {
         name: 0.0 if entity in name.lower() else mean for name, mean in means.values.items() if name != entity
     }
-    return align_features(coded, [name for name in averages if name not in coded.columns], averages, coded.columns)
+    return align_features(coded, absent(coded, averages), averages, keep=coded.columns)
 
 
 def indicator_candidates(

@@ -65,7 +65,8 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 
 def conform(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Exactly the columns of ``types``, in order; absent ones are null."""
-    return project(rewrite(df, {name: f"CAST(NULL AS {types[name]})" for name in absent(df, types)}), list(types))
+    nulls = {name: f"CAST(NULL AS {types[name]})" for name in absent(df, types)}
+    return project(rewrite(df, nulls), list(types))
 
 
 def align_features(
@@ -166,4 +167,5 @@ def finalists(entries: DataFrame) -> DataFrame:
 
 def clean_songs(songs: DataFrame) -> DataFrame:
     """Typed songs: missing markers become null, numeric text numbers, and absent vote figures 0."""
-    return fill_constant(sentinels_to_null(to_numeric(songs, NUMERIC_COLUMNS)), dict.fromkeys(VOTE_COLUMNS, 0))
+    typed = sentinels_to_null(to_numeric(songs, NUMERIC_COLUMNS))
+    return fill_constant(typed, dict.fromkeys(VOTE_COLUMNS, 0))

@@ -1,7 +1,7 @@
 """Decisions that are taken for each delivered file on its own: types, fitness, points and labels.
 
-All take the split files of ``rankcast.sources.deliveries``. Records are reduced in the task that read
-their file, so at most one row per file, or per header field, is ever shuffled.
+All take the split files of ``rankcast.sources.deliveries``. Records are reduced in the tasks that parse
+them, so only a row per file, or per header field, goes into an aggregation's shuffle.
 """
 
 from pyspark.sql import DataFrame
@@ -22,14 +22,19 @@ _RANKABLE = "year IS NOT NULL AND country IS NOT NULL AND total_points IS NOT NU
 
 def file_column_types(files: DataFrame) -> DataFrame:
     """Per header field of each readable file: its position, name, inferred type and null count."""
-    records = explode_fields(files, ["header"])
-    cells = records.select(
-        "file_id", "record_no", F.posexplode(F.arrays_zip("header", F.coalesce("fields", F.array()).alias("fields")))
-    ).withColumn("value", F.expr(field_value_sql("col.fields")))
-    is_cell = F.col("record_no").isNotNull()
-    return cells.groupBy("file_id", (F.col("pos") + 1).alias("column_no"), F.col("col.header").alias("column_name")).agg(
-        inferred_type("value", is_cell).alias("inferred_type"),
-        F.count_if(is_cell & F.col("value").isNull()).alias("null_count"),
+    # A file without records still has its header's columns, with no cells in them.
+    records = explode_fields(files, ["header"]).withColumn("fields", F.coalesce("fields", F.array()))
+    paired = records.select("file_id", "record_no", F.posexplode(F.arrays_zip("header", "fields")))
+    cells = paired.selectExpr(
+        "file_id",
+        "pos + 1 AS column_no",
+        "col.header AS column_name",
+        "record_no IS NOT NULL AS is_cell",
+        f"{field_value_sql('col.fields')} AS value",
+    )
+    return cells.groupBy("file_id", "column_no", "column_name").agg(
+        inferred_type("value", F.col("is_cell")).alias("inferred_type"),
+        F.count_if(F.col("is_cell") & F.col("value").isNull()).alias("null_count"),
     )
 
 
@@ -93,13 +98,14 @@ def label_records(files: DataFrame) -> DataFrame:
 
     A file without any source has no ``label``; its records get a random ``control_label`` instead.
     """
-    located = with_label_source(files).withColumn("place", F.expr(header_position_sql("label_source")))
-    cells = f"transform(records, record -> get({fields_sql('record')}, place))"
-    numbers = f"if(place < 0, array_repeat(double(NULL), size(records)), transform({cells}, cell -> {parse_number_sql('cell')}))"
-    bounded = located.withColumn("numbers", F.expr(numbers)).withColumn("least_success", F.expr(_least_success_sql()))
-    records = bounded.select(
-        "file_id", "label_source", "least_success", F.posexplode_outer("numbers").alias("position", "value")
-    ).where("position IS NOT NULL")
+    located = with_label_source(files).withColumn("at", F.expr(header_position_sql("label_source")))
+    cells = f"transform(records, record -> if(at < 0, NULL, get({fields_sql('record')}, at)))"
+    parsed = located.withColumn("numbers", F.expr(f"transform({cells}, cell -> {parse_number_sql('cell')})"))
+    records = (
+        parsed.withColumn("least_success", F.expr(_least_success_sql()))
+        .select("file_id", "label_source", "least_success", F.posexplode_outer("numbers").alias("position", "value"))
+        .where("position IS NOT NULL")
+    )
 
     source, value, least = F.col("label_source"), F.col("value"), F.col("least_success")
     label = (

@@ -1,8 +1,8 @@
 """Integer codes for text. Dictionaries are tables, so a column may have any number of distinct values."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from typing import Any, NamedTuple
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from rankcast.operators import joins
 from rankcast.operators.cleaning import columns_of_kind, present, rewrite
 from rankcast.operators.ordering import number_rows
 from rankcast.operators.profiling import text_cells
+from rankcast.sources.published import Edition, publish, require_edition
 from rankcast.sources.tables import empty_table
 from rankcast.storage import new_folder, store_table
 
@@ -46,16 +47,22 @@ class Dictionaries:
         """One column's dictionary: ``value`` and ``code``."""
         return self.table.where(F.col("column_name") == name).select("value", "code")
 
-    def save(self, path: str) -> dict[str, Any]:
-        """Write the table to ``path``, and return the plain facts that ``load`` needs beside it."""
-        self.table.write.partitionBy("column_name").parquet(path)
-        return {"sizes": dict(self.sizes), "null_as": self.null_as, "markers": list(self.markers)}
+    def only(self, name: str) -> "Dictionaries":
+        """The dictionary of one column alone."""
+        return replace(self, sizes={name: self.sizes[name]})
+
+    def save(self, spark: SparkSession, folder: str) -> Edition:
+        """Publish the dictionaries in ``folder``."""
+        facts = {"sizes": dict(self.sizes), "null_as": self.null_as, "markers": list(self.markers)}
+        return publish(spark, folder, self.table.write.partitionBy("column_name").parquet, facts)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str, facts: Mapping[str, Any]) -> "Dictionaries":
-        """The dictionaries that ``save`` wrote."""
-        sizes = {name: DictionarySize(*size) for name, size in facts["sizes"].items()}
-        return cls(spark.read.schema(_TABLE_SCHEMA).parquet(path), sizes, facts["null_as"], facts["markers"])
+    def load(cls, spark: SparkSession, folder: str) -> "Dictionaries":
+        """The dictionaries last saved in ``folder``."""
+        edition = require_edition(spark, folder)
+        table = spark.read.schema(_TABLE_SCHEMA).parquet(edition.path).select("column_name", "value", "code")
+        sizes = {name: DictionarySize(*size) for name, size in edition.facts["sizes"].items()}
+        return cls(table, sizes, edition.facts["null_as"], edition.facts["markers"])
 
 
 def fit_dictionaries(
@@ -143,12 +150,10 @@ def one_hot(df: DataFrame, dictionaries: Dictionaries, name: str, output: str =
     An array keeps values apart that differ only in case, which column names would not. A value without
     a code gives all zeros.
     """
-    only = Dictionaries(
-        dictionaries.table, {name: dictionaries.sizes[name]}, dictionaries.null_as, dictionaries.markers
-    )
     width, code = dictionaries.sizes[name].values, column(f"{name}_encoded").cast("int")
     hot = F.array_insert(F.array_repeat(F.lit(0), width - 1), code + 1, F.lit(1))
-    return apply_encoding(df, only, unseen=None).withColumn(output, F.coalesce(hot, F.array_repeat(F.lit(0), width)))
+    coded = apply_encoding(df, dictionaries.only(name), unseen=None)
+    return coded.withColumn(output, F.coalesce(hot, F.array_repeat(F.lit(0), width)))
 
 
 def indicator_names(dictionaries: Dictionaries, name: str, prefix: str) -> DataFrame:

@@ -1,15 +1,16 @@
 """Filling gaps with values that are fitted once and then applied to any table."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from rankcast.functions.numbers import double_literal, double_sql
 from rankcast.operators.aggregates import column_means
 from rankcast.operators.cleaning import present, rewrite
 from rankcast.operators.ordering import exact_quantiles
 from rankcast.operators.sketches import approximate_quantiles
+from rankcast.sources.published import Edition, publish_facts, require_edition
 
 
 @dataclass(frozen=True)
@@ -20,13 +21,20 @@ class Fills:
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Parse the fitted columns that ``df`` has into doubles, and fill their gaps."""
-        return rewrite(
-            df,
-            {
-                name: f"coalesce({double_sql(df, name)}, {double_literal(self.values[name])})"
-                for name in present(df, self.values)
-            },
-        )
+
+        def filled(name: str) -> str:
+            return f"coalesce({double_sql(df, name)}, {double_literal(self.values[name])})"
+
+        return rewrite(df, {name: filled(name) for name in present(df, self.values)})
+
+    def save(self, spark: SparkSession, folder: str) -> Edition:
+        """Publish the values in ``folder``."""
+        return publish_facts(spark, folder, asdict(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Fills":
+        """The fills last saved in ``folder``."""
+        return cls(**require_edition(spark, folder).facts)
 
 
 def fit_means(df: DataFrame, columns: Sequence[str]) -> Fills:

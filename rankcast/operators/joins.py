@@ -74,7 +74,7 @@ def salted_join(
     The salt is a hash of the row's whole numbers and text, which unlike a sum of doubles come out the same
     when a lost task is run again. ``keys`` may give the key columns of ``facts`` from a cheaper plan.
     """
-    bucket = F.pmod(F.xxhash64(*(column(key).cast(facts.schema[key].dataType) for key in on)), KEY_BUCKETS)
+    bucket = F.pmod(F.xxhash64(*(column(key).try_cast(facts.schema[key].dataType) for key in on)), KEY_BUCKETS)
     hot = F.broadcast(_hot_buckets(facts if keys is None else keys, bucket))
     parts = F.coalesce(_PARTS, F.lit(1))
     exact = [quoted(field.name) for field in facts.schema if isinstance(field.dataType, _EXACT_TYPES)]

@@ -1,13 +1,14 @@
 """Standard scores, fitted on one table and applied to any other."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from rankcast.functions.numbers import double_literal, double_sql
 from rankcast.operators.aggregates import column_moments
 from rankcast.operators.cleaning import present, rewrite
+from rankcast.sources.published import Edition, publish_facts, require_edition
 
 
 @dataclass(frozen=True)
@@ -26,6 +27,15 @@ class Scaler:
 
         return rewrite(df, {name: scaled(name) for name in present(df, self.means)})
 
+    def save(self, spark: SparkSession, folder: str) -> Edition:
+        """Publish the means and deviations in ``folder``."""
+        return publish_facts(spark, folder, asdict(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Scaler":
+        """The scaler last saved in ``folder``."""
+        return cls(**require_edition(spark, folder).facts)
+
 
 def fit_scaler(df: DataFrame, columns: Sequence[str]) -> Scaler:
     """Learn the mean and deviation of each column's numbers."""

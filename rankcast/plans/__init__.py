@@ -1,4 +1,7 @@
 """Ready-made jobs over a folder of contest tables. Each takes ``(spark, data_dir)`` and returns a table.
 
+A job that fits or stores something also takes a ``folder`` to keep it in, from which the fitted class's
+``load`` reads it again. Without one it uses a new shared folder, and logs which.
+
 A constant ``<JOB>_SQL`` beside a job states the same result in DuckDB's SQL; the tests compare the two.
 """

@@ -7,8 +7,9 @@ from rankcast.functions.numbers import flag
 from rankcast.functions.text import MISSING_MARKERS
 from rankcast.operators import encoding
 from rankcast.plans.sql_parts import category, code, each
-from rankcast.reporting import Report
+from rankcast.plans.state import state_folder
 from rankcast.schema import CANDIDATE_KEY, DESCRIPTIVE_COLUMNS, ENTRY_KEY
+from rankcast.sources.published import publish_table
 from rankcast.sources.tables import read_table
 
 _CODE_COLUMNS = [f"{name}_encoded" for name in DESCRIPTIVE_COLUMNS]
@@ -69,12 +70,12 @@ FROM coded LEFT JOIN dictionaries ON column_name = 'country' AND code = country_
 """
 
 
-def one_hot_countries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each song's country as one 0/1 indicator per country; the indicators' names are stored in order."""
+def one_hot_countries(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Each song's country as one 0/1 indicator per country; the indicators' names are kept in order."""
     entries = read_table(spark, data_dir, "entries").select(ENTRY_KEY, "year", "country")
     dictionaries = encoding.fit_dictionaries(entries, ["country"])
     names = encoding.indicator_names(dictionaries, "country", _INDICATOR_PREFIX)
-    Report("one-hot countries").keep("indicator names", names)
+    publish_table(names, state_folder(spark, folder, "indicator names"))
     hot = encoding.one_hot(entries, dictionaries, "country")
     hot_name = F.concat(F.lit(f"{_INDICATOR_PREFIX}_"), "country").alias("hot_name")
     return hot.select(ENTRY_KEY, "year", hot_name, "indicators")

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from rankcast.operators import features
 from rankcast.operators.cleaning import fill_constant, present
 from rankcast.plans.sql_parts import each, parsed, whole, zero_filled
-from rankcast.reporting import Report
+from rankcast.plans.state import state_folder
 from rankcast.schema import BACKING_COUNTS, ENTRY_KEY, RUNNING_ORDER_COLUMNS, VOTE_COLUMNS
+from rankcast.sources.published import publish_facts
 from rankcast.sources.tables import read_table
 
 
@@ -106,11 +107,11 @@ FROM entries
 """
 
 
-def period_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each song's years since the first contest, its decade and its era flags."""
+def period_features(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Each song's years since the first contest, its decade and its era flags; the first year is kept."""
     entries = _keep(read_table(spark, data_dir, "entries"), "year")
     first_year = features.first_period(entries)
-    Report("period features").note("fitted first year", first_year)
+    publish_facts(spark, state_folder(spark, folder, "first year"), {"first_year": first_year})
     return features.period_features(entries, first_year)
 
 

@@ -86,4 +86,4 @@ def _split_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _readable(files: DataFrame) -> DataFrame:
     """What was decided for each readable file, computed once for the reports."""
-    return materialize(files.drop("header", "records")).where("problem IS NULL").drop("problem")
+    return materialize(files.drop("byte_count", "header", "records")).where("problem IS NULL").drop("problem")

@@ -10,6 +10,7 @@ from rankcast.operators.imputation import fit_means, impute_mean, impute_median
 from rankcast.operators.labels import LABEL, label_top_n
 from rankcast.operators.scaling import fit_scaler
 from rankcast.plans.sql_parts import TOP_TEN, each, mean_filled, parsed, union_of, unmarked, zero_filled
+from rankcast.plans.state import state_folder
 from rankcast.reporting import Report
 from rankcast.schema import (
     AUDIO_MEASURES,
@@ -52,22 +53,22 @@ NUMERIC_COLUMN_MEANS_SQL = union_of(
 )
 
 
-def impute_numeric_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A gap-free numeric matrix: the numeric columns, each filled with its own mean."""
+def impute_numeric_means(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """A gap-free numeric matrix: the numeric columns, each filled with its own mean; the ``Fills`` are kept."""
     entries = read_table(spark, data_dir, "entries").select(ENTRY_KEY, *NUMERIC_COLUMNS)
     filled, means = impute_mean(entries, NUMERIC_COLUMNS)
-    Report("impute numeric means").note("fitted means", means.values)
+    means.save(spark, state_folder(spark, folder, "fitted means"))
     return filled
 
 
 IMPUTE_NUMERIC_MEANS_SQL = f"SELECT entry_id, {each(NUMERIC_COLUMNS, mean_filled)} FROM entries"
 
 
-def impute_audio_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The audio measures, each filled with its exact median."""
+def impute_audio_medians(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The audio measures, each filled with its exact median; the ``Fills`` are kept."""
     entries = read_table(spark, data_dir, "entries").select(ENTRY_KEY, *AUDIO_MEASURES)
     filled, medians = impute_median(entries, AUDIO_MEASURES)
-    Report("impute audio medians").note("fitted medians", medians.values)
+    medians.save(spark, state_folder(spark, folder, "fitted medians"))
     return filled
 
 
@@ -93,12 +94,10 @@ FROM candidates
 """
 
 
-def standardize_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New songs' audio measures, scaled by the mean and deviation of past songs."""
+def standardize_candidates(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """New songs' audio measures, scaled by the mean and deviation of past songs; the ``Scaler`` is kept."""
     scaler = fit_scaler(read_table(spark, data_dir, "entries"), AUDIO_MEASURES)
-    report = Report("standardize candidates")
-    report.note("fitted means", scaler.means)
-    report.note("fitted deviations", scaler.deviations)
+    scaler.save(spark, state_folder(spark, folder, "fitted scaler"))
     return scaler.transform(read_table(spark, data_dir, "candidates").select(CANDIDATE_KEY, *AUDIO_MEASURES))
 
 

@@ -9,8 +9,9 @@ from rankcast.operators.history import entity_history
 from rankcast.operators.joins import join_regions, lookup_join
 from rankcast.operators.ranking import period_winners, top_k
 from rankcast.plans.sql_parts import FINALISTS, unmarked
-from rankcast.reporting import Report
+from rankcast.plans.state import state_folder
 from rankcast.schema import ENTRY_KEY
+from rankcast.sources.published import publish_table
 from rankcast.sources.tables import read_table
 
 
@@ -83,11 +84,11 @@ def latest_year_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 LATEST_YEAR_ENTRIES_SQL = "SELECT * FROM entries WHERE year = (SELECT max(year) FROM entries)"
 
 
-def country_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every song with its country's whole history, which is also stored for scoring later songs."""
+def country_history_features(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Every song with its country's whole history, which is also kept as a table for scoring later songs."""
     entries = sentinels_to_null(read_table(spark, data_dir, "entries"), ["country"])
-    history = Report("country history features").keep("country history", entity_history(entries))
-    return lookup_join(entries.select(ENTRY_KEY, "country"), history, ["country"])
+    history = publish_table(entity_history(entries), state_folder(spark, folder, "country history"))
+    return lookup_join(entries.select(ENTRY_KEY, "country"), spark.read.parquet(history.path), ["country"])
 
 
 COUNTRY_HISTORY = """(

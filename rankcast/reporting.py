@@ -48,13 +48,6 @@ class Report:
         """Record a table whose size does not depend on the data, such as a top five or a row per column."""
         self.note(title, [row.asDict() for row in summary.collect()])
 
-    def keep(self, title: str, fitted: DataFrame) -> DataFrame:
-        """Store a fitted table in the shared folder for later runs, record its path, and return it."""
-        path = new_folder(fitted.sparkSession, title)
-        stored = store_table(fitted, path)
-        self.note(title, path)
-        return stored
-
     def listing(self, title: str, rows: DataFrame) -> None:
         """Store a list of problems of any length in the shared folder, and warn if it has rows."""
         path = new_folder(rows.sparkSession, title)

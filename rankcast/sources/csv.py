@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from rankcast.errors import InputError
 from rankcast.functions import csv_text
 from rankcast.functions.csv_text import LATIN_1, UTF_8, UTF_16
+from rankcast.functions.numbers import parse_number_sql
 from rankcast.functions.sql import quoted
 from rankcast.operators.cleaning import sentinels_to_null, union_all
 from rankcast.operators.joins import lookup_join
@@ -63,8 +64,8 @@ def read_csv(
     names = [name for name in cells.columns if name not in (_FILE, _SPLIT, _PROBLEM)]
     cells = sentinels_to_null(cells, names, csv_text.NULL_FIELDS)
     types = {**_check_and_infer_types(cells, names), **(types or {})}
-    typed = [f"try_cast({quoted(name)} AS {types[name]}) AS {quoted(name)}" for name in names]
-    if row_key is None or row_key in names:
+    typed = [f"{_typed_sql(quoted(name), types[name])} AS {quoted(name)}" for name in names]
+    if row_key is None or row_key.lower() in map(str.lower, names):
         return cells.selectExpr(*typed)
     return _number_in_file_order(cells.selectExpr(*typed, _FILE, _SPLIT), row_key)
 
@@ -153,10 +154,13 @@ def _column_names(spark: SparkSession, path: str, encoding: str) -> list[str]:
 
 
 def _check_and_infer_types(cells: DataFrame, names: list[str]) -> dict[str, str]:
-    """Each column's narrowest type, from one pass that also fails on a malformed record."""
+    """Each column's narrowest type, from one pass that also fails on a malformed record.
+
+    The pass has to read all columns: Spark counts a record's fields only if it skips none of them.
+    """
 
     def widest_kind(cell: str) -> str:
-        beyond_bigint = f"if({cell} IS NOT NULL AND try_cast({cell} AS BIGINT) IS NULL, 1, NULL)"
+        beyond_bigint = f"if(octet_length({cell}) > 18 AND try_cast({cell} AS BIGINT) IS NULL, 1, NULL)"
         return f"coalesce(max(greatest({csv_text.field_kind_sql(cell)}, {beyond_bigint})), 1)"
 
     fault, *kinds = cells.selectExpr(
@@ -167,6 +171,10 @@ def _check_and_infer_types(cells: DataFrame, names: list[str]) -> dict[str, str]
     return {name: _KIND_TYPES[csv_text.FIELD_KINDS[kind]] for name, kind in zip(names, kinds)}
 
 
+def _typed_sql(text: str, kind: str) -> str:
+    return parse_number_sql(text) if kind == "double" else f"try_cast({text} AS {kind})"
+
+
 def _number_in_file_order(rows: DataFrame, row_key: str) -> DataFrame:
     """Number rows without sorting them: serials run on within a file split, so each split needs one shift."""
     names = [quoted(name) for name in rows.columns if name not in (_FILE, _SPLIT)]

@@ -1,8 +1,8 @@
 """Delivered CSV files: very many small files, each with its own encoding, header and faults.
 
-A delivery table has one row per file, with a ``file_id`` and the bytes in ``content``. Every step here
-is a projection or an explode, so files are read where they lie, without a shuffle, and a bad file
-cannot affect another. A file has to fit in one cell; ``rankcast.sources.csv`` splits large files.
+A delivery table has one row per file, with a ``file_id`` and the bytes in ``content``. Files are read
+where they lie, and a bad file cannot affect another. Only the records of unusually large files are
+shuffled, to share them among tasks. A file has to fit in one cell; ``rankcast.sources.csv`` reads larger ones.
 """
 
 from collections.abc import Sequence
@@ -23,6 +23,8 @@ NO_HEADER = "no header"
 UNCLOSED_QUOTE = "unclosed quote"
 RECORD_TOO_LONG = "record with more fields than the header"
 
+LARGE_FILE_BYTES = 4 * 2**20
+
 _FOLDER_OPTIONS = {"pathGlobFilter": "*.[cC][sS][vV]", "recursiveFileLookup": "true"}
 _FOLDER_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -48,14 +50,17 @@ def decode_files(deliveries: DataFrame) -> DataFrame:
 
 
 def split_files(deliveries: DataFrame) -> DataFrame:
-    """One row per file: ``file_id``, ``problem``, the ``header`` names and the unsplit ``records``.
+    """One row per file: ``file_id``, ``byte_count``, ``problem``, ``header`` names and unsplit ``records``.
 
     ``problem`` says why a file is unreadable, and is null otherwise. An unreadable file has neither
     header names nor records, so later steps need no filter, which would make Spark split each file twice.
     """
-    lines = decode_files(deliveries).selectExpr("file_id", f"{csv_text.records_sql('text')} AS lines")
+    lines = decode_files(deliveries).selectExpr(
+        "file_id", "length(content) AS byte_count", f"{csv_text.records_sql('text')} AS lines"
+    )
     parts = lines.selectExpr(
         "file_id",
+        "byte_count",
         f"{csv_text.fields_sql('get(lines, 0)')} AS header",
         "slice(lines, 2, size(lines)) AS records",
         f"{csv_text.is_whole_record_sql('try_element_at(lines, -1)')} AS closed",
@@ -67,6 +72,7 @@ def split_files(deliveries: DataFrame) -> DataFrame:
             THEN '{RECORD_TOO_LONG}' END"""
     return parts.withColumn("problem", F.expr(problem)).selectExpr(
         "file_id",
+        "byte_count",
         "problem",
         "if(problem IS NULL, header, array()) AS header",
         "if(problem IS NULL, records, array()) AS records",
@@ -95,8 +101,13 @@ def explode_fields(files: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
     A file without records keeps one row, with a null ``record_no``.
     """
-    exploded = files.select("file_id", *carry, F.posexplode_outer("records").alias("position", "record"))
-    return exploded.selectExpr(
+    is_large = F.col("byte_count") > LARGE_FILE_BYTES
+    small, large = (
+        files.where(chosen).select("file_id", *carry, F.posexplode_outer("records").alias("position", "record"))
+        for chosen in (~F.coalesce(is_large, F.lit(False)), is_large)
+    )
+    records = small.unionByName(large.repartition("file_id", "position"))
+    return records.selectExpr(
         "file_id", *carry, "position + 1L AS record_no", f"{csv_text.fields_sql('record')} AS fields"
     )
 

@@ -65,6 +65,11 @@ def require_edition(spark: SparkSession, folder: str) -> Edition:
     return edition
 
 
+def publish_facts(spark: SparkSession, folder: str, facts: Facts) -> Edition:
+    """Replace the result kept in ``folder`` by a few plain values."""
+    return publish(spark, folder, lambda path: facts)
+
+
 def publish_table(df: DataFrame, folder: str, facts: Facts | None = None) -> Edition:
     """Replace the Parquet table kept in ``folder`` by ``df``."""
     return publish(df.sparkSession, folder, df.write.parquet, facts)

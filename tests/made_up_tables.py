@@ -10,14 +10,14 @@ import pyarrow.parquet as pq
 from rankcast.schema import INTEGER_COLUMNS, NUMERIC_TEXT_COLUMNS, OUTCOME_COLUMNS, SOURCE_TYPES
 
 NUMBERS = ["7", " -5.1 ", "+.5", "1.2e+02", "3.", "0", "-0", "1", "1", "2", "1.7", "-1.7", "8", "15", "35"]
-NOT_NUMBERS = [None, "-", "", " - ", "NaN", "Infinity", "6 dB", "1d", "0,5", "0x1p3", "1e999", "7\n", "\t7", "٣"]
+NOT_NUMBERS = [None, "-", "", " - ", "NaN", "Infinity", "6 dB", "1d", "0,5", "0x1p3", "1e999", "7\n", "\t7", "\u0663"]
 
 # The last two sort differently by code point than by UTF-16 code unit.
-COUNTRIES = ["Aland", "aland", "Aland ", "Ésk", "Ésk", "nan", "Unknown", "-", "", None, "ｚ", "🎵"]
+COUNTRIES = ["Aland", "aland", "Aland ", "Ésk", "E\u0301sk", "nan", "Unknown", "-", "", None, "\uff5a", "🎵"]
 TITLES = ['a, "b"', "back\\slash\\", "two\nlines", "cr\r\nlf\r", " padded ", "NA", "null", "#1", "-", "", None]
 WORDS = {
-    "language": ["English", "Fenish, ENGLISH", "Englİsh", "Fenish", "Unknown", "-", "", None],
-    "style": ["Pop", "Dance-POP", "Folk rock", "ROCK", "Ballad", "-", "", None],
+    "language": ["English", "Fenish, ENGLISH", "Engl\u0130sh", "Fenish", "Unknown", "-", "", None],
+    "style": ["Pop", "Dance-POP", "Folk rock", "ROC\u212a", "Ballad", "-", "", None],
     "gender": ["Female", "male", "Female/Male", "Males", "éMale", "Male duo\n", "Group", "", None],
 }
 
@@ -102,7 +102,8 @@ def _entry_files(rng: random.Random, rows: int) -> pa.Table:
 def _file_content(rng: random.Random) -> bytes:
     names = ["year", "country", "song_name", '"bpm"', "Year", "", "country", "winner", "place", "qualified_10"]
     header = rng.sample([*names, "final_place", "final_total_points", "semi_total_points"], rng.randrange(1, 9))
-    odd = ["", "NA", '"null"', '""', "-", "Ésk", "🎵�", '"a,b"', '"x\r\n""y"""', 'a"b', '"a"b"', "\\", "a\rb", "1e30"]
+    quoted = ['"null"', '""', '"a,b"', '"x\r\n""y"""', 'a"b', '"a"b"']
+    odd = ["", "NA", "-", "Ésk", "🎵\ufffd", "\\", "a\rb", "1e30", *quoted]
 
     def record() -> str:
         width = len(header) + rng.choice([0] * 60 + [-1, -1, -2, -9, 1])
@@ -112,7 +113,7 @@ def _file_content(rng: random.Random) -> bytes:
     text = "".join(line + rng.choice(["\n", "\r\n", "\n\n"]) for line in lines)
     text = rng.choice([text] * 8 + ["\r\n" + text, text.rstrip("\r\n"), text + '"open', text + '1,"a""', "", "\n"])
     encoding = rng.choice(["utf-8", "utf-8", "utf-8-sig", "latin-1", "utf-16-le", "utf-16-be"])
-    content = ("﻿" * encoding.startswith("utf-16") + text).encode(encoding, errors="replace")
+    content = ("\ufeff" * encoding.startswith("utf-16") + text).encode(encoding, errors="replace")
     return content + rng.choice([b""] * 20 + [b"\xff", b"\xd8\xd8", b"\xdc\xdc", b"\xed\xa0\x80", b"\xc0\xaf"])
 
 

@@ -41,7 +41,8 @@ def test_encoding_is_detected(spark, tmp_path, encoding, title):
 
 @pytest.mark.parametrize("alias", ["latin1", "latin-1", "ISO-8859-1"])
 def test_latin_1_by_any_name(spark, tmp_path, alias):
-    assert rows_of(read_csv(spark, write(tmp_path, "a.csv", "país\nEspañol\n", "latin-1"), alias), "país") == [("Español",)]
+    path = write(tmp_path, "a.csv", "país\nEspañol\n", "latin-1")
+    assert rows_of(read_csv(spark, path, alias), "país") == [("Español",)]
 
 
 def test_a_folder_may_mix_encodings_and_headers(spark, tmp_path):
@@ -106,7 +107,7 @@ def test_optional_sources_count_as_empty(spark, tmp_path, caplog):
 
 def test_any_text_survives_a_round_trip(spark, tmp_path):
     # Made-up text from the characters that CSV writers and readers tend to damage.
-    pieces = ["a", " ", ",", '"', "\\", "\n", "\r", "\r\n", "#", "\0", "\t", "é", "🎵", "﻿", "NA", " "]
+    pieces = ["a", " ", ",", '"', "\\", "\n", "\r", "\r\n", "#", "\0", "\t", "é", "🎵", "\ufeff", "NA", "\u2028"]
     rng = random.Random(3)
     rows = [(key, *("".join(rng.choices(pieces, k=rng.randrange(5))) for _ in "ab")) for key in range(5000)]
     written = write_csv(table(spark, "key long, a string, b string", rows), str(tmp_path))

@@ -23,8 +23,8 @@ def test_null_has_a_code_only_under_a_name(songs):
 def test_saved_dictionaries_encode_later_rows(spark, songs, tmp_path):
     coded, fitted = encoding.encode_strings(songs, exclude=["bpm"], markers=["-"])
     assert "bpm_encoded" not in coded.columns
-    path = str(tmp_path / "dictionaries")
-    loaded = encoding.Dictionaries.load(spark, path, fitted.save(path))
+    fitted.save(spark, str(tmp_path))
+    loaded = encoding.Dictionaries.load(spark, str(tmp_path))
     later = table(spark, "gender string", ["Male", "Choir", "-", None])
     assert by_key(encoding.apply_encoding(later, loaded), "gender", "gender_encoded") == {
         "Male": 2,

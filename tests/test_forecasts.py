@@ -49,7 +49,8 @@ def test_winner(spark, medium_data, entries):
     assert board[0].test_rows == math.ceil(len(kept) / 5)
     assert board[0].accuracy >= 0.93
     assert forecast.report["countries columns"] == ["country", "region"]
-    assert forecast.report["predicted winner"] == [{"rank": 1, "country": board[0].country, "score": f"{board[0].score:.2%}"}]
+    winner = {"rank": 1, "country": board[0].country, "score": f"{board[0].score:.2%}"}
+    assert forecast.report["predicted winner"] == [winner]
     assert [line["country"] for line in forecast.report["five best countries"]] == [row.country for row in board[:5]]
 
 
@@ -174,7 +175,8 @@ def test_failures_name_the_input_or_the_stage(spark, csv_sources, tmp_path):
 def test_the_champion_falls_back_to_heat_points(spark, csv_sources, caplog):
     sources = Sources.from_csv(spark, **csv_sources)
     heats = sources.entries.withColumnRenamed("final_total_points", "semi_total_points").where("year = 2016")
-    assert [tuple(row) for row in ranked(forecast_champion(replace(sources, entries=heats), **SMALL))] == [("Ésk", 1, 1, 1, 1)]
+    forecast = forecast_champion(replace(sources, entries=heats), **SMALL)
+    assert rows_of(forecast.leaderboard) == [("Ésk", 1, 1, 1, 1)]
     assert "using semi_total_points" in caplog.text
 
 

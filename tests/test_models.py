@@ -54,7 +54,10 @@ def test_forests_take_any_number_of_classes(examples, classes):
 
 def test_the_model_does_not_depend_on_how_rows_are_stored(examples):
     reshuffled = models.arrange_examples(examples.orderBy("noise").repartition(7), "id")
-    first, second = (Scorer(FEATURES, SMALL_FOREST).fit(rows.selectExpr(*FEATURES, "noise % 2 AS label")) for rows in (examples, reshuffled))
+    first, second = (
+        Scorer(FEATURES, SMALL_FOREST).fit(rows.selectExpr(*FEATURES, "noise % 2 AS label"))
+        for rows in (examples, reshuffled)
+    )
     assert rows_of(first.score(examples)) == rows_of(second.score(examples))
 
 
@@ -72,7 +75,8 @@ def test_a_saved_scorer_scores_as_before_and_fills_absent_features(spark, exampl
     loaded = Scorer.load(spark, str(tmp_path))
     assert rows_of(loaded.score(examples)) == rows_of(scorer.score(examples))
     without_signal = examples.drop("signal")
-    assert rows_of(loaded.score(without_signal)) == rows_of(loaded.score(without_signal.selectExpr("*", "14.5 AS signal")))
+    at_the_mean = without_signal.selectExpr("*", "14.5 AS signal")
+    assert rows_of(loaded.score(without_signal)) == rows_of(loaded.score(at_the_mean))
     assert loaded.keep("boosted").score(examples).where("score = boosted_probability").count() == 600
 
 
@@ -96,7 +100,8 @@ def test_held_out_rows_have_no_influence_on_the_model(spark, awkward_data):
 
 def test_backtest_uses_only_years_with_earlier_rows(spark, songs):
     trials = pre_show.backtest(songs, learners=SMALL_FOREST)
-    assert rows_of(trials, "year", "train_rows", "test_rows", "actual_entry_id") == [(2020, 3, 1, None), (2021, 4, 4, 5)]
+    facts = rows_of(trials, "year", "train_rows", "test_rows", "actual_entry_id")
+    assert facts == [(2020, 3, 1, None), (2021, 4, 4, 5)]
     assert by_key(trials, "year", "hit")[2020] is False
     none = pre_show.backtest(songs.where("year = 2019"))
     assert (none.dtypes, none.count()) == (trials.dtypes, 0)

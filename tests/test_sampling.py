@@ -70,6 +70,8 @@ def test_jobs_hold_out_an_exact_unbiased_fifth_without_a_shuffle(spark, request,
 
 
 def test_weights_give_classes_equal_totals(spark):
-    weights = by_key(sampling.balanced_weights(table(spark, "label int", [0] * 5 + [1] * 3), "label"), "label", "weight")
-    assert weights == pytest.approx({0: 0.8, 1: 4 / 3})
-    assert by_key(sampling.balanced_weights(table(spark, "label int", [1, 1]), "label"), "label", "weight") == {1: 1}
+    def weights(labels):
+        return by_key(sampling.balanced_weights(table(spark, "label int", labels), "label"), "label", "weight")
+
+    assert weights([0] * 5 + [1] * 3) == pytest.approx({0: 0.8, 1: 4 / 3})
+    assert weights([1, 1]) == {1: 1}

@@ -71,7 +71,7 @@ def test_scaling_uses_the_population_deviation(spark):
 
 
 def test_f_scores_and_their_edge_cases(spark):
-    rows = [(label, x, 0.1 if x != 2 else None, 0.1 + label, x) for label, x in zip([0, 0, 0, 1, 1, 1], [1, 2, 3, 5, 6, 7])]
+    rows = [(x // 4, x, 0.1 if x != 2 else None, 0.1 + x // 4, x) for x in (1, 2, 3, 5, 6, 7)]
     values = table(spark, "label int, x double, flat double, perfect double, twin double", rows)
     features = values.columns[1:]
     scores = dict(anova_f_scores(values, features, "label").collect())
