@@ -12,6 +12,11 @@ from rankcast.functions.text import without_markers_sql
 
 UTF_8, UTF_16, LATIN_1 = "UTF-8", "UTF-16", "ISO-8859-1"
 
+# Why a file may be unreadable.
+NO_HEADER = "no header"
+UNCLOSED_QUOTE = "unclosed quote"
+RECORD_TOO_LONG = "record with more fields than the header"
+
 # Fields that mean null, quoted or not.
 NULL_FIELDS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
 

@@ -2,8 +2,8 @@
 
 import codecs
 from collections import defaultdict
-from collections.abc import Mapping
-from typing import NamedTuple
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,36 +11,74 @@ from pyspark.sql import types as T
 
 from rankcast.errors import InputError
 from rankcast.functions import csv_text
-from rankcast.functions.csv_text import LATIN_1, UTF_8, UTF_16
+from rankcast.functions.csv_text import LATIN_1, NO_HEADER, RECORD_TOO_LONG, UNCLOSED_QUOTE, UTF_8, UTF_16
 from rankcast.functions.numbers import parse_number_sql
-from rankcast.functions.sql import quoted
+from rankcast.functions.sql import quoted, text_literal
 from rankcast.operators.cleaning import sentinels_to_null, union_all
 from rankcast.operators.joins import lookup_join
-from rankcast.sources.deliveries import NO_HEADER, RECORD_TOO_LONG, UNCLOSED_QUOTE
 from rankcast.sources.files import exists, literally, path_of
 from rankcast.sources.published import Edition, publish, require_edition
 from rankcast.sources.tables import read_or_fail, small_table
 from rankcast.storage import materialize
 
 # Quotes inside a field are doubled, and a backslash is plain text.
-_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
+_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 # A fixed line end stops Spark from rewriting the line breaks inside fields.
-_EXPORT_DIALECT = {**_DIALECT, "encoding": UTF_8, "lineSep": "\n"}
+_EXPORT_OPTIONS = {**_QUOTING, "header": True, "encoding": UTF_8, "lineSep": "\n"}
 
 _SPARK_CHARSETS = {"utf-8": UTF_8, "utf-16": UTF_16, "iso8859-1": LATIN_1, "ascii": "US-ASCII"}
 _KIND_TYPES = {"integer": "bigint", "float": "double", "text": "string"}
 
-_FILE, _SPLIT, _SERIAL, _PROBLEM, _RAW = "_file", "_split", "_serial", "_problem", "_raw_record"
+_FILE, _SPLIT, _SERIAL, _FAULT = "_file", "_split", "_serial", "_fault"
 _ORIGIN = (f"_metadata.file_path AS {_FILE}", f"_metadata.file_block_start AS {_SPLIT}")
 
 
-class _Layout(NamedTuple):
-    """What files must have in common to be read by one scan."""
+@dataclass(frozen=True)
+class _FileGroup:
+    """Files that one scan can read, because they agree in encoding, header and use of line breaks."""
 
+    spark: SparkSession
+    paths: list[str]
     encoding: str
     multiline: bool
-    header_digest: str
+    header: list[str]
+
+    @property
+    def names(self) -> list[str]:
+        """The column names. An empty one, or one used before, gets its position as a suffix."""
+        names = {}
+        for position, name in enumerate(self.header, 1):
+            unique = name if name and name.lower() not in names else f"{name}_{position}"
+            names[unique.lower()] = unique
+        return list(names.values())
+
+    def records(self) -> DataFrame:
+        """The fields as text, with the file and the split that each record comes from."""
+        return self._scan(self.names, header=True).selectExpr("*", *_ORIGIN)
+
+    def checked_records(self) -> DataFrame:
+        """The fields as text, with a description of the record's fault, if it has one.
+
+        Spark keeps the raw text of a record whose field count differs from the schema's, provided that all
+        columns are read. With one spare column, that is every record but those with one field too many.
+        """
+        lines = self._scan([*self.names, "_spare", "_raw"], columnNameOfCorruptRecord="_raw")
+        record = r"btrim(_raw, '\r\n')"
+        problem = f"""CASE
+            WHEN NOT {csv_text.is_whole_record_sql(record)} THEN '{UNCLOSED_QUOTE}'
+            WHEN _raw IS NULL OR _spare IS NOT NULL OR {csv_text.is_wider_sql(record, str(len(self.header)))}
+                THEN '{RECORD_TOO_LONG}' END"""
+        is_header = " AND ".join(
+            f"coalesce({quoted(name)}, '') = {text_literal(text)}" for name, text in zip(self.names, self.header)
+        )
+        fault = f"concat(_metadata.file_path, ': ', {problem}) AS {_FAULT}"
+        return lines.selectExpr(*map(quoted, self.names), fault).where(f"NOT ({is_header})")
+
+    def _scan(self, names: Iterable[str], **options: str | bool) -> DataFrame:
+        schema = T.StructType([T.StructField(name, T.StringType()) for name in names])
+        reader = self.spark.read.options(**_QUOTING, encoding=self.encoding, multiLine=self.multiline, **options)
+        return reader.schema(schema).csv(self.paths)
 
 
 def read_csv(
@@ -50,7 +88,7 @@ def read_csv(
     types: Mapping[str, str] | None = None,
     row_key: str | None = None,
 ) -> DataFrame:
-    """A CSV file, or a folder of them matched by header name, as one typed table.
+    """A CSV file, or a folder or pattern of them matched by header name, as one typed table.
 
     Fields in ``NULL_FIELDS`` are null. A column that ``types`` does not name becomes bigint or double
     if all its values allow it, so one stray ``-`` keeps it text. ``row_key`` adds a column that numbers
@@ -59,13 +97,11 @@ def read_csv(
     Only files in UTF-16, or with a line break inside a field, are read by one task each; all others
     are split among tasks.
     """
-    layouts = _layouts(spark, path, encoding)
-    cells = union_all(_scan(spark, paths, layout) for layout, paths in layouts.items())
-    names = [name for name in cells.columns if name not in (_FILE, _SPLIT, _PROBLEM)]
-    cells = sentinels_to_null(cells, names, csv_text.NULL_FIELDS)
-    types = {**_check_and_infer_types(cells, names), **(types or {})}
-    typed = [f"{_typed_sql(quoted(name), types[name])} AS {quoted(name)}" for name in names]
-    if row_key is None or row_key.lower() in map(str.lower, names):
+    groups = _group_files(spark, path, encoding)
+    inferred = _check_and_infer_types(union_all(group.checked_records() for group in groups))
+    cells = sentinels_to_null(union_all(group.records() for group in groups), list(inferred), csv_text.NULL_FIELDS)
+    typed = [_typed_sql(name, (types or {}).get(name, kind)) for name, kind in inferred.items()]
+    if row_key is None or row_key.lower() in map(str.lower, inferred):
         return cells.selectExpr(*typed)
     return _number_in_file_order(cells.selectExpr(*typed, _FILE, _SPLIT), row_key)
 
@@ -83,7 +119,7 @@ def write_csv(df: DataFrame, folder: str) -> Edition:
     All text survives unchanged, except that an empty string and null are both an empty field.
     """
     writer = df.write.options(
-        **_EXPORT_DIALECT, emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+        **_EXPORT_OPTIONS, emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
     return publish(df.sparkSession, folder, writer.csv, {"schema": df.schema.jsonValue()})
 
@@ -92,11 +128,11 @@ def read_written_csv(spark: SparkSession, folder: str) -> DataFrame:
     """What the latest ``write_csv`` into ``folder`` wrote, with the types that its table had."""
     edition = require_edition(spark, folder)
     schema = T.StructType.fromJson(edition.facts["schema"])
-    return spark.read.schema(schema).options(**_EXPORT_DIALECT, multiLine=True).csv(edition.path)
+    return spark.read.schema(schema).options(**_EXPORT_OPTIONS, multiLine=True).csv(edition.path)
 
 
-def _layouts(spark: SparkSession, path: str, encoding: str | None) -> dict[_Layout, list[str]]:
-    """The files under ``path`` by layout, found in one split scan that returns a row per file."""
+def _group_files(spark: SparkSession, path: str, encoding: str | None) -> list[_FileGroup]:
+    """Sort the files into groups with one split scan, which returns a short row per listed file."""
     lines = read_or_fail(path, lambda: spark.read.text(literally(path) if exists(spark, path) else path))
     lines = lines.selectExpr("value", *_ORIGIN, f"monotonically_increasing_id() AS {_SERIAL}")
     first_line = f"min_by(CAST(value AS BINARY), struct({_SPLIT}, {_SERIAL}))"
@@ -111,68 +147,51 @@ def _layouts(spark: SparkSession, path: str, encoding: str | None) -> dict[_Layo
         )
     )
     asked = encoding and _SPARK_CHARSETS.get(codecs.lookup(encoding).name, encoding)
-    layouts = defaultdict(list)
+    alike = defaultdict(list)
     for file in sorted(per_file.collect()):
         charset = asked or (UTF_16 if file.utf16 else UTF_8 if file.utf8 else LATIN_1)
         if charset == UTF_8 and not file.utf8:
             raise InputError(f"cannot read {path_of(file[_FILE])}: it is not well-formed {UTF_8}")
-        layout = _Layout(charset, charset == UTF_16 or not file.whole_lines, file.header_digest)
-        layouts[layout].append(literally(path_of(file[_FILE])))
-    if not layouts:
+        multiline = charset == UTF_16 or not file.whole_lines
+        alike[charset, multiline, file.header_digest].append(literally(path_of(file[_FILE])))
+    if not alike:
         raise InputError(f"cannot read {path}: {NO_HEADER}")
-    return layouts
+    return [
+        _FileGroup(spark, paths, charset, multiline, _read_header(spark, paths[0], charset))
+        for (charset, multiline, _), paths in alike.items()
+    ]
 
 
-def _scan(spark: SparkSession, paths: list[str], layout: _Layout) -> DataFrame:
-    """The files' fields as text, with each record's origin and what is wrong with it, if anything."""
-    reader = spark.read.options(
-        **_DIALECT, encoding=layout.encoding, multiLine=layout.multiline, columnNameOfCorruptRecord=_RAW
-    )
-    names = _column_names(spark, paths[0], layout.encoding)
-    # Spark keeps the raw text of a record whose field count differs from the schema's. With one spare
-    # column, that is every record except those with exactly one field too many.
-    schema = T.StructType([T.StructField(name, T.StringType()) for name in (*names, "_spare", _RAW)])
-    record = rf"btrim({_RAW}, '\r\n')"
-    problem = f"""CASE
-        WHEN NOT {csv_text.is_whole_record_sql(record)} THEN '{UNCLOSED_QUOTE}'
-        WHEN {_RAW} IS NULL OR _spare IS NOT NULL OR {csv_text.is_wider_sql(record, str(len(names)))}
-            THEN '{RECORD_TOO_LONG}' END AS {_PROBLEM}"""
-    return reader.schema(schema).csv(paths).selectExpr(*map(quoted, names), *_ORIGIN, problem)
-
-
-def _column_names(spark: SparkSession, path: str, encoding: str) -> list[str]:
-    """The names in a file's first line. An empty name, or one used before, gets its position as a suffix."""
+def _read_header(spark: SparkSession, path: str, encoding: str) -> list[str]:
+    """The fields of the file's first line. Spark's text source cannot decode, so its CSV source reads the line."""
     lines = spark.read.schema("line string").csv(path, sep="\x1f", quote="", encoding=encoding, multiLine=True)
-    header = lines.selectExpr(csv_text.fields_sql("line"), csv_text.is_whole_record_sql("line")).first()
-    if not header or not header[1]:
+    first = lines.selectExpr(
+        f"{csv_text.fields_sql('line')} AS fields", f"{csv_text.is_whole_record_sql('line')} AS whole"
+    ).first()
+    if first is None or not first.whole:
         raise InputError(f"cannot read {path}: {NO_HEADER}")
-    names = {}
-    for position, name in enumerate(header[0], 1):
-        unique = name if name and name.lower() not in names else f"{name}_{position}"
-        names[unique.lower()] = unique
-    return list(names.values())
+    return first.fields
 
 
-def _check_and_infer_types(cells: DataFrame, names: list[str]) -> dict[str, str]:
-    """Each column's narrowest type, from one pass that also fails on a malformed record.
-
-    The pass has to read all columns: Spark counts a record's fields only if it skips none of them.
-    """
+def _check_and_infer_types(checked: DataFrame) -> dict[str, str]:
+    """Each column's narrowest type, from one pass over all columns that also fails on a malformed record."""
+    names = [name for name in checked.columns if name != _FAULT]
+    float_kind = csv_text.FIELD_KINDS.index("float")
 
     def widest_kind(cell: str) -> str:
-        beyond_bigint = f"if(octet_length({cell}) > 18 AND try_cast({cell} AS BIGINT) IS NULL, 1, NULL)"
-        return f"coalesce(max(greatest({csv_text.field_kind_sql(cell)}, {beyond_bigint})), 1)"
+        beyond_bigint = f"if(octet_length({cell}) > 18 AND try_cast({cell} AS BIGINT) IS NULL, {float_kind}, NULL)"
+        return f"coalesce(max(greatest({csv_text.field_kind_sql(cell)}, {beyond_bigint})), {float_kind})"
 
-    fault, *kinds = cells.selectExpr(
-        f"min(concat({_FILE}, ': ', {_PROBLEM}))", *(widest_kind(quoted(name)) for name in names)
-    ).first()
+    cells = sentinels_to_null(checked, names, csv_text.NULL_FIELDS)
+    fault, *kinds = cells.selectExpr(f"min({_FAULT})", *(widest_kind(quoted(name)) for name in names)).first()
     if fault:
         raise InputError(f"cannot read {fault}")
     return {name: _KIND_TYPES[csv_text.FIELD_KINDS[kind]] for name, kind in zip(names, kinds)}
 
 
-def _typed_sql(text: str, kind: str) -> str:
-    return parse_number_sql(text) if kind == "double" else f"try_cast({text} AS {kind})"
+def _typed_sql(name: str, kind: str) -> str:
+    value = parse_number_sql(quoted(name)) if kind == "double" else f"try_cast({quoted(name)} AS {kind})"
+    return f"{value} AS {quoted(name)}"
 
 
 def _number_in_file_order(rows: DataFrame, row_key: str) -> DataFrame:

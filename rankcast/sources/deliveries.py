@@ -12,17 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from rankcast.functions import csv_text
+from rankcast.functions.csv_text import NO_HEADER, RECORD_TOO_LONG, UNCLOSED_QUOTE
 from rankcast.functions.numbers import parse_number_sql
 from rankcast.functions.sql import quoted, text_list, text_literal
 from rankcast.reporting import Report
 from rankcast.schema import NUMERIC_COLUMNS, SONG_COLUMNS
 from rankcast.sources.files import path_of
-from rankcast.sources.tables import BATCH_BYTES, read_or_fail, small_table
-
-NO_HEADER = "no header"
-UNCLOSED_QUOTE = "unclosed quote"
-RECORD_TOO_LONG = "record with more fields than the header"
+from rankcast.sources.tables import file_stream, read_or_fail, small_table
 
+# One task takes about a second to type the records of a file of this size.
 LARGE_FILE_BYTES = 4 * 2**20
 
 _FOLDER_OPTIONS = {"pathGlobFilter": "*.[cC][sS][vV]", "recursiveFileLookup": "true"}
@@ -40,7 +38,7 @@ def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
     """As ``read_delivery_folder``, for the files that arrive now and later; those of zero bytes go unseen."""
-    return _load_folder(spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES), folder)
+    return _load_folder(file_stream(spark), folder)
 
 
 def decode_files(deliveries: DataFrame) -> DataFrame:

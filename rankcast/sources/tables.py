@@ -8,6 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from rankcast.errors import InputError
 from rankcast.functions.sql import quoted
@@ -36,10 +37,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_or_fail(path, lambda: spark.read.parquet(path))
 
 
+def file_stream(spark: SparkSession, batch_bytes: int = BATCH_BYTES) -> DataStreamReader:
+    """A reader of arriving files. Unlike Spark's default, it also takes a file whose timestamp is long past."""
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="100000d")
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The table ``name`` as a stream of the Parquet files that make it up, now and later."""
     schema = read_table(spark, data_dir, name).schema
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
+    reader = file_stream(spark, batch_bytes).schema(schema)
     path = table_path(data_dir, name)
     if is_file(spark, path):
         # A file stream watches a folder or a pattern, so a single file is named by a pattern.

@@ -40,17 +40,17 @@ def catch_up(songs: DataFrame, folder: str) -> None:
     A new history first stores everything before the latest year, undated songs included. Late songs of
     a covered year are a load of their own, for ``apply_load``.
     """
-    spark, year = songs.sparkSession, F.col("year")
-    latest = greatest_period(_with_country(songs))
-    if latest is None:
+    loads, year = applied_loads(songs.sparkSession, folder), F.col("year")
+    covered = max((last for last in loads.values() if last is not None), default=None)
+    pending = songs if covered is None else songs.where(year > covered)
+    latest = greatest_period(_with_country(pending))
+    if not loads and latest is None:
         apply_load(songs, folder, _FIRST_LOAD)
-        return
-    if not applied_loads(spark, folder):
+    elif not loads:
         apply_load(songs.where(year.isNull() | (year < latest)), folder, _FIRST_LOAD, latest - 1)
-    covered = max((last for last in applied_loads(spark, folder).values() if last is not None), default=None)
-    if covered is None or covered < latest:
-        new = songs if covered is None else songs.where(year > covered)
-        apply_load(new.where(year <= latest), folder, f"through {latest}", latest)
+        pending = songs.where(year == latest)
+    if latest is not None:
+        apply_load(pending.where(year <= latest), folder, f"through {latest}", latest)
 
 
 def read_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,8 +44,7 @@ def assert_scalable_plan(df: DataFrame) -> None:
     """The plan pairs no rows without a key, runs no Python, and has no window over a whole table."""
     plan = physical_plan(df)
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas", plan)
-    unpartitioned_window = re.search(r"windowspecdefinition\((\S+ (ASC|DESC)|specifiedwindowframe)", plan)
-    assert not unpartitioned_window or "TakeOrderedAndProject" in plan
+    assert not re.search(r"windowspecdefinition\((\S+ (ASC|DESC)|specifiedwindowframe)", plan)
 
 
 def assert_same_rows(actual, expected) -> None:

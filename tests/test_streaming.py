@@ -1,5 +1,8 @@
 """Stored tables stay right across batches, late rows, restarts and replays."""
 
+import math
+import os
+from datetime import datetime
 from functools import partial
 from pathlib import Path
 
@@ -22,11 +25,13 @@ PARTS = 3
 
 
 def deliver(source_dir: str, name: str, inbox: Path, part: int) -> None:
-    """Let one part of a table arrive; the table's end comes first, so copies and old years come late."""
+    """Let one part of a table arrive. Its end comes first, so copies, old years and old files come late."""
     rows = pq.read_table(Path(source_dir) / f"{name}.parquet")
-    size = -(-len(rows) // PARTS)
-    (inbox / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows.slice((PARTS - 1 - part) * size, size), inbox / f"{name}.parquet" / f"{part}.parquet")
+    size, path = math.ceil(len(rows) / PARTS), inbox / f"{name}.parquet" / f"{part}.parquet"
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(rows.slice((PARTS - 1 - part) * size, size), path)
+    written_at = datetime(2020 - part, 1, 1).timestamp()
+    os.utime(path, (written_at, written_at))
 
 
 def forget_last_commit(folder: Path) -> None:
