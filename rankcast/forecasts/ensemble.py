@@ -78,9 +78,10 @@ class EnsembleModel:
         return self
 
     def score(self, songs: DataFrame) -> DataFrame:
-        """Add ``score`` to new songs, using the fills, codes and country history learned in training."""
+        """New songs, unchanged, with a ``score`` from the fills, codes and country history of training."""
         self._require_fit()
-        return self.scorer.score(self.features.transform(songs))
+        derived = self.features.transform(songs.withColumn("_as_given", F.struct("*")))
+        return self.scorer.score(derived).select("_as_given.*", "score")
 
     def save(self, spark: SparkSession, folder: str) -> Edition:
         """Publish the fitted features and the chosen model together in ``folder``."""

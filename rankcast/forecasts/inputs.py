@@ -12,7 +12,7 @@ from rankcast.operators.joins import auto_join
 from rankcast.operators.profiling import null_counts
 from rankcast.parallel import side_by_side
 from rankcast.reporting import Report
-from rankcast.schema import ENTRY_KEY, SOURCE_TYPES
+from rankcast.schema import ENTRY_KEY, ROSTER_TYPES, SOURCE_TYPES
 from rankcast.sources.csv import read_csv
 from rankcast.sources.tables import read_optional, read_table, small_table
 
@@ -102,10 +102,7 @@ def default_roster(spark: SparkSession) -> DataFrame:
     """``DEFAULT_ROSTER`` as a roster table."""
     countries, regions, direct = zip(*DEFAULT_ROSTER)
     positions = range(1, len(countries) + 1)
-    return small_table(
-        spark,
-        {"country": countries, "roster_position": positions, "direct_qualifier_10": direct, "region": regions},
-    )
+    return small_table(spark, dict(zip(ROSTER_TYPES, (countries, positions, direct, regions))))
 
 
 def merge_sources(sources: Sources, report: Report, attach_unkeyed: bool = True) -> DataFrame:

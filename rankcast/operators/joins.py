@@ -21,7 +21,7 @@ BROADCAST_BYTES = 64 * 2**20
 KEY_BUCKETS = 2**16
 
 # A bucket is split so that no part exceeds this share of the rows, unless the part is small anyway.
-LARGEST_SHARE = 2**-12
+LARGEST_SHARE = 2**-14
 SMALL_PART_ROWS = 1000
 
 # The keys that sources may share, in order of preference.

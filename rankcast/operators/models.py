@@ -6,7 +6,7 @@ are whole numbers from 0. Scoring is a plain projection, so it also works on str
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from math import ceil, sqrt
+from math import ceil, log2, sqrt
 from typing import Any
 
 from pyspark.ml.classification import (
@@ -32,10 +32,10 @@ from rankcast.storage import materialize, shared_folder
 FOREST_DEPTH = 10
 DEEPEST_TREE = 30
 
-# Every task sends split statistics of a fixed size, so a task should hold many rows, but no more than
-# fit in memory beside their per-tree sample counts.
-_TRAINING_ROWS_PER_TASK = 500_000
+# In each pass every task sends split statistics of a fixed size, so tasks grow only with the root of the
+# rows, until a task holds as many rows as fit in memory beside their per-tree sample counts.
 _ROWS_FOR_ONE_TASK = 1600
+_MOST_ROWS_PER_TASK = 500_000
 
 _MODEL_TYPES = {kind.__name__: kind for kind in (RandomForestClassificationModel, GBTClassificationModel)}
 
@@ -69,7 +69,9 @@ def arrange_examples(df: DataFrame, key: str, row_count: int | None = None) -> D
     gives the same model on any cluster, and again after an executor is lost.
     """
     row_count = df.count() if row_count is None else row_count
-    tasks = ceil(max(sqrt(row_count / _ROWS_FOR_ONE_TASK), row_count / _TRAINING_ROWS_PER_TASK, 2))
+    needed = max(sqrt(row_count / _ROWS_FOR_ONE_TASK), row_count / _MOST_ROWS_PER_TASK, 2)
+    # A power of two fills the last wave of tasks on most clusters.
+    tasks = 2 ** ceil(log2(needed))
     return materialize(df.repartition(tasks, column(key)).sortWithinPartitions(column(key)))
 
 

@@ -79,3 +79,4 @@ SOURCE_TYPES = {
     },
     "countries": {"country": "string", "region": "string"},
 }
+ROSTER_TYPES = {"country": "string", "roster_position": "bigint", "direct_qualifier_10": "bigint", "region": "string"}

@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from rankcast.schema import INTEGER_COLUMNS, NUMERIC_TEXT_COLUMNS, OUTCOME_COLUMNS, SOURCE_TYPES
+from rankcast.schema import INTEGER_COLUMNS, NUMERIC_TEXT_COLUMNS, OUTCOME_COLUMNS, ROSTER_TYPES, SOURCE_TYPES
 
 NUMBERS = ["7", " -5.1 ", "+.5", "1.2e+02", "3.", "0", "-0", "1", "1", "2", "1.7", "-1.7", "8", "15", "35"]
 NOT_NUMBERS = [None, "-", "", " - ", "NaN", "Infinity", "6 dB", "1d", "0,5", "0x1p3", "1e999", "7\n", "\t7", "\u0663"]
@@ -49,7 +49,6 @@ def make_tables(rows: int, seed: int = 7) -> dict[str, pa.Table]:
         {"country": name, "roster_position": position, "direct_qualifier_10": position % 2, "region": "Own"}
         for name, position in [("Hotland", 1), ("aland", 10), ("Newland", 11), ("Ésk", 19), ("-", 27), ("Y", 0)]
     ]
-    roster_types = {"country": "string", "roster_position": "bigint", "direct_qualifier_10": "bigint"}
     names = [
         {"run_id": run, "class_code": code, "country": f"Land {(run + code) % 4}"}
         for run in range(min(rows, 4))
@@ -60,7 +59,7 @@ def make_tables(rows: int, seed: int = 7) -> dict[str, pa.Table]:
         "candidates": _table(candidates, {"candidate_id": "bigint", **pre_show_types, "note": "string"}),
         "contests": _table(contests, SOURCE_TYPES["contests"]),
         "countries": _table(countries, SOURCE_TYPES["countries"]),
-        "roster": _table(roster, {**roster_types, "region": "string"}),
+        "roster": _table(roster, ROSTER_TYPES),
         "entry_files": _entry_files(rng, rows),
         "prediction_log": _prediction_log(rng, rows),
         "class_log": _class_log(rng, rows),

@@ -2,7 +2,9 @@
 
 import math
 import re
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import pandas as pd
@@ -15,6 +17,7 @@ from rankcast.forecasts.inputs import DEFAULT_ROSTER, Sources
 from rankcast.forecasts.podium import FEATURES, forecast_podium
 from rankcast.forecasts.song_features import OUTCOME_FEATURES, SongFeatures
 from rankcast.forecasts.winner import forecast_winner
+from rankcast.parallel import side_by_side
 from rankcast.plans import categories, features, forecasting, preparation, standings
 from rankcast.sources.csv import read_written_csv
 from rankcast.sources.tables import read_table
@@ -33,6 +36,21 @@ def finalists(entries):
     return entries.dropna(subset=["year", "country", "final_total_points"])
 
 
+@pytest.fixture(scope="module")
+def output_folder(tmp_path_factory):
+    return str(tmp_path_factory.mktemp("leaderboard"))
+
+
+@pytest.fixture(scope="module")
+def full_size(spark, medium_data, output_folder):
+    """The four forecasts with their default models, run side by side."""
+    sources, roster = Sources.from_tables(spark, medium_data), read_table(spark, medium_data, "roster")
+    with ThreadPoolExecutor() as pool:
+        runs = {run: pool.submit(run, sources) for run in (forecast_winner, forecast_podium, forecast_champion)}
+        runs[forecast_ensemble] = pool.submit(forecast_ensemble, sources, roster, output_folder)
+    return lambda forecast: runs[forecast].result()
+
+
 def ranked(forecast, tie_break="country"):
     board = forecast.leaderboard.orderBy("rank").collect()
     assert [row.rank for row in board] == list(range(1, len(board) + 1))
@@ -40,9 +58,9 @@ def ranked(forecast, tie_break="country"):
     return board
 
 
-def test_winner(spark, medium_data, entries):
+def test_winner(spark, medium_data, full_size, entries):
     sources = Sources.from_tables(spark, medium_data)
-    forecast = forecast_winner(sources)
+    forecast = full_size(forecast_winner)
     board, kept = ranked(forecast), entries[entries.year.isin(sources.contests.toPandas().year)]
     assert sorted(row.country for row in board) == sorted(set(kept.country.dropna()))
     assert all(0 <= row.score <= 1 for row in board)
@@ -54,8 +72,8 @@ def test_winner(spark, medium_data, entries):
     assert [line["country"] for line in forecast.report["five best countries"]] == [row.country for row in board[:5]]
 
 
-def test_podium(spark, medium_data, finalists):
-    forecast = forecast_podium(Sources.from_tables(spark, medium_data))
+def test_podium(full_size, finalists):
+    forecast = full_size(forecast_podium)
     board = ranked(forecast)
     points = finalists[finalists.year == finalists.year.max()].groupby("country").final_total_points.mean()
     scores = pd.Series({row.country: row.score for row in board})
@@ -69,8 +87,8 @@ def test_podium(spark, medium_data, finalists):
     assert len(forecast.report["twenty best countries"]) == 20
 
 
-def test_champion(spark, medium_data, finalists):
-    forecast = forecast_champion(Sources.from_tables(spark, medium_data))
+def test_champion(full_size, finalists):
+    forecast = full_size(forecast_champion)
     board = ranked(forecast)
     winners = finalists.country[finalists.groupby("year").final_total_points.idxmax()]
     assert {row.country: row.wins for row in board} == winners.value_counts().to_dict()
@@ -80,9 +98,9 @@ def test_champion(spark, medium_data, finalists):
     assert len(forecast.report["first rows of entries"]) == len(forecast.report["first winners"]) == 5
 
 
-def test_ensemble(spark, medium_data, entries, tmp_path):
+def test_ensemble(spark, medium_data, full_size, entries, output_folder):
     roster = read_table(spark, medium_data, "roster")
-    forecast = forecast_ensemble(Sources.from_tables(spark, medium_data), roster, str(tmp_path))
+    forecast = full_size(forecast_ensemble)
     board, report = ranked(forecast, "roster_position"), forecast.report
     assert rows_of(forecast.leaderboard, "country", "roster_position") == rows_of(roster, "country", "roster_position")
     assert board[0].test_rows == math.ceil(len(entries) / 5)
@@ -91,7 +109,24 @@ def test_ensemble(spark, medium_data, entries, tmp_path):
     assert sum(cell["case_count"] for cell in report["ensemble confusion matrix"]) == board[0].test_rows
     assert all(re.fullmatch(r"\d\.\d{3}", line["score"]) for line in report["three best countries"])
     assert report["data summary"][0]["entity_count"] == entries.country.nunique()
-    assert rows_of(read_written_csv(spark, str(tmp_path))) == rows_of(forecast.leaderboard)
+    assert rows_of(read_written_csv(spark, output_folder)) == rows_of(forecast.leaderboard)
+
+
+def test_the_ready_made_jobs_rank_odd_tables(spark, awkward_data):
+    tested = ["test_rows", "accuracy"]
+    columns = {
+        forecasting.forecast_winner: ["country", "score", "rank", *tested],
+        forecasting.forecast_podium: ["country", "score", "rank", *tested],
+        forecasting.forecast_champion: ["country", "wins", "picks", "score", "rank"],
+        forecasting.forecast_ensemble: ["country", "roster_position", "score", "rank", "chosen_model", *tested],
+    }
+    boards = side_by_side(spark, *(partial(job, spark, awkward_data) for job in columns))
+    for board, expected in zip(boards, columns.values()):
+        assert board.columns == expected
+        assert_scalable_plan(board)
+        ranks = by_key(board.dropna(), "country", "rank")
+        assert sorted(ranks.values()) == list(range(1, board.count() + 1))
+        assert len(ranks) > 1
 
 
 def test_the_wide_feature_table_agrees_with_the_single_purpose_jobs(spark, awkward_data):
