@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one on Parquet tables, or forecast from CSV files."""
+"""The command line: list the jobs, run one on Parquet tables, read delivered files, or forecast from CSV."""
 
 import argparse
 import inspect
@@ -16,10 +16,12 @@ from rankcast.forecasts.podium import forecast_podium
 from rankcast.forecasts.winner import forecast_winner
 from rankcast.functions.csv_text import LATIN_1
 from rankcast.plans.catalog import JOBS
-from rankcast.reporting import log
+from rankcast.reporting import Report, log
 from rankcast.session import build_session
 from rankcast.sources.csv import read_csv_any_encoding, write_csv
+from rankcast.sources.deliveries import read_delivery_folder, read_songs, stream_delivery_folder
 from rankcast.sources.published import publish_table
+from rankcast.streaming.ingest import ingest_files, stored_songs
 
 _FOREST_FORECASTS = {"winner": forecast_winner, "podium": forecast_podium, "champion": forecast_champion}
 
@@ -45,8 +47,13 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job = JOBS[args.job]
     if args.folder and "folder" not in inspect.signature(job).parameters:
         raise InputError(f"{args.job} keeps nothing between runs, so it takes no --folder")
-    result = job(spark, args.data_dir, **_given(args, "folder"))
-    return spark.read.parquet(publish_table(result, args.output).path) if args.output else result
+    return _published(job(spark, args.data_dir, **_given(args, "folder")), args.output)
+
+
+def _run_ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if args.folder:
+        return stored_songs(ingest_files(stream_delivery_folder(spark, args.inbox), args.folder).finish())
+    return _published(read_songs(read_delivery_folder(spark, args.inbox), Report("ingest")), args.output)
 
 
 def _run_forecast(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -64,6 +71,10 @@ def _run_forecast(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return leaderboard.orderBy("rank")
 
 
+def _published(result: DataFrame, output: str | None) -> DataFrame:
+    return result.sparkSession.read.parquet(publish_table(result, output).path) if output else result
+
+
 def _given(args: argparse.Namespace, *names: str) -> dict:
     return {name: getattr(args, name) for name in names if getattr(args, name) is not None}
 
@@ -84,6 +95,13 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--folder", help="where a job keeps its fitted state, export or stream progress")
     run.set_defaults(handler=_run_job)
 
+    ingest = commands.add_parser("ingest", parents=[common], help="read a folder of delivered CSV files")
+    ingest.add_argument("inbox", help="folder with the files")
+    target = ingest.add_mutually_exclusive_group()
+    target.add_argument("--output", help="folder in which to publish all songs as Parquet")
+    target.add_argument("--folder", help="folder of a stored song table, to which only new files are added")
+    ingest.set_defaults(handler=_run_ingest)
+
     forecast = commands.add_parser("forecast", parents=[common], help="forecast from three CSV sources")
     forecast.add_argument("kind", choices=[*_FOREST_FORECASTS, "ensemble"])
     for source in ("entries", "contests", "countries"):

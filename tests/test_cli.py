@@ -31,6 +31,15 @@ def test_errors_end_with_a_message_and_a_status(spark, tmp_path, capsys):
     assert "takes no --folder" in capsys.readouterr().err
 
 
+@pytest.mark.parametrize("target", ["--output", "--folder"])
+def test_ingest_twice_gives_each_song_once(spark, tmp_path, capsys, target):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "desk one.csv").write_text("year,country\n2001,Aland\n")
+    for _ in range(2):
+        assert main(["ingest", str(tmp_path / "inbox"), target, str(tmp_path / "songs")]) == 0
+        assert capsys.readouterr().out.count("Aland") == 1
+
+
 @pytest.mark.parametrize("kind", ["champion", "ensemble"])
 def test_forecast_from_csv_files(spark, csv_sources, tmp_path, kind):
     (tmp_path / "roster.csv").write_text("country,roster_position,direct_qualifier_10\nÉsk,1,0\n", "utf-8")
