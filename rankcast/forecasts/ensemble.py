@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from rankcast.errors import InputError, NotFittedError
 from rankcast.forecasts.inputs import DEFAULT_HOST, Sources, default_roster, merge_sources
+from rankcast.forecasts.model_choice import choose_model
 from rankcast.forecasts.result import Forecast, leaders, rank_countries, with_test_result
 from rankcast.forecasts.song_features import SongFeatures
 from rankcast.functions.sql import column
-from rankcast.operators import evaluation
 from rankcast.operators.candidates import template_candidates
 from rankcast.operators.cleaning import absent, columns_of_kind, drop_missing, project, require_columns
 from rankcast.operators.imputation import fit_means
@@ -23,7 +23,7 @@ from rankcast.operators.ranking import argmax_row
 from rankcast.operators.sampling import split_stratified
 from rankcast.operators.scoring import Scorer, held_out_part, training_part
 from rankcast.operators.selection import select_k_best
-from rankcast.operators.voting import BOOSTED, ENSEMBLE, FOREST, PREDICTIONS, decide_together
+from rankcast.operators.voting import BOOSTED, FOREST
 from rankcast.reporting import Report
 from rankcast.schema import ENTRY_KEY, FORECAST_YEAR
 from rankcast.sources.csv import write_csv
@@ -73,7 +73,7 @@ class EnsembleModel:
         narrow = materialize(project(matrix, [ENTRY_KEY, LABEL, *selected]))
         examples = split_stratified(narrow, ENTRY_KEY, LABEL, least_class_rows=1)
         scorer = Scorer(selected, self.learners, scaled=True).fit(training_part(examples), fills=means)
-        self.choice = choose_model(scorer, held_out_part(examples), report).where("chosen").first()
+        self.choice, _ = choose_model(scorer, held_out_part(examples), report)
         self.features, self.scorer = features, scorer
         return self
 
@@ -107,21 +107,6 @@ class EnsembleModel:
             raise NotFittedError("the ensemble has not been trained: call fit() or load() first")
 
 
-def choose_model(scorer: Scorer, held_out: DataFrame, report: Report) -> DataFrame:
-    """Compare a scorer's two models and their joint vote on held-out rows, and have it keep the best."""
-    votes = materialize(decide_together(scorer.score(held_out)).select(LABEL, *PREDICTIONS.values()))
-    comparison = evaluation.compare_models(votes, LABEL)
-    lines, joint = comparison.collect(), PREDICTIONS[ENSEMBLE]
-    chosen = next(line.model for line in lines if line.chosen)
-    report.note("held-out accuracies", {line.model: line.accuracy for line in lines})
-    report.note("chosen model", chosen)
-    report.table("ensemble confusion matrix", evaluation.confusion_matrix(votes, LABEL, joint))
-    report.table("ensemble class counts", evaluation.class_distribution(votes, {ENSEMBLE: joint}))
-    report.table("ensemble class report", evaluation.classification_report(votes, LABEL, joint))
-    scorer.keep(chosen)
-    return comparison
-
-
 def latest_host(songs: DataFrame, default: str = DEFAULT_HOST) -> str | None:
     """The host of the songs' greatest year; None if that is unknown, and ``default`` without the columns."""
     if absent(songs, ["year", "host"]):

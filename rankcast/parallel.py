@@ -22,9 +22,10 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
 
 def use_all_cores(df: DataFrame, key: str) -> DataFrame:
-    """Spread a table of few files, or a stream's batch, over all cores before costly per-row work.
+    """Spread a small table, or a stream's batch, over all cores before work that costs far more than a shuffle.
 
-    A table with at least one file per core is returned as it is, so large inputs are never shuffled.
+    A table with enough files or splits to occupy every core is returned as it is.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, key) if df.isStreaming or len(df.inputFiles()) < cores else df
+    few_splits = df.isStreaming or (len(df.inputFiles()) < cores and df.rdd.getNumPartitions() <= cores)
+    return df.repartition(cores, key) if few_splits else df
