@@ -12,10 +12,11 @@ from pyspark.sql import types as T
 from rankcast.errors import InputError
 from rankcast.functions import csv_text
 from rankcast.functions.csv_text import LATIN_1, NO_HEADER, RECORD_TOO_LONG, UNCLOSED_QUOTE, UTF_8, UTF_16
-from rankcast.functions.numbers import parse_number_sql
+from rankcast.functions.numbers import INTEGER_PATTERN, parse_number_sql
 from rankcast.functions.sql import quoted, text_literal
 from rankcast.operators.cleaning import sentinels_to_null, union_all
 from rankcast.operators.joins import lookup_join
+from rankcast.operators.profiling import text_cells
 from rankcast.sources.files import exists, literally, path_of
 from rankcast.sources.published import Edition, publish, require_edition
 from rankcast.sources.tables import read_or_fail, small_table
@@ -176,17 +177,23 @@ def _read_header(spark: SparkSession, path: str, encoding: str) -> list[str]:
 def _check_and_infer_types(checked: DataFrame) -> dict[str, str]:
     """Each column's narrowest type, from one pass over all columns that also fails on a malformed record."""
     names = [name for name in checked.columns if name != _FAULT]
+    cells = sentinels_to_null(text_cells(checked, names, [_FAULT]), ["value"], csv_text.NULL_FIELDS)
     float_kind = csv_text.FIELD_KINDS.index("float")
-
-    def widest_kind(cell: str) -> str:
-        beyond_bigint = f"if(octet_length({cell}) > 18 AND try_cast({cell} AS BIGINT) IS NULL, {float_kind}, NULL)"
-        return f"coalesce(max(greatest({csv_text.field_kind_sql(cell)}, {beyond_bigint})), {float_kind})"
-
-    cells = sentinels_to_null(checked, names, csv_text.NULL_FIELDS)
-    fault, *kinds = cells.selectExpr(f"min({_FAULT})", *(widest_kind(quoted(name)) for name in names)).first()
-    if fault:
-        raise InputError(f"cannot read {fault}")
-    return {name: _KIND_TYPES[csv_text.FIELD_KINDS[kind]] for name, kind in zip(names, kinds)}
+    long_integer = f"octet_length(value) > 18 AND value RLIKE r'{INTEGER_PATTERN}'"
+    kind = f"if({long_integer} AND try_cast(value AS BIGINT) IS NULL, {float_kind}, {csv_text.field_kind_sql('value')})"
+    per_column = (
+        cells.groupBy("column_name", _FAULT)
+        .agg(F.max(F.expr(kind)).alias("kind"))
+        .groupBy("column_name")
+        .agg(F.max("kind"), F.min(_FAULT))
+    )
+    kinds = dict.fromkeys(names, "float")
+    for name, widest, fault in per_column.collect():
+        if fault:
+            raise InputError(f"cannot read {fault}")
+        if widest is not None:
+            kinds[name] = csv_text.FIELD_KINDS[widest]
+    return {name: _KIND_TYPES[kind] for name, kind in kinds.items()}
 
 
 def _typed_sql(name: str, kind: str) -> str:
