@@ -1,6 +1,7 @@
 """The podium forecast: the chance of a top-three place for each country of the latest final."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from rankcast.forecasts.inputs import Sources
 from rankcast.forecasts.result import Forecast, leaders, rank_countries, with_test_result
 from rankcast.operators import aggregates
-from rankcast.operators.cleaning import absent, finalists, greatest_period, present, rename_columns, rewrite
+from rankcast.operators.cleaning import absent, finalists, present, rename_columns, rewrite
 from rankcast.operators.encoding import UNKNOWN, Dictionaries, apply_encoding, fit_dictionaries, label_encode
 from rankcast.operators.features import ratio_features
 from rankcast.operators.imputation import fit_means
@@ -38,6 +39,15 @@ AUDIO_FEATURES = (
 FEATURES = (*COUNTRY_FEATURES, *SONG_RATIOS, "consistency", *AUDIO_FEATURES, "language_encoded")
 
 
+@dataclass(frozen=True)
+class FeatureTable:
+    """The finalists' ``rows`` with features and label, their number and their greatest year."""
+
+    rows: DataFrame
+    row_count: int
+    latest_year: float | None
+
+
 def clean_finalists(entries: DataFrame, countries: DataFrame, report: Report) -> DataFrame:
     """The songs with a year, a country and a final score, with their region; reports the nulls before."""
     songs = join_regions(rename_columns(entries, {"artist_name": "artist"}), countries)
@@ -52,7 +62,7 @@ def prepare_finalists(
     return label_encode(clean_finalists(entries, countries, report), "country")
 
 
-def feature_table(songs: DataFrame, report: Report) -> DataFrame:
+def feature_table(songs: DataFrame, report: Report) -> FeatureTable:
     """Finalists with country and year statistics, point ratios, filled audio, language code and label.
 
     An absent audio or language column counts as 0.
@@ -69,13 +79,14 @@ def feature_table(songs: DataFrame, report: Report) -> DataFrame:
     if missing := absent(table, FEATURES):
         report.warn("absent features that count as 0", missing)
         table = rewrite(table, {name: "0D" if name in AUDIO_FEATURES else "0L" for name in missing})
-    return label_top_n(table, n=PODIUM)
+    row_count, latest_year = totals.agg(F.zeroifnull(F.sum("results")), F.max("year")).first()
+    return FeatureTable(label_top_n(table, n=PODIUM), row_count, latest_year)
 
 
-def latest_snapshots(features: DataFrame, latest_year: float | None) -> DataFrame:
-    """One row per country of that year's final: its statistics, mean features and commonest language."""
+def latest_snapshots(table: FeatureTable) -> DataFrame:
+    """One row per country of the latest final: its statistics, mean features and commonest language."""
     snapshots = aggregates.entity_snapshot(
-        features.where(F.col("year") == F.lit(latest_year)),
+        table.rows.where(F.col("year") == F.lit(table.latest_year)),
         "country",
         constant=[*COUNTRY_FEATURES, "consistency"],
         averaged=[*SONG_RATIOS, *AUDIO_FEATURES],
@@ -96,11 +107,10 @@ def forecast_podium(
     features = [name for name in FEATURES if name not in exclude]
     with report.stage("clean"):
         songs = clean_finalists(sources.entries, sources.countries, report)
-        row_count = songs.count()
-        report.note("cleaned table", {"rows": row_count, "columns": len(songs.columns)})
     with report.stage("derive features"):
         table = feature_table(songs, report)
-        examples = hold_out(table.select(ENTRY_KEY, LABEL, *features), ENTRY_KEY, row_count=row_count)
+        report.note("cleaned table", {"rows": table.row_count, "columns": len(songs.columns)})
+        examples = hold_out(table.rows.select(ENTRY_KEY, LABEL, *features), ENTRY_KEY, row_count=table.row_count)
     with report.stage("train"):
         forest = partial(fit_balanced_forest, trees=trees, max_depth=max_depth)
         scorer = Scorer(features, {FOREST: forest}).fit(training_part(examples))
@@ -108,7 +118,7 @@ def forecast_podium(
         report.note("held-out accuracy", accuracy)
         report.table("feature importances", feature_importances(spark, scorer.models[FOREST]))
     with report.stage("score"):
-        scored = scorer.score(latest_snapshots(table, greatest_period(songs)))
+        scored = scorer.score(latest_snapshots(table))
         leaderboard = rank_countries(scored.select("country", "score"))
         report.table("twenty best countries", leaders(leaderboard, 20, "percent"))
     return Forecast(with_test_result(leaderboard, test_rows, accuracy), report, scorer)

@@ -51,7 +51,8 @@ class Report:
     def listing(self, title: str, rows: DataFrame) -> None:
         """Store a list of problems of any length in the shared folder, and warn if it has rows."""
         path = new_folder(rows.sparkSession, title)
-        stored = store_table(rows, path)
+        # Without rebalancing, every task that found a problem would write a tiny file of its own.
+        stored = store_table(rows.hint("rebalance"), path)
         examples = [row.asDict() for row in stored.take(EXAMPLES_LOGGED)]
         row_count = len(examples) if len(examples) < EXAMPLES_LOGGED else stored.count()
         self.note(title, Listing(row_count, path, examples), logging.WARNING if examples else logging.INFO)
