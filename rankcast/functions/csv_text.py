@@ -10,7 +10,11 @@ Each function takes SQL expressions and returns one, so that it also works insid
 from rankcast.functions.numbers import INTEGER_PATTERN, is_number_sql
 from rankcast.functions.text import without_markers_sql
 
-UTF_8, UTF_16, LATIN_1 = "UTF-8", "UTF-16", "ISO-8859-1"
+UTF_8, UTF_16, LATIN_1, WINDOWS_1252 = "UTF-8", "UTF-16", "ISO-8859-1", "windows-1252"
+
+# Where Latin-1 has control characters, Windows-1252 has quotes, dashes and letters, but for five unused bytes.
+_UNUSED_BYTES = b"\x81\x8d\x8f\x90\x9d"
+_WINDOWS_BYTES = bytes(range(0x80, 0xA0)).translate(None, _UNUSED_BYTES)
 
 # Why a file may be unreadable.
 NO_HEADER = "no header"
@@ -52,6 +56,17 @@ def encoding_sql(content: str) -> str:
         ELSE '{LATIN_1}' END"""
 
 
+def looks_like_windows_1252_sql(text: str) -> str:
+    """Whether text that was read as Latin-1 has control characters, and Windows-1252 uses all their bytes."""
+    used, unused = (f"{text} RLIKE '[{codes.decode(LATIN_1)}]'" for codes in (_WINDOWS_BYTES, _UNUSED_BYTES))
+    return f"({used} AND NOT {unused})"
+
+
+def as_windows_1252_sql(text: str) -> str:
+    """Text that was read as Latin-1, as Windows-1252 reads the same bytes."""
+    return f"translate({text}, '{_WINDOWS_BYTES.decode(LATIN_1)}', '{_WINDOWS_BYTES.decode(WINDOWS_1252)}')"
+
+
 def decoded_sql(content: str, encoding: str) -> str:
     """The text of the bytes, without a leading byte-order mark."""
     return f"""CASE {encoding}

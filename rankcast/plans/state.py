@@ -1,9 +1,11 @@
 """Where a job keeps what outlives its run: fitted values, a model, an export or a stream's progress."""
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 from rankcast.reporting import log
-from rankcast.storage import new_folder
+from rankcast.storage import new_folder, shared_folder
 
 
 def state_folder(spark: SparkSession, folder: str | None, content: str) -> str:
@@ -11,3 +13,10 @@ def state_folder(spark: SparkSession, folder: str | None, content: str) -> str:
     folder = folder or new_folder(spark, content)
     log.info("%s kept in %s", content, folder)
     return folder
+
+
+def output_folder(spark: SparkSession, folder: str | None, content: str, data_dir: str) -> str:
+    """As ``state_folder``, but by default every run on one data folder gets the same shared folder."""
+    digest = hashlib.sha256(str(data_dir).encode()).hexdigest()[:16]
+    fixed = folder or f"{shared_folder(spark)}/rankcast/{content.replace(' ', '-')}-{digest}"
+    return state_folder(spark, fixed, content)

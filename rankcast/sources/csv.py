@@ -2,7 +2,7 @@
 
 import codecs
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,28 +11,36 @@ from pyspark.sql import types as T
 
 from rankcast.errors import InputError
 from rankcast.functions import csv_text
-from rankcast.functions.csv_text import LATIN_1, NO_HEADER, RECORD_TOO_LONG, UNCLOSED_QUOTE, UTF_8, UTF_16
+from rankcast.functions.csv_text import LATIN_1, NO_HEADER, RECORD_TOO_LONG, UNCLOSED_QUOTE, UTF_8, UTF_16, WINDOWS_1252
 from rankcast.functions.numbers import INTEGER_PATTERN, parse_number_sql
-from rankcast.functions.sql import quoted, text_literal
+from rankcast.functions.sql import quoted, text_list
 from rankcast.operators.cleaning import sentinels_to_null, union_all
 from rankcast.operators.joins import lookup_join
 from rankcast.operators.profiling import text_cells
 from rankcast.sources.files import exists, literally, path_of
-from rankcast.sources.published import Edition, publish, require_edition
+from rankcast.sources.published import Edition, fixed_edition, publish_at_fixed_path
 from rankcast.sources.tables import read_or_fail, small_table
-from rankcast.storage import materialize
+from rankcast.storage import new_folder, store_table
 
 # Quotes inside a field are doubled, and a backslash is plain text.
 _QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
-# A fixed line end stops Spark from rewriting the line breaks inside fields.
-_EXPORT_OPTIONS = {**_QUOTING, "header": True, "encoding": UTF_8, "lineSep": "\n"}
+# A fixed line end stops Spark from guessing one, and from rewriting the line breaks inside fields.
+_WITH_LINE_BREAKS = {"multiLine": True, "lineSep": "\n"}
+_EXPORT_OPTIONS = {**_QUOTING, **_WITH_LINE_BREAKS, "header": True, "encoding": UTF_8}
 
-_SPARK_CHARSETS = {"utf-8": UTF_8, "utf-16": UTF_16, "iso8859-1": LATIN_1, "ascii": "US-ASCII"}
+_ENCODINGS = {"utf-8": UTF_8, "ascii": UTF_8, "utf-16": UTF_16, "iso8859-1": LATIN_1, "cp1252": WINDOWS_1252}
 _KIND_TYPES = {"integer": "bigint", "float": "double", "text": "string"}
 
-_FILE, _SPLIT, _SERIAL, _FAULT = "_file", "_split", "_serial", "_fault"
-_ORIGIN = (f"_metadata.file_path AS {_FILE}", f"_metadata.file_block_start AS {_SPLIT}")
+_FILE, _SPLIT, _SERIAL, _FAULT, _SUSPECT = _BOOKKEEPING = "_file", "_split", "_serial", "_fault", "_suspect"
+_ORIGIN = (
+    f"_metadata.file_path AS {_FILE}",
+    f"_metadata.file_block_start AS {_SPLIT}",
+    f"monotonically_increasing_id() AS {_SERIAL}",
+)
+
+# What Spark's reader puts, without a word, in the place of malformed UTF-16.
+_REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
 
 
 @dataclass(frozen=True)
@@ -44,6 +52,7 @@ class _FileGroup:
     encoding: str
     multiline: bool
     header: list[str]
+    starts_blank: bool
 
     @property
     def names(self) -> list[str]:
@@ -55,31 +64,38 @@ class _FileGroup:
         return list(names.values())
 
     def records(self) -> DataFrame:
-        """The fields as text, with the file and the split that each record comes from."""
-        return self._scan(self.names, header=True).selectExpr("*", *_ORIGIN)
-
-    def checked_records(self) -> DataFrame:
-        """The fields as text, with a description of the record's fault, if it has one.
+        """The fields as text, with each record's origin and a description of its fault, if it has one.
 
         Spark keeps the raw text of a record whose field count differs from the schema's, provided that all
         columns are read. With one spare column, that is every record but those with one field too many.
         """
-        lines = self._scan([*self.names, "_spare", "_raw"], columnNameOfCorruptRecord="_raw")
-        record = r"btrim(_raw, '\r\n')"
+        schema = T.StructType([T.StructField(name, T.StringType()) for name in (*self.names, "_spare", "_raw")])
+        reader = self.spark.read.schema(schema).options(**_QUOTING, **(_WITH_LINE_BREAKS if self.multiline else {}))
+        lines = reader.csv(self.paths, header=True, encoding=_charset(self.encoding), columnNameOfCorruptRecord="_raw")
+        lines = lines.selectExpr("*", *_ORIGIN, r"btrim(_raw, '\r\n') AS _record")
+
+        fields = f"array({', '.join(map(quoted, self.names))})"
+        if self.multiline:
+            # Spark now ends records at LF alone, so it would keep the CR of a CRLF, and take one for the header.
+            fields = rf"if(contains(array_join({fields}, ''), '\r'), {csv_text.fields_sql('_record')}, {fields})"
+        lines = lines.withColumn("_fields", F.expr(fields)).where("_record IS DISTINCT FROM ''")
+        values = [_repaired_sql(f"get(_fields, {index})", self.encoding) for index in range(len(self.header))]
+        if self.multiline and self.starts_blank:
+            lines = lines.where(f"array({', '.join(values)}) IS DISTINCT FROM array({text_list(self.header)})")
+
         problem = f"""CASE
-            WHEN NOT {csv_text.is_whole_record_sql(record)} THEN '{UNCLOSED_QUOTE}'
-            WHEN _raw IS NULL OR _spare IS NOT NULL OR {csv_text.is_wider_sql(record, str(len(self.header)))}
+            WHEN NOT {csv_text.is_whole_record_sql("_record")} THEN '{UNCLOSED_QUOTE}'
+            WHEN _raw IS NULL OR _spare IS NOT NULL OR {csv_text.is_wider_sql("_record", str(len(self.header)))}
                 THEN '{RECORD_TOO_LONG}' END"""
-        is_header = " AND ".join(
-            f"coalesce({quoted(name)}, '') = {text_literal(text)}" for name, text in zip(self.names, self.header)
+        replaced = f"{_REPLACEMENT in ''.join(self.header)} OR contains(_raw, '{_REPLACEMENT}')"
+        return lines.selectExpr(
+            *(f"{value} AS {quoted(name)}" for value, name in zip(values, self.names)),
+            _FILE,
+            _SPLIT,
+            _SERIAL,
+            f"concat({_FILE}, ': ', {problem}) AS {_FAULT}",
+            f"{self.encoding == UTF_16} AND ({replaced}) AS {_SUSPECT}",
         )
-        fault = f"concat(_metadata.file_path, ': ', {problem}) AS {_FAULT}"
-        return lines.selectExpr(*map(quoted, self.names), fault).where(f"NOT ({is_header})")
-
-    def _scan(self, names: Iterable[str], **options: str | bool) -> DataFrame:
-        schema = T.StructType([T.StructField(name, T.StringType()) for name in names])
-        reader = self.spark.read.options(**_QUOTING, encoding=self.encoding, multiLine=self.multiline, **options)
-        return reader.schema(schema).csv(self.paths)
 
 
 def read_csv(
@@ -91,20 +107,24 @@ def read_csv(
 ) -> DataFrame:
     """A CSV file, or a folder or pattern of them matched by header name, as one typed table.
 
-    Fields in ``NULL_FIELDS`` are null. A column that ``types`` does not name becomes bigint or double
-    if all its values allow it, so one stray ``-`` keeps it text. ``row_key`` adds a column that numbers
-    the rows from 1 in file order. A missing or malformed file raises an ``InputError`` that names it.
+    The ``encoding`` is UTF-8, UTF-16, Latin-1 or Windows-1252, and LF or CRLF ends a record. Fields in
+    ``NULL_FIELDS`` are null. A column that ``types`` does not name becomes bigint or double if all its
+    values allow it, so one stray ``-`` keeps it text. ``row_key`` adds a column that numbers the rows
+    from 1 in file order. A missing or malformed file raises an ``InputError`` that names it.
 
-    Only files in UTF-16, or with a line break inside a field, are read by one task each; all others
-    are split among tasks.
+    Files are parsed once, into a table in the shared folder. Only those in UTF-16, or with a line break
+    inside a field, are parsed by one task each; all others are split among tasks.
     """
     groups = _group_files(spark, path, encoding)
-    inferred = _check_and_infer_types(union_all(group.checked_records() for group in groups))
-    cells = sentinels_to_null(union_all(group.records() for group in groups), list(inferred), csv_text.NULL_FIELDS)
+    records = store_table(union_all(group.records() for group in groups), new_folder(spark, "parsed csv"))
+    if any(group.encoding == UTF_16 for group in groups):
+        _check_utf16(records)
+    inferred = _check_and_infer_types(records)
+    cells = sentinels_to_null(records, list(inferred), csv_text.NULL_FIELDS)
     typed = [_typed_sql(name, (types or {}).get(name, kind)) for name, kind in inferred.items()]
     if row_key is None or row_key.lower() in map(str.lower, inferred):
         return cells.selectExpr(*typed)
-    return _number_in_file_order(cells.selectExpr(*typed, _FILE, _SPLIT), row_key)
+    return _number_in_file_order(cells.selectExpr(*typed, _FILE, _SPLIT, _SERIAL), row_key)
 
 
 def read_csv_any_encoding(
@@ -115,41 +135,62 @@ def read_csv_any_encoding(
 
 
 def write_csv(df: DataFrame, folder: str) -> Edition:
-    """Write ``df`` as headered UTF-8 files that replace the result kept in ``folder``.
+    """Write ``df`` as headered UTF-8 files to ``<folder>/current``, in place of what an earlier run put there.
 
     All text survives unchanged, except that an empty string and null are both an empty field.
     """
     writer = df.write.options(
         **_EXPORT_OPTIONS, emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
-    return publish(df.sparkSession, folder, writer.csv, {"schema": df.schema.jsonValue()})
+    return publish_at_fixed_path(df.sparkSession, folder, writer.csv, {"schema": df.schema.jsonValue()})
+
+
+def write_leaderboard(leaderboard: DataFrame, folder: str) -> Edition:
+    """As ``write_csv`` for a table with a row per country, which becomes a single file in order of ``rank``."""
+    return write_csv(leaderboard.repartition(1).sortWithinPartitions("rank"), folder)
 
 
 def read_written_csv(spark: SparkSession, folder: str) -> DataFrame:
     """What the latest ``write_csv`` into ``folder`` wrote, with the types that its table had."""
-    edition = require_edition(spark, folder)
+    edition = fixed_edition(spark, folder)
     schema = T.StructType.fromJson(edition.facts["schema"])
-    return spark.read.schema(schema).options(**_EXPORT_OPTIONS, multiLine=True).csv(edition.path)
+    return spark.read.schema(schema).options(**_EXPORT_OPTIONS).csv(edition.path)
+
+
+def _charset(encoding: str) -> str:
+    """What Spark decodes with. It does not know Windows-1252, which is read as Latin-1 and repaired."""
+    return LATIN_1 if encoding == WINDOWS_1252 else encoding
+
+
+def _repaired_sql(text: str, encoding: str) -> str:
+    return csv_text.as_windows_1252_sql(text) if encoding == WINDOWS_1252 else text
+
+
+def _known_encoding(name: str) -> str:
+    try:
+        return _ENCODINGS[codecs.lookup(name).name]
+    except LookupError:
+        raise InputError(f"the encoding {name} is not one of {', '.join(sorted(set(_ENCODINGS.values())))}") from None
 
 
 def _group_files(spark: SparkSession, path: str, encoding: str | None) -> list[_FileGroup]:
     """Sort the files into groups with one split scan, which returns a short row per listed file."""
+    asked = encoding and _known_encoding(encoding)
     lines = read_or_fail(path, lambda: spark.read.text(literally(path) if exists(spark, path) else path))
-    lines = lines.selectExpr("value", *_ORIGIN, f"monotonically_increasing_id() AS {_SERIAL}")
-    first_line = f"min_by(CAST(value AS BINARY), struct({_SPLIT}, {_SERIAL}))"
+    place = f"struct({_SPLIT}, {_SERIAL})"
+    first_line = f"min_by(CAST(value AS BINARY), if(value = '', NULL, {place}))"
     per_file = (
-        lines.where(F.octet_length("value") > 0)
+        lines.selectExpr("value", *_ORIGIN)
         .groupBy(_FILE)
         .agg(
-            F.expr(f"md5({first_line})").alias("header_digest"),
+            F.expr(f"concat(md5({first_line}), min_by(value = '', {place}))").alias("header_digest"),
             F.expr(csv_text.has_utf16_mark_sql(first_line)).alias("utf16"),
             F.bool_and(F.is_valid_utf8("value")).alias("utf8"),
             F.bool_and(F.expr(csv_text.is_whole_record_sql("value"))).alias("whole_lines"),
         )
     )
-    asked = encoding and _SPARK_CHARSETS.get(codecs.lookup(encoding).name, encoding)
     alike = defaultdict(list)
-    for file in sorted(per_file.collect()):
+    for file in sorted(per_file.where("header_digest IS NOT NULL").collect()):
         charset = asked or (UTF_16 if file.utf16 else UTF_8 if file.utf8 else LATIN_1)
         if charset == UTF_8 and not file.utf8:
             raise InputError(f"cannot read {path_of(file[_FILE])}: it is not well-formed {UTF_8}")
@@ -158,25 +199,39 @@ def _group_files(spark: SparkSession, path: str, encoding: str | None) -> list[_
     if not alike:
         raise InputError(f"cannot read {path}: {NO_HEADER}")
     return [
-        _FileGroup(spark, paths, charset, multiline, _read_header(spark, paths[0], charset))
+        _FileGroup(spark, paths, charset, multiline, *_read_header(spark, paths[0], charset))
         for (charset, multiline, _), paths in alike.items()
     ]
 
 
-def _read_header(spark: SparkSession, path: str, encoding: str) -> list[str]:
-    """The fields of the file's first line. Spark's text source cannot decode, so its CSV source reads the line."""
-    lines = spark.read.schema("line string").csv(path, sep="\x1f", quote="", encoding=encoding, multiLine=True)
+def _read_header(spark: SparkSession, path: str, encoding: str) -> tuple[list[str], bool]:
+    """The fields of the file's first line with text, and whether a bare CRLF comes before it.
+
+    Spark's text source cannot decode, so its CSV source reads the line.
+    """
+    reader = spark.read.schema("line string").options(**_WITH_LINE_BREAKS)
+    lines = reader.csv(path, sep="\x1f", quote="", encoding=_charset(encoding))
+    line = _repaired_sql(r"regexp_replace(line, '\r$', '')", encoding)
+    lines = lines.selectExpr(f"{line} AS line", "monotonically_increasing_id() > 0 AS starts_blank").where("line != ''")
     first = lines.selectExpr(
-        f"{csv_text.fields_sql('line')} AS fields", f"{csv_text.is_whole_record_sql('line')} AS whole"
+        f"{csv_text.fields_sql('line')} AS fields", f"{csv_text.is_whole_record_sql('line')} AS whole", "starts_blank"
     ).first()
     if first is None or not first.whole:
         raise InputError(f"cannot read {path}: {NO_HEADER}")
-    return first.fields
+    return first.fields, first.starts_blank
+
+
+def _check_utf16(records: DataFrame) -> None:
+    """Look at the bytes of the files that gave a replacement character, which may also be their own."""
+    if suspects := [literally(path_of(uri)) for (uri,) in records.where(_SUSPECT).select(_FILE).distinct().collect()]:
+        contents = records.sparkSession.read.format("binaryFile").load(suspects)
+        if bad := contents.where(F.expr(csv_text.encoding_sql("content")) != UTF_16).select("path").first():
+            raise InputError(f"cannot read {bad.path}: it is not well-formed {UTF_16}")
 
 
 def _check_and_infer_types(checked: DataFrame) -> dict[str, str]:
     """Each column's narrowest type, from one pass over all columns that also fails on a malformed record."""
-    names = [name for name in checked.columns if name != _FAULT]
+    names = [name for name in checked.columns if name not in _BOOKKEEPING]
     cells = sentinels_to_null(text_cells(checked, names, [_FAULT]), ["value"], csv_text.NULL_FIELDS)
     float_kind = csv_text.FIELD_KINDS.index("float")
     long_integer = f"octet_length(value) > 18 AND value RLIKE r'{INTEGER_PATTERN}'"
@@ -203,8 +258,7 @@ def _typed_sql(name: str, kind: str) -> str:
 
 def _number_in_file_order(rows: DataFrame, row_key: str) -> DataFrame:
     """Number rows without sorting them: serials run on within a file split, so each split needs one shift."""
-    names = [quoted(name) for name in rows.columns if name not in (_FILE, _SPLIT)]
-    rows = materialize(rows.withColumn(_SERIAL, F.monotonically_increasing_id()))
+    names = [quoted(name) for name in rows.columns if name not in _BOOKKEEPING]
     splits = sorted(rows.groupBy(_FILE, _SPLIT).agg(F.min(_SERIAL), F.count("*")).collect())
     if not splits:
         return rows.select(F.col(_SERIAL).alias(row_key), *names)

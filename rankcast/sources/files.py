@@ -43,6 +43,14 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder a new path, at which nothing may exist yet."""
+    (system, location), (_, destination) = locate(spark, path), locate(spark, target)
+    system.mkdirs(destination.getParent())
+    if system.exists(destination) or not system.rename(location, destination):
+        raise OSError(f"could not move {path} to {target}")
+
+
 def create_note(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file that appears whole or not at all."""
     system, location = locate(spark, path)

@@ -4,6 +4,8 @@ A result folder holds numbered editions. An edition counts only once its manifes
 that counts is the current one. So readers never see half a result, a stopped run leaves the earlier
 result in force, and no data is renamed, which matters on object stores. Nothing is deleted here:
 replaced editions are left to the storage's retention rules. A folder takes one writer at a time.
+
+Results for outside tools, which need a path that never changes, are published at a fixed path instead.
 """
 
 import json
@@ -21,6 +23,7 @@ from rankcast.sources import files
 Facts = Mapping[str, Any]
 
 MANIFEST = "_manifest.json"
+FIXED_NAME = "current"
 
 _EDITION_NAME = re.compile(r"edition-(\d{10})-[0-9a-f]+")
 
@@ -80,5 +83,32 @@ def read_published_table(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(require_edition(spark, folder).path)
 
 
+def publish_at_fixed_path(spark: SparkSession, folder: str, write: Callable[[str], None], facts: Facts) -> Edition:
+    """Have ``write`` fill a new path, then move that to ``<folder>/current``.
+
+    The earlier result is kept under ``_replaced``, a name that Spark's readers skip. A run that fails while it
+    writes leaves the earlier result in force; between the two moves there is briefly none.
+    """
+    current, run = f"{folder}/{FIXED_NAME}", uuid.uuid4().hex
+    replaces = files.exists(spark, current)
+    if replaces and not files.is_file(spark, f"{current}/{MANIFEST}"):
+        raise InputError(f"{current} is in the way, and is not an earlier result")
+    draft = f"{folder}/_draft-{run}"
+    write(draft)
+    files.create_note(spark, f"{draft}/{MANIFEST}", json.dumps(facts))
+    if replaces:
+        files.move(spark, current, f"{folder}/_replaced/{run}")
+    files.move(spark, draft, current)
+    return Edition(current, facts)
+
+
+def fixed_edition(spark: SparkSession, folder: str) -> Edition:
+    """What ``publish_at_fixed_path`` last put in ``folder``; fails if there is nothing."""
+    current = f"{folder}/{FIXED_NAME}"
+    if not files.is_file(spark, f"{current}/{MANIFEST}"):
+        raise InputError(f"nothing has been published in {folder}")
+    return Edition(current, json.loads(files.read_note(spark, f"{current}/{MANIFEST}")))
+
+
 def _edition_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(filter(_EDITION_NAME.fullmatch, files.names_in(spark, folder)), reverse=True)
