@@ -1,5 +1,6 @@
 """Parquet tables, as batches or as streams."""
 
+import re
 from collections.abc import Callable, Iterable, Mapping
 from typing import Any
 
@@ -13,7 +14,7 @@ from pyspark.sql.streaming import DataStreamReader
 from rankcast.errors import InputError
 from rankcast.functions.sql import quoted
 from rankcast.reporting import log
-from rankcast.sources.files import is_file
+from rankcast.sources.files import is_file, path_of
 
 # A stream works off a backlog in batches of this size, so that a stop loses little work.
 BATCH_BYTES = 256 * 2**30
@@ -23,6 +24,7 @@ _UNREADABLE_CONDITIONS = (
     "PATH_NOT_FOUND",
     "UNABLE_TO_INFER_SCHEMA",
     "CANNOT_READ_FILE_FOOTER",
+    "is not a Parquet file",
 )
 
 
@@ -53,21 +55,28 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int
     return reader.parquet(path)
 
 
-def read_or_fail(path: str, read: Callable[[], DataFrame]) -> DataFrame:
-    """Call ``read``, turning an absent or damaged source into an ``InputError`` that names ``path``."""
+def read_or_fail(path: str, read: Callable[[], Any]) -> Any:
+    """Call ``read``, turning an absent or damaged source into an ``InputError`` that names the file, or ``path``."""
     try:
         return read()
     except (PySparkException, Py4JJavaError) as error:
         reasons = [condition for condition in _UNREADABLE_CONDITIONS if condition in str(error)]
         if not reasons:
             raise
+        if part := re.search(r"(?:reading file|footer for file:) (\S+?)\.\s", str(error)):
+            path = path_of(part[1])
         raise InputError(f"cannot read {path}: {reasons[0].lower().replace('_', ' ')}") from error
 
 
 def read_optional(spark: SparkSession, read: Callable[[], DataFrame], types: Mapping[str, str]) -> DataFrame:
-    """Call ``read``; a missing or unreadable source gives a warning and an empty table of ``types``."""
+    """Call ``read``; a missing or unreadable source gives a warning and an empty table of ``types``.
+
+    Counting the rows opens the footer of every part, so one damaged part makes the whole source unreadable.
+    """
     try:
-        return read()
+        source = read()
+        read_or_fail("a source", source.count)
+        return source
     except InputError as error:
         log.warning("%s; it counts as empty", error)
         return empty_table(spark, ", ".join(f"{quoted(name)} {kind}" for name, kind in types.items()))

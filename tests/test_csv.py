@@ -2,6 +2,7 @@
 
 import csv
 import random
+import re
 from pathlib import Path
 
 import pytest
@@ -92,6 +93,54 @@ def test_bytes_that_are_not_utf_8_are_refused_rather_than_damaged(spark, tmp_pat
         read_csv(spark, write(tmp_path, "songs.csv", "country\nÉsk\n", "latin-1"))
 
 
+@pytest.mark.parametrize("encoding", ["utf-8", "utf-16"])
+@pytest.mark.parametrize("header", ["{}\n", "{}\r\n", "\r\n{}\r\n"])
+def test_mixed_line_ends_beside_quoted_line_breaks(spark, tmp_path, encoding, header):
+    records = '"x\ny",1,Aland\r\n"x\r\ny",2,Bland\n\r\n\nz,7\r\n"end\r",4,""\r\nz,5,"end\r"\nz,6,"Cland"'
+    text = header.format("title,points,country") + records
+    songs = read_csv_any_encoding(spark, write(tmp_path, "songs.csv", text, encoding))
+    assert songs.dtypes == [("title", "string"), ("points", "bigint"), ("country", "string")]
+    assert rows_of(songs, "points", "title", "country") == [
+        (1, "x\ny", "Aland"),
+        (2, "x\r\ny", "Bland"),
+        (4, "end\r", None),
+        (5, "z", "end\r"),
+        (6, "z", "Cland"),
+        (7, "z", None),
+    ]
+
+
+def test_a_large_crlf_file_with_line_breaks_is_read_whole(spark, tmp_path):
+    rows = [(key, 'la "la",\r\n' * (key % 40 or 300_000 * (key == 400) + 1)) for key in range(20_000)]
+    with (tmp_path / "songs.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([("key", "title"), *rows])
+    assert rows_of(read_csv(spark, str(tmp_path / "songs.csv"))) == rows
+
+
+def test_malformed_utf_16_is_refused_but_a_replacement_character_is_text(spark, tmp_path):
+    assert rows_of(read_csv_any_encoding(spark, write(tmp_path, "good.csv", "a\n\ufffd\n", "utf-16"))) == [("\ufffd",)]
+    # Half a surrogate pair, made up for the test.
+    (tmp_path / "bad.csv").write_bytes("a\nx\ud83cy\n".encode("utf-16", "surrogatepass"))
+    with pytest.raises(InputError, match="bad.csv.*UTF-16"):
+        read_csv_any_encoding(spark, str(tmp_path / "bad.csv"))
+
+
+def test_windows_1252_is_read_and_an_unknown_encoding_is_refused(spark, tmp_path):
+    path = write(tmp_path, "songs.csv", "fee in €\n“Ésk” – it’s…\n", "cp1252")
+    assert read_csv(spark, path, "cp1252").first().asDict() == {"fee in €": "“Ésk” – it’s…"}
+    with pytest.raises(InputError, match="koi8-r is not one of"):
+        read_csv(spark, path, "koi8-r")
+
+
+def test_one_damaged_part_empties_an_optional_source_but_other_failures_raise(spark, tmp_path, caplog):
+    spark.range(5).write.parquet(str(tmp_path / "countries.parquet"))
+    write(tmp_path / "countries.parquet", "part-99999.parquet", "made up for the test, and not Parquet")
+    assert read_optional(spark, lambda: read_table(spark, tmp_path, "countries"), {"id": "bigint"}).count() == 0
+    assert re.search("part-99999.parquet.*counts as empty", caplog.text)
+    with pytest.raises(Exception, match="lost executor"):
+        read_optional(spark, lambda: spark.range(1).where("raise_error('lost executor')::boolean"), {"id": "bigint"})
+
+
 def test_optional_sources_count_as_empty(spark, tmp_path, caplog):
     write(tmp_path, "damaged.parquet", "made up for the test, and not Parquet")
     readers = (
@@ -127,9 +176,18 @@ def test_a_rerun_replaces_the_result_and_leaves_other_files_alone(spark, tmp_pat
     write_csv(table(spark, "key long", [1, 2, 3]), str(tmp_path))
     write_csv(table(spark, "name string", ["new"]), str(tmp_path))
     assert rows_of(read_written_csv(spark, str(tmp_path))) == [("new",)]
+    assert rows_of(spark.read.csv(str(tmp_path / "current"), header=True)) == [("new",)]
+    assert rows_of(read_csv(spark, str(tmp_path / "current"))) == [("new",)]
+    assert spark.read.csv(str(tmp_path), header=True, recursiveFileLookup=True, pathGlobFilter="*.csv").count() == 1
     assert bystander.read_text() == "keep me"
 
 
+def test_a_folder_that_is_no_earlier_export_is_not_moved(spark, tmp_path):
+    (tmp_path / "current").mkdir()
+    with pytest.raises(InputError, match="in the way"):
+        write_csv(table(spark, "key long", [1]), str(tmp_path))
+
+
 def test_a_stopped_run_leaves_the_earlier_result_in_force(spark, tmp_path):
     folder = str(tmp_path / "result")
     assert current_edition(spark, folder) is None
