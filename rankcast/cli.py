@@ -18,10 +18,10 @@ from rankcast.functions.csv_text import LATIN_1
 from rankcast.plans.catalog import JOBS
 from rankcast.reporting import Report, log
 from rankcast.session import build_session
-from rankcast.sources.csv import read_csv_any_encoding, write_csv
-from rankcast.sources.deliveries import read_delivery_folder, read_songs, stream_delivery_folder
+from rankcast.sources.csv import read_csv_any_encoding, write_leaderboard
+from rankcast.sources.deliveries import read_delivery_folder, read_songs
 from rankcast.sources.published import publish_table
-from rankcast.streaming.ingest import ingest_files, stored_songs
+from rankcast.streaming.ingest import ingest_folder, rejected_files, stored_songs
 
 _FOREST_FORECASTS = {"winner": forecast_winner, "podium": forecast_podium, "champion": forecast_champion}
 
@@ -52,7 +52,9 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _run_ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.folder:
-        return stored_songs(ingest_files(stream_delivery_folder(spark, args.inbox), args.folder).finish())
+        ingested = ingest_folder(spark, args.inbox, args.folder).finish()
+        Report("ingest").listing("unreadable files", rejected_files(ingested))
+        return stored_songs(ingested)
     return _published(read_songs(read_delivery_folder(spark, args.inbox), Report("ingest")), args.output)
 
 
@@ -67,7 +69,7 @@ def _run_forecast(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     sources = Sources.from_csv(spark, *paths, args.encoding or LATIN_1)
     leaderboard = _FOREST_FORECASTS[args.kind](sources, **settings).leaderboard
     if args.output:
-        log.info("leaderboard folder: %s", write_csv(leaderboard, args.output).path)
+        log.info("leaderboard folder: %s", write_leaderboard(leaderboard, args.output).path)
     return leaderboard.orderBy("rank")
 
 

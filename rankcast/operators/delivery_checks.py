@@ -4,16 +4,18 @@ All take the split files of ``rankcast.sources.deliveries``. Records are reduced
 them, so only a row per file, or per header field, goes into an aggregation's shuffle.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankcast.functions.csv_text import field_value_sql, fields_sql
+from rankcast.functions.csv_text import field_value_sql
 from rankcast.functions.numbers import exact_fraction, flag, parse_number_sql, whole_number
 from rankcast.functions.sql import array_literal
 from rankcast.operators import labels
+from rankcast.operators.joins import lookup_join
 from rankcast.operators.profiling import inferred_type
 from rankcast.schema import POINTS_COLUMNS
 from rankcast.sources.deliveries import explode_fields, first_in_header_sql, header_position_sql, typed_records
+from rankcast.storage import materialize, new_folder, store_table
 
 REQUIRED_COLUMNS = ("year", "country")
 
@@ -99,13 +101,12 @@ def label_records(files: DataFrame) -> DataFrame:
     A file without any source has no ``label``; its records get a random ``control_label`` instead.
     """
     located = with_label_source(files).withColumn("at", F.expr(header_position_sql("label_source")))
-    cells = f"transform(records, record -> if(at < 0, NULL, get({fields_sql('record')}, at)))"
-    parsed = located.withColumn("numbers", F.expr(f"transform({cells}, cell -> {parse_number_sql('cell')})"))
-    records = (
-        parsed.withColumn("least_success", F.expr(_least_success_sql()))
-        .select("file_id", "label_source", "least_success", F.posexplode_outer("numbers").alias("position", "value"))
-        .where("position IS NOT NULL")
+    cells = explode_fields(located, ["label_source", "at"]).where("record_no IS NOT NULL")
+    values = cells.withColumn("cell", F.expr("get(fields, at)")).selectExpr(
+        "file_id", "record_no", "label_source", f"{parse_number_sql('cell')} AS value"
     )
+    values = store_table(values, new_folder(files.sparkSession, "label values"))
+    records = lookup_join(values, materialize(_least_successes(values)), ["file_id"])
 
     source, value, least = F.col("label_source"), F.col("value"), F.col("least_success")
     label = (
@@ -115,22 +116,27 @@ def label_records(files: DataFrame) -> DataFrame:
         .when(source == "place", flag(value <= labels.PODIUM))
         .when(source == "year", flag(value >= least))
     )
-    labelled = records.select("file_id", F.expr("position + 1L AS record_no"), source, label.alias("label"))
+    labelled = records.select("file_id", "record_no", source, label.alias("label"))
     drawn = labels.label_random(labelled, "file_id", "record_no", output="control_label")
     return drawn.withColumn("control_label", F.when(source == labels.RANDOM_SOURCE, F.col("control_label")))
 
 
-def _least_success_sql() -> str:
-    """The least of a file's ``numbers`` that is labelled 1, where that depends on the whole file.
+def _least_successes(values: DataFrame) -> DataFrame:
+    """The least value that is labelled 1, for each file in which that depends on all its values.
 
-    A value reaches an interpolated quantile exactly when it reaches the upper of the two neighbours.
+    Equal values are counted first, so a large file brings only its distinct years or points together. A value
+    reaches an interpolated quantile exactly when it reaches the upper of the two neighbours.
     """
+    value = F.expr("if(label_source = 'year', value, zeroifnull(value))").alias("value")
+    ranked = values.where("label_source IN ('final_total_points', 'year')").groupBy("file_id", "label_source", value)
+    in_file = Window.partitionBy("file_id")
+    greater = F.sum("count").over(in_file.orderBy(F.desc("value"))) - F.col("count")
+    ranked = ranked.count().withColumns({"n": F.sum("count").over(in_file), "greater": greater})
+
     q, recent = exact_fraction(labels.POINTS_QUANTILE), exact_fraction(labels.RECENT_SHARE)
-    upper_neighbour = f"int(({q.numerator}L * (size(numbers) - 1) + {q.denominator - 1}) div {q.denominator})"
-    recent_rows = f"int({recent.numerator}L * size(numbers) div {recent.denominator})"
-    return f"""CASE label_source
-        WHEN 'final_total_points' THEN get(sort_array(transform(numbers, x -> coalesce(x, 0D))), {upper_neighbour})
-        WHEN 'year' THEN array_min(slice(sort_array(numbers, false), 1, {recent_rows})) END"""
+    upper_neighbour = f"({q.numerator} * (n - 1) + {q.denominator - 1}) div {q.denominator}"
+    successes = f"if(label_source = 'year', {recent.numerator} * n div {recent.denominator}, n - {upper_neighbour})"
+    return ranked.where(f"greater < {successes}").groupBy("file_id").agg(F.min("value").alias("least_success"))
 
 
 def _scored_records(files: DataFrame, carry: list[str]) -> DataFrame:

@@ -1,19 +1,18 @@
 """Jobs that read delivered CSV files, and that export a table as CSV."""
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankcast.operators import delivery_checks
 from rankcast.operators.labels import WEAK_SOURCES
 from rankcast.plans.sql_parts import each
+from rankcast.plans.state import output_folder, state_folder
 from rankcast.reporting import Report
 from rankcast.schema import DESCRIPTIVE_COLUMNS, NUMERIC_TEXT_COLUMNS, POINTS_COLUMNS
 from rankcast.sources import deliveries
 from rankcast.sources.csv import read_written_csv, write_csv
+from rankcast.sources.published import publish_table
 from rankcast.sources.tables import read_table
-from rankcast.storage import materialize, shared_folder
 
 
 def read_entry_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +34,16 @@ def detect_file_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def transcode_entry_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Store a UTF-8 copy of every file, telling Windows-1252 from Latin-1, and return the stored table.
+
+    For a folder of CSV files, pass ``deliveries.read_delivery_folder`` to the same ``transcode_files``.
+    """
+    files = read_table(spark, data_dir, "entry_files").select("file_id", "file_name", "content")
+    stored = publish_table(deliveries.transcode_files(files), state_folder(spark, folder, "transcoded files"))
+    return spark.read.parquet(stored.path)
+
+
 def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's column types, which show where one stray marker turns a number column into text."""
     return delivery_checks.file_column_types(_split_files(spark, data_dir))
@@ -63,12 +72,11 @@ def label_by_available_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_entries_csv(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Export all entries as CSV, replacing the earlier export, and return what the written files hold.
+    """Export all entries as CSV to ``<folder>/current``, replacing the earlier export; returns what the files hold.
 
     Without ``folder``, each data folder has one fixed export folder under the shared folder.
     """
-    digest = hashlib.sha256(str(data_dir).encode()).hexdigest()[:16]
-    folder = folder or f"{shared_folder(spark)}/rankcast/entries-export-{digest}"
+    folder = output_folder(spark, folder, "entries export", data_dir)
     written = write_csv(read_table(spark, data_dir, "entries"), folder)
     Report("export entries").note("export folder", written.path)
     return read_written_csv(spark, folder)
@@ -81,9 +89,9 @@ FROM entries
 
 
 def _split_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return deliveries.split_files(read_table(spark, data_dir, "entry_files"))
+    return deliveries.split_once(read_table(spark, data_dir, "entry_files"))
 
 
 def _readable(files: DataFrame) -> DataFrame:
-    """What was decided for each readable file, computed once for the reports."""
-    return materialize(files.drop("byte_count", "header", "records")).where("problem IS NULL").drop("problem")
+    """What was decided for each readable file."""
+    return files.where("problem IS NULL").drop("problem", "large", "header", "records")

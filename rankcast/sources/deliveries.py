@@ -1,7 +1,7 @@
 """Delivered CSV files: very many small files, each with its own encoding, header and faults.
 
 A delivery table has one row per file, with a ``file_id`` and the bytes in ``content``. Files are read
-where they lie, and a bad file cannot affect another. Only the records of unusually large files are
+once, where they lie, and a bad file cannot affect another. Only the records of unusually large files are
 shuffled, to share them among tasks. A file has to fit in one cell; ``rankcast.sources.csv`` reads larger ones.
 """
 
@@ -12,16 +12,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from rankcast.functions import csv_text
-from rankcast.functions.csv_text import NO_HEADER, RECORD_TOO_LONG, UNCLOSED_QUOTE
+from rankcast.functions.csv_text import LATIN_1, NO_HEADER, RECORD_TOO_LONG, UNCLOSED_QUOTE, WINDOWS_1252
 from rankcast.functions.numbers import parse_number_sql
 from rankcast.functions.sql import quoted, text_list, text_literal
 from rankcast.reporting import Report
 from rankcast.schema import NUMERIC_COLUMNS, SONG_COLUMNS
 from rankcast.sources.files import path_of
 from rankcast.sources.tables import file_stream, read_or_fail, small_table
+from rankcast.storage import new_folder, store_table
 
 # One task takes about a second to type the records of a file of this size.
 LARGE_FILE_BYTES = 4 * 2**20
+_RECORDS_PER_SHARE = 1024
 
 _FOLDER_OPTIONS = {"pathGlobFilter": "*.[cC][sS][vV]", "recursiveFileLookup": "true"}
 _FOLDER_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -30,10 +32,12 @@ _FOLDER_SCHEMA = "path string, modificationTime timestamp, length bigint, conten
 def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The CSV files at any depth under ``folder`` as a delivery table; a file's path is its id."""
     found = _load_folder(spark.read, folder)
-    # Spark lists files of zero bytes but does not scan them; they must still be reported as unreadable.
-    listed = small_table(spark, {"file_id": [path_of(uri) for uri in found.inputFiles()]})
-    unscanned = listed.selectExpr("string(file_id)").join(found.select("file_id"), "file_id", "left_anti")
-    return found.unionByName(unscanned.withColumn("content", F.lit(b"")))
+    return found.unionByName(_unscanned(found))
+
+
+def empty_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of ``read_delivery_folder`` for files of zero bytes, found without opening any file."""
+    return _unscanned(_load_folder(spark.read, folder))
 
 
 def stream_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,18 +51,34 @@ def decode_files(deliveries: DataFrame) -> DataFrame:
     return detected.withColumn("text", F.expr(csv_text.decoded_sql("content", "encoding")))
 
 
+def transcode_files(deliveries: DataFrame) -> DataFrame:
+    """Replace ``content`` by its ``source_encoding``, its ``text`` and that text's ``utf8_byte_count``.
+
+    Unlike ``decode_files``, this takes a file for Windows-1252 where Latin-1 would give control characters.
+    """
+    windows = (F.col("encoding") == LATIN_1) & F.expr(csv_text.looks_like_windows_1252_sql("text"))
+    repaired = F.when(F.col("source_encoding") == WINDOWS_1252, F.expr(csv_text.as_windows_1252_sql("text")))
+    encoding = F.when(windows, WINDOWS_1252).otherwise(F.col("encoding"))
+    named = decode_files(deliveries).withColumn("source_encoding", encoding)
+    others = map(quoted, deliveries.drop("content").columns)
+    copies = named.select(*others, "source_encoding", repaired.otherwise(F.col("text")).alias("text"))
+    return copies.withColumn("utf8_byte_count", F.octet_length("text").cast("bigint"))
+
+
 def split_files(deliveries: DataFrame) -> DataFrame:
-    """One row per file: ``file_id``, ``byte_count``, ``problem``, ``header`` names and unsplit ``records``.
+    """One row per file: ``file_id``, whether it is ``large``, ``problem``, ``header`` names and unsplit ``records``.
 
     ``problem`` says why a file is unreadable, and is null otherwise. An unreadable file has neither
     header names nor records, so later steps need no filter, which would make Spark split each file twice.
     """
     lines = decode_files(deliveries).selectExpr(
-        "file_id", "length(content) AS byte_count", f"{csv_text.records_sql('text')} AS lines"
+        "file_id",
+        f"length(content) > {LARGE_FILE_BYTES} IS TRUE AS large",
+        f"{csv_text.records_sql('text')} AS lines",
     )
     parts = lines.selectExpr(
         "file_id",
-        "byte_count",
+        "large",
         f"{csv_text.fields_sql('get(lines, 0)')} AS header",
         "slice(lines, 2, size(lines)) AS records",
         f"{csv_text.is_whole_record_sql('try_element_at(lines, -1)')} AS closed",
@@ -70,17 +90,22 @@ def split_files(deliveries: DataFrame) -> DataFrame:
             THEN '{RECORD_TOO_LONG}' END"""
     return parts.withColumn("problem", F.expr(problem)).selectExpr(
         "file_id",
-        "byte_count",
+        "large",
         "problem",
         "if(problem IS NULL, header, array()) AS header",
         "if(problem IS NULL, records, array()) AS records",
     )
 
 
+def split_once(deliveries: DataFrame) -> DataFrame:
+    """``split_files``, stored in the shared folder with large files apart, for all later steps and reports."""
+    files = split_files(deliveries)
+    return store_table(files, new_folder(files.sparkSession, "split files"), ["large"])
+
+
 def unreadable_files(files: DataFrame) -> DataFrame:
     """``file_id`` and ``reason`` of the split files that cannot be read."""
-    # A filter would be pushed below the splitting steps and repeat them; an explode stays above.
-    return files.select("file_id", F.explode(F.array_compact(F.array("problem"))).alias("reason"))
+    return files.where("problem IS NOT NULL").selectExpr("file_id", "problem AS reason")
 
 
 def first_in_header_sql(names: Sequence[str]) -> str:
@@ -99,12 +124,14 @@ def explode_fields(files: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
     A file without records keeps one row, with a null ``record_no``.
     """
-    is_large = F.col("byte_count") > LARGE_FILE_BYTES
-    small, large = (
-        files.where(chosen).select("file_id", *carry, F.posexplode_outer("records").alias("position", "record"))
-        for chosen in (~F.coalesce(is_large, F.lit(False)), is_large)
-    )
-    records = small.unionByName(large.repartition("file_id", "position"))
+    exploded = "file_id", *carry, F.posexplode_outer("records").alias("position", "record")
+    share = "file_id", F.expr(f"position div {_RECORDS_PER_SHARE}")
+    if files.isStreaming:
+        # A stream cannot be stored midway, and would be read twice to tell large files from small ones.
+        records = files.select(*exploded).repartition(*share)
+    else:
+        shared_out = files.where("large").select(*exploded).repartition(*share)
+        records = files.where("NOT large").select(*exploded).unionByName(shared_out)
     return records.selectExpr(
         "file_id", *carry, "position + 1L AS record_no", f"{csv_text.fields_sql('record')} AS fields"
     )
@@ -140,11 +167,18 @@ def typed_records(
 
 def read_songs(deliveries: DataFrame, report: Report) -> DataFrame:
     """The typed songs of all readable files; ``report`` lists each unreadable file with its reason."""
-    files = split_files(deliveries)
+    files = split_once(deliveries)
     report.listing("unreadable files", unreadable_files(files))
     return typed_records(files)
 
 
+def _unscanned(found: DataFrame) -> DataFrame:
+    """Spark lists files of zero bytes but does not scan them; they must still be reported as unreadable."""
+    listed = small_table(found.sparkSession, {"file_id": [path_of(uri) for uri in found.inputFiles()]})
+    unscanned = listed.selectExpr("string(file_id)").join(found.select("file_id"), "file_id", "left_anti")
+    return unscanned.withColumn("content", F.lit(b""))
+
+
 def _load_folder(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     reader = reader.format("binaryFile").schema(_FOLDER_SCHEMA).options(**_FOLDER_OPTIONS)
     return read_or_fail(folder, lambda: reader.load(folder)).selectExpr("path AS file_id", "content")

@@ -1,9 +1,11 @@
 """A typed song table that grows as CSV files are delivered."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankcast.sources.deliveries import split_files, typed_records
+from rankcast.functions.csv_text import NO_HEADER
+from rankcast.sources.deliveries import empty_deliveries, split_files, stream_delivery_folder, typed_records
+from rankcast.sources.published import current_edition, publish_table
 from rankcast.streaming.sinks import LiveTable, append_rows
 
 
@@ -22,6 +24,24 @@ def ingest_files(deliveries: DataFrame, folder: str, interval: str | None = None
     return append_rows(records.withColumn("kind", kind), folder, ["kind"], interval)
 
 
+def ingest_folder(spark: SparkSession, inbox: str, folder: str, interval: str | None = None) -> LiveTable:
+    """``ingest_files`` for the CSV files that arrive under ``inbox``.
+
+    A stream never yields a file of zero bytes, so these are looked for, and recorded, whenever the table is read.
+    """
+    live, empty_files = ingest_files(stream_delivery_folder(spark, inbox), folder, interval), f"{folder}/empty-files"
+
+    def read() -> DataFrame:
+        found, edition = empty_deliveries(spark, inbox).select("file_id"), current_edition(spark, empty_files)
+        known = spark.read.parquet(edition.path) if edition else found.limit(0)
+        if not found.subtract(known).isEmpty():
+            known = spark.read.parquet(publish_table(known.union(found).distinct(), empty_files).path)
+        rejected = known.withColumns({"problem": F.lit(NO_HEADER), "kind": F.lit("unreadable_file")})
+        return live.read().unionByName(rejected, allowMissingColumns=True)
+
+    return LiveTable(live.query, read)
+
+
 def stored_songs(ingested: DataFrame) -> DataFrame:
     """One row per record of each readable file."""
     return ingested.where(F.col("kind") == "song").drop("kind", "problem")
