@@ -3,61 +3,83 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankcast.errors import InputError
 from rankcast.functions.text import MISSING_MARKERS
 from rankcast.operators import history
-from rankcast.operators.cleaning import greatest_period
-from rankcast.sources.published import current_edition, publish_table, read_published_table
+from rankcast.schema import ENTRY_KEY
+from rankcast.sources.published import Edition, Facts, current_edition, publish_table, read_published_table
 
-_FIRST_LOAD = "first load"
+# What a history holds: the named loads, all songs of its latest year up to one id, and all others up to another.
+_NOTHING_YET = {"loads": [], "year": None, "latest_through": None, "earlier_through": None}
 
 
-def applied_loads(spark: SparkSession, folder: str) -> dict[str, int | None]:
-    """The names of the loads in the history, each with the year up to which it completed the history."""
-    stored = current_edition(spark, folder)
-    return stored.facts["loads"] if stored else {}
-
-
-def apply_load(songs: DataFrame, folder: str, load_name: str, through_year: int | None = None) -> bool:
-    """Merge ``songs`` into the history in ``folder``, unless a load of that name is already in it.
+def apply_load(songs: DataFrame, folder: str, load_name: str) -> bool:
+    """Merge ``songs`` into the history in ``folder`` as its new rows, unless a load of that name is already in it.
 
     The merged table and the list of its loads are published in one step, so a stop leaves the load
     either wholly applied or not at all. Returns whether anything changed.
     """
-    spark = songs.sparkSession
-    loads = applied_loads(spark, folder)
-    if load_name in loads:
-        return False
-    load = history.history_summaries(_with_country(songs))
-    earlier = read_published_table(spark, folder) if loads else load.where(F.lit(False))
-    facts = {"loads": {**loads, load_name: through_year}}
-    publish_table(history.merge_summaries(earlier, load), folder, facts)
-    return True
+    stored = current_edition(songs.sparkSession, folder)
+    loads = _progress(stored)["loads"]
+    if load_name not in loads:
+        _merge(stored, songs, folder, {"loads": [*loads, load_name]}, "load")
+    return load_name not in loads
 
 
 def catch_up(songs: DataFrame, folder: str) -> None:
-    """Merge in the years of ``songs`` that the history in ``folder`` does not cover yet.
+    """Merge in the songs that have arrived since the last call, whatever their year; ids grow on arrival.
 
-    A new history first stores everything before the latest year, undated songs included. Late songs of
-    a covered year are a load of their own, for ``apply_load``.
+    Those of earlier years, and undated ones, are stored first, and then those of the latest year, which are
+    the new rows. Each step is published with the id that it reached, so a stop loses and repeats nothing.
     """
-    loads, year = applied_loads(songs.sparkSession, folder), F.col("year")
-    covered = max((last for last in loads.values() if last is not None), default=None)
-    pending = songs if covered is None else songs.where(year > covered)
-    latest = greatest_period(_with_country(pending))
-    if not loads and latest is None:
-        apply_load(songs, folder, _FIRST_LOAD)
-    elif not loads:
-        apply_load(songs.where(year.isNull() | (year < latest)), folder, _FIRST_LOAD, latest - 1)
-        pending = songs.where(year == latest)
-    if latest is not None:
-        apply_load(pending.where(year <= latest), folder, f"through {latest}", latest)
+    stored = _merge_latest_year(current_edition(songs.sparkSession, folder), songs, folder)
+    progress = _progress(stored)
+    arrived = _arrivals(_with_country(songs), progress["earlier_through"])
+    last_id, year = arrived.agg(F.max(ENTRY_KEY), F.greatest(F.max("year"), F.lit(progress["year"]))).first()
+    if stored and last_id is None:
+        return
+    earlier = arrived.where((F.col(ENTRY_KEY) <= F.lit(last_id)) & (F.isnull("year") | (F.col("year") < F.lit(year))))
+    still_new = "stored" if year == progress["year"] else "0L"
+    stored = _merge(stored, earlier, folder, {"year": year, "earlier_through": last_id}, still_new)
+    _merge_latest_year(stored, songs, folder)
 
 
 def read_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Each country's history, and as ``new_rows`` how many of its songs came with the latest load."""
+    """Each country's history, and as ``new_rows`` its songs of the latest year, or of the latest named load."""
     summaries = read_published_table(spark, folder)
     return history.history_from_summaries(summaries).select("country", *history.HISTORY_COLUMNS, "new_rows")
 
 
+def _progress(stored: Edition | None) -> Facts:
+    if stored and stored.facts.keys() != _NOTHING_YET.keys():
+        raise InputError(f"the history in {stored.path} does not say which songs it holds; start a new folder")
+    return stored.facts if stored else _NOTHING_YET
+
+
+def _merge_latest_year(stored: Edition | None, songs: DataFrame, folder: str) -> Edition | None:
+    """Bring the latest year up to the id that the earlier years have reached."""
+    progress = _progress(stored)
+    last_id = progress["earlier_through"]
+    if progress["latest_through"] == last_id:
+        return stored
+    due = (F.col(ENTRY_KEY) <= last_id) & (F.col("year") == F.lit(progress["year"]))
+    load = _arrivals(songs, progress["latest_through"]).where(due)
+    return _merge(stored, load, folder, {"latest_through": last_id}, "stored + load")
+
+
+def _merge(stored: Edition | None, songs: DataFrame, folder: str, reached: Facts, new_rows: str) -> Edition:
+    """Publish the history with ``songs`` in it. ``new_rows`` is SQL over the ``stored`` new rows and the ``load``'s."""
+    load = history.history_summaries(_with_country(songs))
+    earlier = songs.sparkSession.read.parquet(stored.path) if stored else load.limit(0).withColumn("new_rows", F.lit(0))
+    merged = history.merge_summaries(earlier, load).withColumnRenamed("new_rows", "load")
+    merged = merged.join(earlier.selectExpr("country", "new_rows AS stored"), "country", "left").fillna(0, "stored")
+    merged = merged.withColumn("new_rows", F.expr(new_rows).cast("bigint")).drop("stored", "load")
+    return publish_table(merged, folder, {**_progress(stored), **reached})
+
+
+def _arrivals(songs: DataFrame, after: int | None) -> DataFrame:
+    return songs if after is None else songs.where(F.col(ENTRY_KEY) > after)
+
+
 def _with_country(songs: DataFrame) -> DataFrame:
     return songs.where(~F.col("country").isin(*MISSING_MARKERS))

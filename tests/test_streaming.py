@@ -134,7 +134,45 @@ def test_history_catches_up_year_by_year_and_ignores_a_repeated_load(spark, song
         history_store.catch_up(songs.where(f"year <= {last_year}"), folder)
     stored = history_store.read_history(spark, folder)
     assert_same_rows(stored.drop("new_rows").collect(), entity_history(songs).collect())
-    assert set(by_key(stored, "country", "new_rows").values()) == {1}
+    assert by_key(stored, "country", "new_rows") == {"Sweden": 1, "Italy": 1, "Norway": 1, "Malta": 1, "Atlantis": 0}
+
+
+def test_history_equals_a_fresh_calculation_after_each_arrival(spark, medium_data, tmp_path):
+    entries = pq.read_table(Path(medium_data) / "entries.parquet").sort_by("entry_id")
+    cuts = [0, len(entries) * 4 // 5, len(entries) - 50, len(entries), len(entries)]
+    (tmp_path / "entries.parquet").mkdir()
+    for part, (start, end) in enumerate(zip(cuts, cuts[1:])):
+        pq.write_table(entries[start:end], tmp_path / "entries.parquet" / f"{part}.parquet")
+        stored = incremental.refresh_country_history(spark, str(tmp_path), str(tmp_path / "history"))
+        assert_matches_sql(stored, incremental.REFRESH_COUNTRY_HISTORY_SQL, tmp_path)
+
+
+def test_history_takes_late_and_undated_songs_after_a_stop_between_its_steps(spark, songs, tmp_path, monkeypatch):
+    folder, create_note = str(tmp_path), files.create_note
+
+    def stop_at_the_second(session, path, text):
+        if "edition-0000000002" in path:
+            raise InterruptedError
+        create_note(session, path, text)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "create_note", stop_at_the_second)
+        history_store.catch_up(songs.where("entry_id <= 5"), folder)
+    songs = songs.union(songs.where("entry_id = 1").selectExpr("9", "NULL", *songs.columns[2:]))
+    history_store.catch_up(songs, folder)
+    stored = history_store.read_history(spark, folder)
+    assert_same_rows(stored.drop("new_rows").collect(), entity_history(songs).collect())
+    assert by_key(stored, "country", "new_rows") == {"Sweden": 1, "Italy": 1, "Norway": 1, "Malta": 1, "Atlantis": 0}
+
+
+def test_a_watched_folder_records_a_file_of_zero_bytes_once(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for name, text in (("empty.csv", ""), ("songs.csv", "year\n2001\n")):
+        (tmp_path / "inbox" / name).write_text(text)
+        ingested = ingest.ingest_folder(spark, str(tmp_path / "inbox"), str(tmp_path / "state")).finish()
+        ((file_id, reason),) = ingest.rejected_files(ingested).collect()
+        assert file_id.endswith("empty.csv") and reason == "no header"
+    assert rows_of(ingest.stored_songs(ingested), "year") == [(2001,)]
 
 
 def test_a_load_that_was_stopped_is_applied_exactly_once(spark, songs, tmp_path, monkeypatch):
