@@ -22,10 +22,11 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
 
 def use_all_cores(df: DataFrame, key: str) -> DataFrame:
-    """Spread a small table, or a stream's batch, over all cores before work that costs far more than a shuffle.
+    """Spread a small table over all cores before work that costs far more than a shuffle.
 
-    A table with enough files or splits to occupy every core is returned as it is.
+    A table with enough files or splits to occupy every core is returned as it is. So is a stream, whose
+    batches are split by their own size.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    few_splits = df.isStreaming or (len(df.inputFiles()) < cores and df.rdd.getNumPartitions() <= cores)
+    few_splits = not df.isStreaming and len(df.inputFiles()) < cores and df.rdd.getNumPartitions() <= cores
     return df.repartition(cores, key) if few_splits else df
