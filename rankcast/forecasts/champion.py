@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankcast.forecasts.inputs import Sources
-from rankcast.forecasts.result import Forecast, leaders, rank_countries
+from rankcast.forecasts.result import Forecast, features_without, leaders, rank_countries
 from rankcast.operators import models
 from rankcast.operators.aggregates import sum_confidence
 from rankcast.operators.candidates import indicator_candidates
@@ -73,13 +73,13 @@ def forecast_champion(
         table = training_table(champions, year)
     with report.stage("train"):
         winners = models.arrange_examples(table.winners, "year", champions.count())
-        features = [name for name in FEATURES if name not in exclude]
+        features = features_without(FEATURES, exclude, report)
         classes = table.dictionaries.sizes["country"].values
         forest = models.fit_multiclass_forest(winners, features, "class_code", classes, trees, max_depth)
     with report.stage("score"):
         picked = models.predict_class(forest, table.candidates)
         wins = winners.groupBy("class_code", "country").agg(F.count("*").alias("wins"))
         standings = wins.join(sum_confidence(picked, ["class_code"]), "class_code", "left").drop("class_code")
-        leaderboard = rank_countries(standings.fillna(0, ["picks", "score"]))
+        leaderboard = rank_countries(standings.fillna(0, ["picks", "score"]), report)
         report.table("predicted winner", leaders(leaderboard, 1, "decimal"))
     return Forecast(leaderboard, report, forest)

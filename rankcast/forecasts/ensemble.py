@@ -9,26 +9,25 @@ from pyspark.sql import functions as F
 from rankcast.errors import InputError, NotFittedError
 from rankcast.forecasts.inputs import DEFAULT_HOST, Sources, default_roster, merge_sources
 from rankcast.forecasts.model_choice import choose_model
-from rankcast.forecasts.result import Forecast, leaders, rank_countries, with_test_result
-from rankcast.forecasts.song_features import SongFeatures
+from rankcast.forecasts.result import Forecast, features_without, leaders, rank_countries, with_test_result
+from rankcast.forecasts.song_features import SongFeatures, song_overview
 from rankcast.functions.sql import column
 from rankcast.operators.candidates import template_candidates
-from rankcast.operators.cleaning import absent, columns_of_kind, drop_missing, project, require_columns
+from rankcast.operators.cleaning import absent, columns_of_kind, greatest_period, project
 from rankcast.operators.imputation import fit_means
 from rankcast.operators.labels import LABEL, label_auto
-from rankcast.operators.models import FOREST_DEPTH, arrange_examples, fit_boosted_trees, fit_forest
+from rankcast.operators.models import DEEPEST_TREE, arrange_examples, fit_boosted_trees, fit_forest
 from rankcast.operators.ordering import number_rows
 from rankcast.operators.profiling import dataset_summary
-from rankcast.operators.ranking import argmax_row
 from rankcast.operators.sampling import split_stratified
 from rankcast.operators.scoring import Scorer, held_out_part, training_part
 from rankcast.operators.selection import select_k_best
 from rankcast.operators.voting import BOOSTED, FOREST
 from rankcast.reporting import Report
 from rankcast.schema import ENTRY_KEY, FORECAST_YEAR
-from rankcast.sources.csv import write_csv
+from rankcast.sources.csv import write_leaderboard
 from rankcast.sources.published import Edition, publish, require_edition
-from rankcast.storage import materialize, new_folder
+from rankcast.storage import new_folder, store_table
 
 
 class EnsembleModel:
@@ -41,7 +40,7 @@ class EnsembleModel:
     def __init__(
         self,
         trees: int = 100,
-        max_depth: int = FOREST_DEPTH,
+        max_depth: int = DEEPEST_TREE,
         rounds: int = 100,
         feature_count: int = 15,
         exclude: Sequence[str] = (),
@@ -51,26 +50,32 @@ class EnsembleModel:
             BOOSTED: partial(fit_boosted_trees, rounds=rounds),
         }
         self.feature_count = feature_count
-        self.exclude = (ENTRY_KEY, LABEL, *exclude)
+        self.exclude = exclude
         self.features: SongFeatures | None = None
         self.scorer: Scorer | None = None
         self.choice: Row | None = None
 
-    def fit(self, songs: DataFrame, report: Report | None = None) -> "EnsembleModel":
-        """Learn from past songs, labelled by the best outcome column that they have."""
+    def fit(self, songs: DataFrame, report: Report | None = None, overview: DataFrame | None = None) -> "EnsembleModel":
+        """Learn from past songs, labelled by their best outcome column. A ``song_overview`` saves a pass."""
         report = report or Report("ensemble model")
-        songs, row_count = _keyed(require_columns(songs, [], non_empty=True, table="the song table"))
-        features = SongFeatures.fit(songs)
+        overview = song_overview(songs) if overview is None else overview
+        row_count, keys = overview.agg(F.sum("rows"), F.sum("keys")).first()
+        if not row_count:
+            raise InputError("the song table has no usable rows")
+        if keys < row_count:
+            # Contests without songs bring no key of their own.
+            songs = number_rows(songs, [column(name) for name in songs.columns], ENTRY_KEY)
+        features = SongFeatures.fit(songs, overview=overview)
         table = features.transform(label_auto(songs, ENTRY_KEY))
-        numeric = [name for name in columns_of_kind(table, "numeric") if name not in self.exclude]
+        numeric = features_without(columns_of_kind(table.drop(ENTRY_KEY, LABEL), "numeric"), self.exclude, report)
         if not numeric:
             raise InputError("the song table gives no features to train on")
-        matrix = arrange_examples(project(table, [ENTRY_KEY, LABEL, *numeric]), ENTRY_KEY, row_count)
+        matrix = store_table(project(table, [ENTRY_KEY, LABEL, *numeric]), new_folder(songs.sparkSession, "features"))
         means = fit_means(matrix, numeric)
         selected = select_k_best(matrix, numeric, LABEL, self.feature_count, means)
         report.note("selected features", selected)
 
-        narrow = materialize(project(matrix, [ENTRY_KEY, LABEL, *selected]))
+        narrow = arrange_examples(project(matrix, [ENTRY_KEY, LABEL, *selected]), ENTRY_KEY, row_count)
         examples = split_stratified(narrow, ENTRY_KEY, LABEL, least_class_rows=1)
         scorer = Scorer(selected, self.learners, scaled=True).fit(training_part(examples), fills=means)
         self.choice, _ = choose_model(scorer, held_out_part(examples), report)
@@ -107,12 +112,12 @@ class EnsembleModel:
             raise NotFittedError("the ensemble has not been trained: call fit() or load() first")
 
 
-def latest_host(songs: DataFrame, default: str = DEFAULT_HOST) -> str | None:
-    """The host of the songs' greatest year; None if that is unknown, and ``default`` without the columns."""
-    if absent(songs, ["year", "host"]):
-        return default
-    dated = drop_missing(songs.select("year", "host"), ["year"])
-    return argmax_row(dated, "year", "host", default={}).first().host
+def host_of(year: float | None, *tables: DataFrame, default: str = DEFAULT_HOST) -> str | None:
+    """The year's host in the first table with such columns; None if it is not listed, and ``default`` without any."""
+    for table in tables:
+        if not absent(table, ["year", "host"]):
+            return table.where(F.col("year") == F.lit(year)).agg(F.min("host")).first()[0]
+    return default
 
 
 def forecast_ensemble(
@@ -124,34 +129,33 @@ def forecast_ensemble(
 ) -> Forecast:
     """Train ``model`` on the merged sources, rank a template song per roster country, and write the ranking.
 
-    The leaderboard replaces the CSV result in the folder ``output``, by default a new shared folder.
+    The leaderboard becomes the one CSV file in ``<output>/current``; by default ``output`` is a new shared folder.
     """
     spark, report = sources.entries.sparkSession, Report("ensemble forecast")
     model = model or EnsembleModel()
     with report.stage("merge"):
         merged = merge_sources(sources, report)
     with report.stage("train"):
-        model.fit(merged, report)
+        overview = song_overview(merged)
+        model.fit(merged, report, overview)
     with report.stage("score"):
         roster = default_roster(spark) if roster is None else roster
-        candidates = template_candidates(roster, latest_host(merged), year=year)
+        candidates = template_candidates(roster, _latest_host(sources, overview), year=year)
         scored = model.score(candidates).select("country", "roster_position", "score")
-        ranked = rank_countries(scored, tie_break="roster_position")
+        ranked = rank_countries(scored, report, tie_break="roster_position")
         named = ranked.withColumn("chosen_model", F.lit(model.choice.model))
         leaderboard = with_test_result(named, model.choice.test_rows, model.choice.accuracy)
         report.table("three best countries", leaders(leaderboard, 3, "decimal", digits=3))
     with report.stage("write"):
-        written = write_csv(leaderboard, output or new_folder(spark, "leaderboard"))
+        written = write_leaderboard(leaderboard, output or new_folder(spark, "leaderboard"))
         report.note("leaderboard folder", written.path)
-        report.table("data summary", dataset_summary(merged))
+        report.table("data summary", dataset_summary(merged, overview=overview))
     return Forecast(leaderboard, report, model)
 
 
-def _keyed(songs: DataFrame) -> tuple[DataFrame, int]:
-    """The rows with a unique key, and their number. Contests without songs bring no key of their own."""
-    if ENTRY_KEY in songs.columns:
-        rows, keys = songs.agg(F.count("*"), F.count(ENTRY_KEY)).first()
-        if rows == keys:
-            return songs, rows
-    numbered = number_rows(songs, [column(name) for name in songs.columns], ENTRY_KEY)
-    return numbered, numbered.count()
+def _latest_host(sources: Sources, overview: DataFrame) -> str | None:
+    """The host of the songs' greatest year. The merged table tells that year only if all its rows are songs."""
+    year, only_songs = overview.agg(F.max("last"), F.sum("keys") == F.sum("rows")).first()
+    if not only_songs:
+        year = None if absent(sources.entries, ["year"]) else greatest_period(sources.entries)
+    return host_of(year, sources.contests, sources.entries)

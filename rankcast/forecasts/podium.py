@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankcast.forecasts.inputs import Sources
-from rankcast.forecasts.result import Forecast, leaders, rank_countries, with_test_result
+from rankcast.forecasts.result import Forecast, features_without, leaders, rank_countries, with_test_result
 from rankcast.operators import aggregates
 from rankcast.operators.cleaning import absent, finalists, present, rename_columns, rewrite
 from rankcast.operators.encoding import UNKNOWN, Dictionaries, apply_encoding, fit_dictionaries, label_encode
@@ -100,11 +100,11 @@ def forecast_podium(
 ) -> Forecast:
     """Rank the latest final's countries by a class-balanced forest's probability of a top-three place.
 
-    ``SONG_RATIOS`` hold a song's own points, so unless ``exclude`` names them the accuracy measures
-    hindsight, not foresight.
+    The ratios and country statistics hold a song's own points, so unless ``exclude`` names them (see
+    ``OUTCOME_FEATURES``) the accuracy measures hindsight, not foresight.
     """
     spark, report = sources.entries.sparkSession, Report("podium forecast")
-    features = [name for name in FEATURES if name not in exclude]
+    features = features_without(FEATURES, exclude, report)
     with report.stage("clean"):
         songs = clean_finalists(sources.entries, sources.countries, report)
     with report.stage("derive features"):
@@ -119,6 +119,6 @@ def forecast_podium(
         report.table("feature importances", feature_importances(spark, scorer.models[FOREST]))
     with report.stage("score"):
         scored = scorer.score(latest_snapshots(table))
-        leaderboard = rank_countries(scored.select("country", "score"))
+        leaderboard = rank_countries(scored.select("country", "score"), report)
         report.table("twenty best countries", leaders(leaderboard, 20, "percent"))
     return Forecast(with_test_result(leaderboard, test_rows, accuracy), report, scorer)

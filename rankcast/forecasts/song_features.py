@@ -3,19 +3,23 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rankcast.forecasts.podium import COUNTRY_FEATURES, SONG_RATIOS
+from rankcast.functions.numbers import number
 from rankcast.operators import features
-from rankcast.operators.cleaning import absent, clean_songs, columns_of_kind
+from rankcast.operators.cleaning import absent, clean_songs, columns_of_kind, drop_missing, sentinels_to_null
 from rankcast.operators.encoding import UNKNOWN, Dictionaries, apply_encoding, fit_dictionaries
-from rankcast.operators.history import entity_history
+from rankcast.operators.history import HISTORY_COLUMNS, history_aggregates, history_from_summaries
 from rankcast.operators.imputation import Fills, fit_medians
 from rankcast.operators.joins import lookup_join
+from rankcast.operators.profiling import entity_overview
 from rankcast.parallel import side_by_side
-from rankcast.schema import AUDIO_MEASURES, OUTCOME_COLUMNS
+from rankcast.schema import AUDIO_MEASURES, ENTRY_KEY, OUTCOME_COLUMNS
 from rankcast.sources.published import Edition, publish, require_edition
-from rankcast.storage import materialize
 
-# Features that give a song's own result away. Only finalists have a place in the final's running order.
+# Features that give a song's own result away. Only finalists have a place in the final's running order,
+# and a song's result is part of its country's statistics.
 OUTCOME_FEATURES = (
     *OUTCOME_COLUMNS,
     "winner",
@@ -26,6 +30,10 @@ OUTCOME_FEATURES = (
     "final_draw_position",
     "early_final_position",
     "late_final_position",
+    *HISTORY_COLUMNS,
+    *COUNTRY_FEATURES,
+    *SONG_RATIOS,
+    "consistency",
 )
 
 # Results that some sources hold as text; they get no code.
@@ -44,6 +52,13 @@ _ROW_FEATURES = (
 )
 
 
+def song_overview(songs: DataFrame) -> DataFrame:
+    """The ``entity_overview`` with each country's history summaries, ``first_year`` and number of song ``keys``."""
+    years = number(songs, "year") if "year" in songs.columns else F.lit(None).cast("bigint")
+    keys = F.count(ENTRY_KEY if ENTRY_KEY in songs.columns else F.lit(None))
+    return entity_overview(songs, *history_aggregates(songs), F.min(years).alias("first_year"), keys.alias("keys"))
+
+
 @dataclass(frozen=True)
 class SongFeatures:
     """What the features learn from past songs. ``history`` is None if those had no country or place."""
@@ -54,20 +69,23 @@ class SongFeatures:
     history: DataFrame | None
 
     @classmethod
-    def fit(cls, songs: DataFrame, approximate_medians: bool = False) -> "SongFeatures":
-        """Fit all four parts side by side; each reads only its own columns."""
+    def fit(
+        cls, songs: DataFrame, approximate_medians: bool = False, overview: DataFrame | None = None
+    ) -> "SongFeatures":
+        """Fit the parts side by side, each from its own columns. Passing the ``song_overview`` saves a pass."""
         cleaned = clean_songs(songs)
         text = [name for name in columns_of_kind(cleaned, "text") if name not in _UNCODED_COLUMNS]
-        has_history = not absent(cleaned, ["country", "final_place"])
-        return cls(
-            *side_by_side(
-                songs.sparkSession,
-                lambda: fit_medians(songs, AUDIO_MEASURES, approximate_medians),
-                lambda: fit_dictionaries(cleaned, text, UNKNOWN),
-                lambda: features.first_period(songs),
-                lambda: materialize(entity_history(cleaned)) if has_history else None,
-            )
+        medians, dictionaries, countries = side_by_side(
+            songs.sparkSession,
+            lambda: fit_medians(songs, AUDIO_MEASURES, approximate_medians),
+            lambda: fit_dictionaries(cleaned, text, UNKNOWN),
+            lambda: song_overview(songs) if overview is None else overview,
         )
+        history = None
+        if not absent(songs, ["country", "final_place"]):
+            named = drop_missing(sentinels_to_null(countries), ["entity"])
+            history = history_from_summaries(named).select(F.col("entity").alias("country"), *HISTORY_COLUMNS)
+        return cls(medians, dictionaries, countries.agg(F.min("first_year")).first()[0], history)
 
     def transform(self, songs: DataFrame) -> DataFrame:
         """The songs with cleaned values, flags, period features, codes and their country's history."""

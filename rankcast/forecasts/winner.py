@@ -5,19 +5,21 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rankcast.forecasts.inputs import Sources
-from rankcast.forecasts.result import Forecast, leaders, rank_countries, with_test_result
+from rankcast.forecasts.result import Forecast, features_without, leaders, rank_countries, with_test_result
 from rankcast.operators.candidates import mean_candidates
 from rankcast.operators.cleaning import project, require_columns
 from rankcast.operators.encoding import Dictionaries, encode_strings
 from rankcast.operators.joins import join_contests, join_regions
 from rankcast.operators.labels import LABEL, label_winner
-from rankcast.operators.models import FOREST_DEPTH, fit_forest
+from rankcast.operators.models import DEEPEST_TREE, DEFAULT_BINS, fit_forest
 from rankcast.operators.scoring import Scorer, held_out_part, hold_out, size_and_accuracy, training_part
 from rankcast.operators.voting import FOREST
 from rankcast.reporting import Report
 from rankcast.schema import ENTRY_KEY, SOURCE_TYPES
+from rankcast.storage import materialize
 
 # Not features: the contest's own columns, the names, and the place that the label is made from.
 UNUSED_COLUMNS = (*SOURCE_TYPES["contests"], "song_name", "artist_name", "winner", "final_place")
@@ -49,7 +51,7 @@ def training_table(sources: Sources) -> TrainingTable:
 
 
 def forecast_winner(
-    sources: Sources, trees: int = 200, max_depth: int = FOREST_DEPTH, exclude: Sequence[str] = ()
+    sources: Sources, trees: int = 200, max_depth: int = DEEPEST_TREE, exclude: Sequence[str] = ()
 ) -> Forecast:
     """Rank countries by a forest's probability of first place when all else is at its training mean.
 
@@ -61,18 +63,22 @@ def forecast_winner(
         report.note(f"{name} columns", source.columns)
     with report.stage("prepare"):
         table = training_table(sources)
-        features = [name for name in table.features if name not in exclude]
+        features = features_without(table.features, exclude, report)
         rows = project(table.coded, [ENTRY_KEY, LABEL, *features])
-        examples = hold_out(rows, ENTRY_KEY, stratified=False, row_count=table.songs.count())
+        countries = materialize(table.songs.groupBy("country").count())
+        row_count = countries.agg(F.zeroifnull(F.sum("count"))).first()[0]
+        examples = hold_out(rows, ENTRY_KEY, stratified=False, row_count=row_count)
     with report.stage("train"):
-        forest = partial(fit_forest, trees=trees, max_depth=max_depth)
+        # The candidates differ in nothing but their country, so each country needs a bin of its own.
+        bins = max(DEFAULT_BINS, countries.count())
+        forest = partial(fit_forest, trees=trees, max_depth=max_depth, max_bins=bins)
         scorer = Scorer(features, {FOREST: forest}).fit(training_part(examples))
         test_rows, accuracy = size_and_accuracy(scorer.score(held_out_part(examples)))
         report.note("held-out accuracy", accuracy)
     with report.stage("score"):
-        candidates = mean_candidates(table.songs, "country", table.dictionaries, scorer.fills)
+        candidates = mean_candidates(countries, "country", table.dictionaries, scorer.fills)
         scored = scorer.score(candidates.withColumnsRenamed({"country": "_name", "country_code": "country"}))
-        leaderboard = rank_countries(scored.selectExpr("_name AS country", "score"))
+        leaderboard = rank_countries(scored.selectExpr("_name AS country", "score"), report)
         report.table("predicted winner", leaders(leaderboard, 1, "percent"))
         report.table("five best countries", leaders(leaderboard, 5, "percent"))
     return Forecast(with_test_result(leaderboard, test_rows, accuracy), report, scorer)

@@ -16,21 +16,22 @@ def history_summaries(
     df: DataFrame, entity: str = "country", place: str = "final_place", points: str = "final_total_points"
 ) -> DataFrame:
     """Per entity: counts, sums, and the places' summed squared distance from their mean."""
+    return drop_missing(df, [entity]).groupBy(column(entity)).agg(*history_aggregates(df, place, points))
+
+
+def history_aggregates(df: DataFrame, place: str = "final_place", points: str = "final_total_points") -> list[Column]:
+    """The aggregates behind ``history_summaries``, for a pass that also gathers other facts."""
     places, scores = (
         (number(df, name) if name in df.columns else F.lit(None)).cast("double") for name in (place, points)
     )
-    return (
-        drop_missing(df, [entity])
-        .groupBy(column(entity))
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count(places).alias("place_count"),
-            F.zeroifnull(F.sum(places)).alias("place_sum"),
-            F.count(scores).alias("points_count"),
-            F.zeroifnull(F.sum(scores)).alias("points_sum"),
-            F.zeroifnull(F.var_pop(places) * F.count(places)).alias("place_spread"),
-        )
-    )
+    return [
+        F.count("*").alias("row_count"),
+        F.count(places).alias("place_count"),
+        F.zeroifnull(F.sum(places)).alias("place_sum"),
+        F.count(scores).alias("points_count"),
+        F.zeroifnull(F.sum(scores)).alias("points_sum"),
+        F.zeroifnull(F.var_pop(places) * F.count(places)).alias("place_spread"),
+    ]
 
 
 def merge_summaries(stored: DataFrame, load: DataFrame, entity: str = "country") -> DataFrame:

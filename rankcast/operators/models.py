@@ -28,10 +28,12 @@ from rankcast.operators.voting import top_class
 from rankcast.sources.tables import small_table
 from rankcast.storage import materialize, shared_folder
 
-# Each level of depth is a pass over the data and doubles the model, so depth is always bounded.
-FOREST_DEPTH = 10
+# Forests are grown in full, which in MLlib means to this depth at most.
 DEEPEST_TREE = 30
 
+# Splits are searched between this many quantiles of a feature. Telling codes apart takes a bin for each.
+DEFAULT_BINS = 32
+
 # In each pass every task sends split statistics of a fixed size, so tasks grow only with the root of the
 # rows, until a task holds as many rows as fit in memory beside their per-tree sample counts.
 _ROWS_FOR_ONE_TASK = 1600
@@ -76,10 +78,15 @@ def arrange_examples(df: DataFrame, key: str, row_count: int | None = None) -> D
 
 
 def fit_forest(
-    df: DataFrame, features: Sequence[str], label: str, trees: int = 100, max_depth: int = FOREST_DEPTH
+    df: DataFrame,
+    features: Sequence[str],
+    label: str,
+    trees: int = 100,
+    max_depth: int = DEEPEST_TREE,
+    max_bins: int = DEFAULT_BINS,
 ) -> Classifier:
     """A two-class random forest: Gini splits on bootstrap samples, the root of the features per split."""
-    return fit_multiclass_forest(df, features, label, 2, trees, max_depth)
+    return fit_multiclass_forest(df, features, label, 2, trees, max_depth, max_bins)
 
 
 def fit_multiclass_forest(
@@ -88,10 +95,11 @@ def fit_multiclass_forest(
     label: str,
     classes: int,
     trees: int = 100,
-    max_depth: int = FOREST_DEPTH,
+    max_depth: int = DEEPEST_TREE,
+    max_bins: int = DEFAULT_BINS,
 ) -> Classifier:
     """A random forest for the labels 0 to ``classes - 1``."""
-    return _fit(_forest(trees, max_depth), df, features, label, classes)
+    return _fit(_forest(trees, max_depth).setMaxBins(max_bins), df, features, label, classes)
 
 
 def fit_balanced_forest(
@@ -102,8 +110,10 @@ def fit_balanced_forest(
     max_depth: int = 10,
     least_split_rows: int = 5,
 ) -> Classifier:
-    """A two-class forest with equal weight on both classes, which splits no node under ``least_split_rows``."""
-    # MLlib bounds the size of a split's children, and two children of this size reach the bound.
+    """A two-class forest with equal weight on both classes, which splits no node under ``least_split_rows``.
+
+    MLlib can only bound a split's children, so no child has under half that many rows, however large its parent.
+    """
     forest = _forest(trees, max_depth).setMinInstancesPerNode(ceil(least_split_rows / 2))
     return _fit(forest.setWeightCol(_WEIGHT), balanced_weights(df, label, _WEIGHT), features, label)
 

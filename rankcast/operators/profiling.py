@@ -65,15 +65,25 @@ def top_values(df: DataFrame, columns: Sequence[str], n: int = 3) -> DataFrame:
     return best.select("column_name", "rank", "value", "row_count")
 
 
-def dataset_summary(df: DataFrame, entity: str = "country", period: str = "year", n: int = 3) -> DataFrame:
-    """One row: the table's shape, its range of periods, its number of entities and the ``n`` commonest."""
+def entity_overview(df: DataFrame, *more: Column, entity: str = "country", period: str = "year") -> DataFrame:
+    """Computed once: the ``rows``, the ``first`` and ``last`` period and ``more`` of each ``entity``, null included."""
     entities = column(entity) if entity in df.columns else F.lit(None).cast("string")
     periods = column(period) if period in df.columns else F.lit(None).cast("bigint")
-    per_entity = materialize(
+    return materialize(
         df.groupBy(entities.alias("entity")).agg(
-            F.count("*").alias("rows"), F.min(periods).alias("first"), F.max(periods).alias("last")
+            F.count("*").alias("rows"), F.min(periods).alias("first"), F.max(periods).alias("last"), *more
         )
     )
+
+
+def dataset_summary(
+    df: DataFrame, entity: str = "country", period: str = "year", n: int = 3, overview: DataFrame | None = None
+) -> DataFrame:
+    """One row: the table's shape, its range of periods, its number of entities and the ``n`` commonest.
+
+    Passing the table's ``entity_overview`` saves a pass.
+    """
+    per_entity = entity_overview(df, entity=entity, period=period) if overview is None else overview
     commonest = per_entity.where("entity IS NOT NULL").orderBy(F.desc("rows"), "entity").take(n)
     return per_entity.agg(
         F.coalesce(F.sum("rows"), F.lit(0)).alias("row_count"),

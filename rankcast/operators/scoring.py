@@ -2,12 +2,14 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict
+from fractions import Fraction
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankcast.errors import NotFittedError
+from rankcast.functions.draws import SEED
 from rankcast.operators.cleaning import align_features, project
 from rankcast.operators.evaluation import accuracy
 from rankcast.operators.imputation import Fills, fit_means
@@ -23,6 +25,7 @@ from rankcast.operators.sampling import IS_TEST, split_random, split_stratified
 from rankcast.operators.scaling import Scaler, standardize
 from rankcast.operators.voting import BOOSTED, ENSEMBLE, FOREST, decide, soft_vote
 from rankcast.parallel import side_by_side
+from rankcast.schema import ENTRY_KEY
 from rankcast.sources.published import Edition, Facts, publish, require_edition
 
 Learner = Callable[[DataFrame, Sequence[str], str], Classifier]
@@ -32,25 +35,42 @@ FOREST_ONLY = {FOREST: fit_forest}
 BOOSTED_ONLY = {BOOSTED: fit_boosted_trees}
 BOTH_MODELS = {**FOREST_ONLY, **BOOSTED_ONLY}
 
+# Full trees grow with their training rows, and every task holds a whole model, so those rows are bounded.
+MAX_TRAINING_ROWS = 200_000
 
-class Scorer:
-    """Mean fills, optional scaling and one or more two-class models, fitted once and applied to any rows."""
 
-    def __init__(self, features: Sequence[str], learners: Learners = BOTH_MODELS, scaled: bool = False):
+class Scorer:
+    """Mean fills, optional scaling and one or more two-class models, fitted once and applied to any rows.
+
+    Fills and scaling come from all training rows, and the models from a ``training_sample`` of them.
+    """
+
+    def __init__(
+        self,
+        features: Sequence[str],
+        learners: Learners = BOTH_MODELS,
+        scaled: bool = False,
+        max_training_rows: int = MAX_TRAINING_ROWS,
+    ):
         self.features = tuple(features)
         self.learners = learners
         self.scaled = scaled
+        self.max_training_rows = max_training_rows
         self.fills: Fills | None = None
         self.scaler: Scaler | None = None
         self.models: dict[str, Classifier] = {}
 
-    def fit(self, examples: DataFrame, label: str = LABEL, fills: Fills | None = None) -> "Scorer":
+    def fit(
+        self, examples: DataFrame, label: str = LABEL, fills: Fills | None = None, key: str = ENTRY_KEY
+    ) -> "Scorer":
         """Train all learners side by side. Gaps take ``fills``, by default the means of ``examples``."""
         known = (fills or fit_means(examples, self.features)).values
         self.fills = Fills({name: known.get(name, 0.0) for name in self.features})
-        prepared = align_features(examples, self.features, self.fills.values, [label])
+        sample = training_sample(examples, key, label, self.max_training_rows)
+        prepared = align_features(sample, self.features, self.fills.values, [label])
         if self.scaled:
-            prepared, self.scaler = standardize(prepared, self.features)
+            _, self.scaler = standardize(align_features(examples, self.features, self.fills.values), self.features)
+            prepared = self.scaler.transform(prepared)
         fits = (partial(learner, prepared, self.features, label) for learner in self.learners.values())
         self.models = dict(zip(self.learners, side_by_side(examples.sparkSession, *fits)))
         return self
@@ -110,6 +130,15 @@ def hold_out(df: DataFrame, key: str, stratified: bool = True, row_count: int |
     return split_random(examples, key)
 
 
+def training_sample(examples: DataFrame, key: str, label: str, max_rows: int) -> DataFrame:
+    """All examples, or ``max_rows`` of them drawn by a hash of the unique ``key``, from each class in proportion."""
+    rows = examples.count()
+    if rows <= max_rows:
+        return examples
+    drawn = split_stratified(examples, key, label, Fraction(max_rows, rows), SEED + 1, least_class_rows=1)
+    return arrange_examples(drawn.where(IS_TEST).drop(IS_TEST), key, max_rows)
+
+
 def training_part(examples: DataFrame) -> DataFrame:
     """The rows that a model may learn from."""
     return examples.where(~F.col(IS_TEST))

@@ -6,22 +6,27 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from functools import partial
 from pathlib import Path
+from types import SimpleNamespace
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from rankcast.errors import InputError, NotFittedError, StageError
 from rankcast.forecasts.champion import forecast_champion
-from rankcast.forecasts.ensemble import EnsembleModel, forecast_ensemble, latest_host
+from rankcast.forecasts.comparison import compare_forecasts
+from rankcast.forecasts.ensemble import EnsembleModel, forecast_ensemble, host_of
 from rankcast.forecasts.inputs import DEFAULT_ROSTER, Sources
-from rankcast.forecasts.podium import FEATURES, forecast_podium
+from rankcast.forecasts.podium import AUDIO_FEATURES, FEATURES, forecast_podium
+from rankcast.forecasts.result import TIED_FOR_FIRST, features_without
 from rankcast.forecasts.song_features import OUTCOME_FEATURES, SongFeatures
 from rankcast.forecasts.winner import forecast_winner
 from rankcast.parallel import side_by_side
 from rankcast.plans import categories, features, forecasting, preparation, standings
+from rankcast.reporting import Report
 from rankcast.sources.csv import read_written_csv
 from rankcast.sources.tables import read_table
-from tests.support import assert_matches_sql, assert_scalable_plan, by_key, rows_of, table
+from tests.support import assert_matches_sql, assert_scalable_plan, by_key, keys_where, rows_of, table
 
 SMALL = {"trees": 5, "max_depth": 4}
 
@@ -110,6 +115,9 @@ def test_ensemble(spark, medium_data, full_size, entries, output_folder):
     assert all(re.fullmatch(r"\d\.\d{3}", line["score"]) for line in report["three best countries"])
     assert report["data summary"][0]["entity_count"] == entries.country.nunique()
     assert rows_of(read_written_csv(spark, output_folder)) == rows_of(forecast.leaderboard)
+    (written,) = Path(output_folder).glob("current/*.csv")
+    assert pd.read_csv(written)["rank"].tolist() == [row.rank for row in board]
+    assert report.findings.get(TIED_FOR_FIRST, 1) == sum(row.score == board[0].score for row in board)
 
 
 def test_the_ready_made_jobs_rank_odd_tables(spark, awkward_data):
@@ -170,10 +178,77 @@ def test_an_ensemble_without_outcomes_is_saved_and_scores_odd_candidates(spark,
     assert loaded.choice == model.choice
 
 
-def test_latest_host(spark, songs):
+def test_the_host_of_a_year(spark, songs):
     hosts = table(spark, "year long, host string", [(1, "Old"), (2, "New"), (None, "Undated"), (3, None)])
-    assert (latest_host(hosts.where("NOT year <=> 3")), latest_host(hosts)) == ("New", None)
-    assert latest_host(songs) == "Switzerland"
+    assert [host_of(year, songs, hosts) for year in (2, 3, 4, None)] == ["New", None, None, None]
+    assert host_of(2021, songs) == "Switzerland"
+
+
+class HostSpotter:
+    """Stands in for a model, and scores a song by whether its country hosts."""
+
+    choice = SimpleNamespace(model="none", test_rows=0, accuracy=0.0)
+
+    def fit(self, *arguments):
+        return self
+
+    def score(self, songs):
+        return songs.withColumn("score", F.col("host_10").cast("double"))
+
+
+@pytest.mark.parametrize("years, hosts", [([2021, 2022], ["Italy"]), (range(2010, 2025), ["Italy"]), ([], [])])
+def test_the_ensemble_takes_the_host_of_the_latest_songs_whichever_table_is_larger(spark, songs, years, hosts):
+    contests = table(spark, "year long, host string", [(year, "Italy" if year == 2021 else "Spain") for year in years])
+    sources = Sources(songs, contests, table(spark, "country string, region string", []))
+    assert keys_where(forecast_ensemble(sources, model=HostSpotter()).leaderboard, "score = 1", "country") == hosts
+
+
+def test_a_country_that_always_wins_leads_alone_among_150(spark):
+    entries = spark.range(3000).selectExpr(
+        "id AS entry_id", "2020L AS year", "format_string('Land %03d', id % 150) AS country"
+    )
+    entries = entries.withColumn("final_place", F.expr("if(country = 'Land 077', 1, 5)"))
+    sources = Sources(entries, table(spark, "year long", [2020]), table(spark, "country string, region string", []))
+    forecast = forecast_winner(sources, trees=20)
+    first, second, *_ = ranked(forecast)
+    assert first.country == "Land 077" and first.score > second.score
+    assert TIED_FOR_FIRST not in forecast.report.findings
+
+
+def test_a_result_changes_no_feature_that_is_known_before_the_show(songs):
+    changed = songs.withColumns(
+        {name: F.when(F.col("entry_id") != 1, F.col(name)) for name in ("final_place", "final_total_points")}
+    )
+    before, after = (SongFeatures.fit(past).transform(past) for past in (songs, changed))
+    assert rows_of(before, "avg_final_place") != rows_of(after, "avg_final_place")
+    assert rows_of(before.drop(*OUTCOME_FEATURES)) == rows_of(after.drop(*OUTCOME_FEATURES))
+
+
+def test_excluding_outcomes_leaves_the_podium_only_the_song_and_a_miss_warns():
+    report = Report("test")
+    assert features_without(FEATURES, OUTCOME_FEATURES, report) == [*AUDIO_FEATURES, "language_encoded"]
+    assert not report.findings
+    assert features_without(FEATURES, ["misspelt"], report) == list(FEATURES)
+    assert report["excluded names that match no feature"] == ["misspelt"]
+
+
+def test_compared_forecasts_see_only_earlier_years(spark, awkward_data):
+    sources, report = Sources.from_tables(spark, awkward_data), Report("test")
+    final = sources.entries.toPandas().dropna(subset=["year", "country", "final_total_points"]).sort_values("entry_id")
+    final = final[final.year == final.year.max()]
+    winner, points = final.loc[final.final_total_points.idxmax()], final.groupby("country").final_total_points.max()
+    compared = compare_forecasts(sources, report, **SMALL)
+    for row in compared.collect():
+        assert (row.year, row.actual_country) == (winner.year, winner.country)
+        assert row.actual_points == points.get(row.country)
+        assert row.hit == (report[row.forecast]["pick"] == winner.country)
+        assert (row.rank == 1) == (report[row.forecast]["pick"] == row.country)
+        assert (row.accuracy is None) == (row.test_rows is None) == (row.forecast == "champion")
+
+    alone = forecast_podium(replace(sources, entries=sources.entries.where(f"year < {winner.year}")), **SMALL)
+    assert rows_of(compared.where("forecast = 'podium'"), *alone.leaderboard.columns) == rows_of(alone.leaderboard)
+    with pytest.raises(StageError, match="winner forecast.*no rows to train on"):
+        compare_forecasts(replace(sources, entries=sources.entries.where(f"year = {winner.year}")), report)
 
 
 @pytest.mark.parametrize("forecast", [forecast_winner, forecast_podium, forecast_champion])

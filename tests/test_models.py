@@ -8,7 +8,7 @@ from rankcast.errors import InputError, NotFittedError
 from rankcast.forecasts import pre_show
 from rankcast.operators import models
 from rankcast.operators.labels import label_top_n
-from rankcast.operators.scoring import Scorer
+from rankcast.operators.scoring import Scorer, training_sample
 from rankcast.reporting import Report
 from rankcast.sources.tables import read_table
 from tests.support import assert_same_rows, by_key, keys_where, rows_of
@@ -39,6 +39,19 @@ def test_models_find_a_planted_signal(spark, examples, learner):
     assert sum(row.importance for row in importances.collect()) == pytest.approx(1)
 
 
+def test_forests_are_grown_in_full(examples):
+    noisy = examples.selectExpr("id", *FEATURES, "int(pmod(xxhash64(id, 1), 2)) AS label")
+    assert max(tree.depth for tree in models.fit_forest(noisy, FEATURES, "label", trees=2).model.trees) > 10
+
+
+def test_models_learn_from_a_bounded_sample_and_fills_from_all_rows(examples):
+    assert training_sample(examples, "id", "label", 600) is examples
+    seen = []
+    scorer = Scorer(FEATURES, {"spy": lambda rows, *_: seen.append(rows)}, max_training_rows=100)
+    assert scorer.fit(examples, key="id").fills.values["signal"] == pytest.approx(14.5)
+    assert rows_of(seen[0].groupBy("label").count()) == [(0, 80), (1, 20)]
+
+
 def test_a_class_that_training_lacks_has_probability_zero(examples):
     forest = models.fit_forest(examples.where("label = 0"), FEATURES, "label", trees=3)
     assert rows_of(models.predict_probability(forest, examples).select("probability").distinct()) == [(0,)]
