@@ -9,8 +9,11 @@ from rankcast.operators.features import format_scores
 from rankcast.operators.joins import lookup_join
 from rankcast.operators.ranking import rank_candidates, top_k_per_group
 from rankcast.operators.voting import ENSEMBLE, PREDICTIONS
+from rankcast.plans.state import output_folder
+from rankcast.sources.csv import read_written_csv, write_leaderboard
 from rankcast.sources.logs import judged_cases, picked_classes, scored_cases
 from rankcast.sources.tables import read_table
+from rankcast.storage import materialize
 
 _SCORED_CASES = """(
     SELECT DISTINCT
@@ -43,6 +46,27 @@ FROM {_SCORED_CASES}
 """
 
 
+def publish_leaderboard(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Rank the roster by its countries' mean logged score, as the one CSV file in ``<folder>/current``.
+
+    A rerun replaces that file, so an outside tool always finds the latest. Returns what the file holds.
+    """
+    cases = scored_cases(_log(spark, data_dir), "country", "score")
+    means = materialize(cases.groupBy("country").agg(F.avg("score").alias("score")))
+    roster = read_table(spark, data_dir, "roster").select("country", "roster_position")
+    scored = lookup_join(roster, means, ["country"]).select("country", "score", "roster_position")
+    folder = output_folder(spark, folder, "leaderboard", data_dir)
+    write_leaderboard(rank_candidates(scored, "score", "roster_position"), folder)
+    return read_written_csv(spark, folder)
+
+
+PUBLISH_LEADERBOARD_SQL = f"""
+SELECT nullif(country, '') AS country, score, roster_position,
+    row_number() OVER (ORDER BY score DESC NULLS LAST, roster_position) AS rank
+FROM roster LEFT JOIN (SELECT country, avg(score) AS score FROM {_SCORED_CASES} GROUP BY country) USING (country)
+"""
+
+
 def run_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's five best cases, with their scores formatted for a report."""
     cases = scored_cases(_log(spark, data_dir), "run_id", "country", "score")

@@ -70,14 +70,20 @@ def no_broadcast(monkeypatch, settings, many_tasks):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
+def supplied_data(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return supplied_data("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return supplied_data("sf0.01")
 
 
 @pytest.fixture(scope="session")
