@@ -45,10 +45,11 @@ def attach(rows: DataFrame, facts: DataFrame, key: Mapping[str, Column] | None =
     """Left-join ``facts`` as one struct column, so that no names clash; returns the join and that column's name.
 
     ``key`` gives each key column of ``facts`` as an expression over ``rows``, by default the document key.
+    Facts grow with the corpus, so they are never broadcast.
     """
     name = spare_name(rows)
     matches = [value == F.col(name)[field] for field, value in (key or dict(zip(KEY, document_key()))).items()]
-    return rows.join(facts.select(F.struct("*").alias(name)), matches, "left"), name
+    return rows.join(facts.select(F.struct("*").alias(name)).hint("merge"), matches, "left"), name
 
 
 def add_fields(df: DataFrame, struct: Column) -> DataFrame:
