@@ -47,9 +47,12 @@ def attach(rows: DataFrame, facts: DataFrame, key: Mapping[str, Column] | None =
     ``key`` gives each key column of ``facts`` as an expression over ``rows``, by default the document key.
     Facts grow with the corpus, so they are never broadcast.
     """
-    name = spare_name(rows)
-    matches = [value == F.col(name)[field] for field, value in (key or dict(zip(KEY, document_key()))).items()]
-    return rows.join(facts.select(F.struct("*").alias(name)).hint("merge"), matches, "left"), name
+    name, key = spare_name(rows), key or dict(zip(KEY, document_key()))
+    # The keys are computed before the shuffle, so a text that nothing else needs stays behind.
+    own = {name + field: value for field, value in key.items()}
+    matches = [F.col(name + field) == F.col(name)[field] for field in key]
+    packed = facts.select(F.struct("*").alias(name)).hint("merge")
+    return rows.withColumns(own).join(packed, matches, "left").drop(*own), name
 
 
 def add_fields(df: DataFrame, struct: Column) -> DataFrame:
