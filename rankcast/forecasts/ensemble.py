@@ -34,7 +34,8 @@ class EnsembleModel:
     """Derives and selects features, trains a forest and boosted trees, and keeps one of them or both.
 
     Results are among the features unless ``exclude`` names them (see ``OUTCOME_FEATURES``), so by
-    default the accuracy measures hindsight, not foresight.
+    default the accuracy measures hindsight, not foresight. ``earlier_record`` adds each country's results
+    in earlier years, which are known before the show.
     """
 
     def __init__(
@@ -44,6 +45,7 @@ class EnsembleModel:
         rounds: int = 100,
         feature_count: int = 15,
         exclude: Sequence[str] = (),
+        earlier_record: bool = False,
     ):
         self.learners = {
             FOREST: partial(fit_forest, trees=trees, max_depth=max_depth),
@@ -51,6 +53,7 @@ class EnsembleModel:
         }
         self.feature_count = feature_count
         self.exclude = exclude
+        self.earlier_record = earlier_record
         self.features: SongFeatures | None = None
         self.scorer: Scorer | None = None
         self.choice: Row | None = None
@@ -65,7 +68,7 @@ class EnsembleModel:
         if keys < row_count:
             # Contests without songs bring no key of their own.
             songs = number_rows(songs, [column(name) for name in songs.columns], ENTRY_KEY)
-        features = SongFeatures.fit(songs, overview=overview)
+        features = SongFeatures.fit(songs, overview=overview, earlier_record=self.earlier_record)
         table = features.transform(label_auto(songs, ENTRY_KEY))
         numeric = features_without(columns_of_kind(table.drop(ENTRY_KEY, LABEL), "numeric"), self.exclude, report)
         if not numeric:

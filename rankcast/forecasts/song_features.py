@@ -10,13 +10,20 @@ from rankcast.functions.numbers import number
 from rankcast.operators import features
 from rankcast.operators.cleaning import absent, clean_songs, columns_of_kind, drop_missing, sentinels_to_null
 from rankcast.operators.encoding import UNKNOWN, Dictionaries, apply_encoding, fit_dictionaries
-from rankcast.operators.history import HISTORY_COLUMNS, history_aggregates, history_from_summaries
+from rankcast.operators.history import (
+    HISTORY_COLUMNS,
+    attach_earlier_record,
+    history_aggregates,
+    history_from_summaries,
+    running_records,
+)
 from rankcast.operators.imputation import Fills, fit_medians
 from rankcast.operators.joins import lookup_join
 from rankcast.operators.profiling import entity_overview
 from rankcast.parallel import side_by_side
 from rankcast.schema import AUDIO_MEASURES, ENTRY_KEY, OUTCOME_COLUMNS
 from rankcast.sources.published import Edition, publish, require_edition
+from rankcast.storage import materialize
 
 # Features that give a song's own result away. Only finalists have a place in the final's running order,
 # and a song's result is part of its country's statistics.
@@ -67,12 +74,20 @@ class SongFeatures:
     dictionaries: Dictionaries
     first_year: float | None
     history: DataFrame | None
+    records: DataFrame | None = None
 
     @classmethod
     def fit(
-        cls, songs: DataFrame, approximate_medians: bool = False, overview: DataFrame | None = None
+        cls,
+        songs: DataFrame,
+        approximate_medians: bool = False,
+        overview: DataFrame | None = None,
+        earlier_record: bool = False,
     ) -> "SongFeatures":
-        """Fit the parts side by side, each from its own columns. Passing the ``song_overview`` saves a pass."""
+        """Fit the parts side by side, each from its own columns. Passing the ``song_overview`` saves a pass.
+
+        With ``earlier_record``, songs also get their country's results before their year, which never hold their own.
+        """
         cleaned = clean_songs(songs)
         text = [name for name in columns_of_kind(cleaned, "text") if name not in _UNCODED_COLUMNS]
         medians, dictionaries, countries = side_by_side(
@@ -81,17 +96,21 @@ class SongFeatures:
             lambda: fit_dictionaries(cleaned, text, UNKNOWN),
             lambda: song_overview(songs) if overview is None else overview,
         )
-        history = None
+        history = records = None
         if not absent(songs, ["country", "final_place"]):
             named = drop_missing(sentinels_to_null(countries), ["entity"])
             history = history_from_summaries(named).select(F.col("entity").alias("country"), *HISTORY_COLUMNS)
-        return cls(medians, dictionaries, countries.agg(F.min("first_year")).first()[0], history)
+        if earlier_record and not absent(songs, ["country", "year"]):
+            records = materialize(running_records(cleaned))
+        return cls(medians, dictionaries, countries.agg(F.min("first_year")).first()[0], history, records)
 
     def transform(self, songs: DataFrame) -> DataFrame:
         """The songs with cleaned values, flags, period features, codes and their country's history."""
         table = apply_encoding(clean_songs(songs), self.dictionaries)
         if self.history is not None and "country" in table.columns:
             table = lookup_join(table, self.history, ["country"])
+        if self.records is not None and not absent(table, ["country", "year"]):
+            table = attach_earlier_record(table, self.records)
         # The rest is derived after the joins, so that any shuffle moves the narrower rows.
         for derive in (self.medians.transform, *_ROW_FEATURES):
             table = derive(table)
@@ -104,11 +123,14 @@ class SongFeatures:
             self.dictionaries.save(spark, f"{path}/dictionaries")
             if self.history is not None:
                 self.history.write.parquet(f"{path}/history")
+            if self.records is not None:
+                self.records.write.parquet(f"{path}/records")
 
         facts = {
             "medians": dict(self.medians.values),
             "first_year": self.first_year,
             "has_history": self.history is not None,
+            "has_records": self.records is not None,
         }
         return publish(spark, folder, write, facts)
 
@@ -122,4 +144,5 @@ class SongFeatures:
             Dictionaries.load(spark, f"{edition.path}/dictionaries"),
             facts["first_year"],
             spark.read.parquet(f"{edition.path}/history") if facts["has_history"] else None,
+            spark.read.parquet(f"{edition.path}/records") if facts.get("has_records") else None,
         )

@@ -1,14 +1,16 @@
 """An entity's whole history of places, points and qualification, kept as summaries that can be merged."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankcast.functions.numbers import number, share
 from rankcast.functions.sql import column
 from rankcast.operators.cleaning import drop_missing
+from rankcast.operators.joins import lookup_join
 
 HISTORY_COLUMNS = ("avg_final_place", "participation_count", "place_std", "avg_points", "final_success_rate")
 
+_RECORD_COLUMNS = ("avg_final_place", "avg_points", "final_success_rate")
 _ADDITIVE = ("row_count", "place_count", "place_sum", "points_count", "points_sum")
 
 
@@ -77,3 +79,22 @@ def entity_history(
 ) -> DataFrame:
     """Per entity: mean, number and sample deviation of its places, mean points and share of finals."""
     return history_from_summaries(history_summaries(df, entity, place, points))
+
+
+def running_records(df: DataFrame, entity: str = "country", period: str = "year") -> DataFrame:
+    """Per entity, an array of ``records``: its mean place, mean points and share of finals up to each period."""
+    dated = drop_missing(df.withColumn("period", number(df, period)), [entity, "period"])
+    so_far = {name: F.sum(name).over(Window.partitionBy(column(entity)).orderBy("period")) for name in _ADDITIVE}
+    totals = dated.groupBy(column(entity), "period").agg(*history_aggregates(df)).withColumns(so_far)
+    records = F.sort_array(F.collect_list(F.struct("period", *_RECORD_COLUMNS)))
+    return history_from_summaries(totals).groupBy(column(entity)).agg(records.alias("records"))
+
+
+def attach_earlier_record(
+    df: DataFrame, records: DataFrame, entity: str = "country", period: str = "year"
+) -> DataFrame:
+    """Add the entity's record before the row's period as ``earlier_<statistic>``; null where it has none."""
+    before = F.filter("_records", lambda record: record.period < number(df, period))
+    joined = lookup_join(df, records.withColumnRenamed("records", "_records"), [entity])
+    latest = joined.withColumn("_records", F.try_element_at(before, F.lit(-1)))
+    return latest.withColumns({f"earlier_{name}": F.col("_records")[name] for name in _RECORD_COLUMNS}).drop("_records")

@@ -13,7 +13,7 @@ from tests.support import table
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "10g"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -165,7 +165,7 @@ def test_later_songs_get_the_features_learned_from_past_songs(spark, songs):
 
 def test_an_ensemble_without_outcomes_is_saved_and_scores_odd_candidates(spark, awkward_data, tmp_path):
     candidates = read_table(spark, awkward_data, "candidates")
-    model = EnsembleModel(**SMALL, rounds=3, exclude=OUTCOME_FEATURES)
+    model = EnsembleModel(**SMALL, rounds=3, exclude=OUTCOME_FEATURES, earlier_record=True)
     with pytest.raises(NotFittedError, match="not been trained"):
         model.score(candidates)
     model.fit(read_table(spark, awkward_data, "entries")).save(spark, str(tmp_path))
@@ -219,7 +219,10 @@ def test_a_result_changes_no_feature_that_is_known_before_the_show(songs):
     changed = songs.withColumns(
         {name: F.when(F.col("entry_id") != 1, F.col(name)) for name in ("final_place", "final_total_points")}
     )
-    before, after = (SongFeatures.fit(past).transform(past) for past in (songs, changed))
+    before, after = (SongFeatures.fit(past, earlier_record=True).transform(past) for past in (songs, changed))
+    earlier = by_key(before, "entry_id", "earlier_avg_points")
+    assert earlier == {1: None, 2: None, 3: None, 4: 300, 5: 200, 6: None, 7: 100, 8: None}
+    before, after = before.where("year = 2019"), after.where("year = 2019")
     assert rows_of(before, "avg_final_place") != rows_of(after, "avg_final_place")
     assert rows_of(before.drop(*OUTCOME_FEATURES)) == rows_of(after.drop(*OUTCOME_FEATURES))
 
