@@ -55,6 +55,17 @@ def attach(rows: DataFrame, facts: DataFrame, key: Mapping[str, Column] | None =
     return rows.withColumns(own).join(packed, matches, "left").drop(*own), name
 
 
+def one_row_per_key(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """One whole row of ``docs`` for each document ``KEY`` among ``keys``.
+
+    Repeated rows collapse within each task first, and the join reuses that shuffle, so a text moves only once.
+    """
+    name = spare_name(docs)
+    own = [name + field for field in KEY]
+    distinct = docs.withColumns(dict(zip(own, document_key()))).dropDuplicates(own)
+    return distinct.join(keys.select(*KEY).toDF(*own).hint("merge"), own, "left_semi").drop(*own)
+
+
 def add_fields(df: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a struct as columns, replacing those of the same name."""
     name = spare_name(df)

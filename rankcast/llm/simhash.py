@@ -18,7 +18,17 @@ from pyspark.sql import functions as F
 
 from rankcast.errors import InputError
 from rankcast.llm.components import connected_components
-from rankcast.llm.corpus import KEY, attach, document_key, join_summary, map_groups, per_text, store, union_all, utf8
+from rankcast.llm.corpus import (
+    KEY,
+    document_key,
+    join_summary,
+    map_groups,
+    one_row_per_key,
+    per_text,
+    store,
+    union_all,
+    utf8,
+)
 
 PIVOTS = 32
 _SHINGLES_AT_ONCE = 2**15
@@ -47,8 +57,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one whole row of each of the ``near_duplicate_groups``: that of the smallest id, null counting last."""
     leaders = _leaders(_fingerprints(docs, shingle_words), max_distance, cell_limit)
-    joined, leader = attach(docs, leaders.where("fingerprint = root").select("leader.*"))
-    return joined.where(F.col(leader).isNotNull()).dropDuplicates([leader]).drop(leader)
+    return one_row_per_key(docs, leaders.where("fingerprint = root").select("leader.*"))
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
