@@ -6,6 +6,7 @@ are whole numbers from 0. Scoring is a plain projection, so it also works on str
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 from math import ceil, log2, sqrt
 from typing import Any
 
@@ -25,6 +26,7 @@ from rankcast.functions.draws import SEED
 from rankcast.functions.sql import column, quoted
 from rankcast.operators.sampling import balanced_weights
 from rankcast.operators.voting import top_class
+from rankcast.parallel import side_by_side
 from rankcast.sources.tables import small_table
 from rankcast.storage import materialize, shared_folder
 
@@ -39,9 +41,12 @@ DEFAULT_BINS = 32
 _ROWS_FOR_ONE_TASK = 1600
 _MOST_ROWS_PER_TASK = 500_000
 
+# A large forest is grown in small groves, this many side by side.
+_GROVES = 8
+
 _MODEL_TYPES = {kind.__name__: kind for kind in (RandomForestClassificationModel, GBTClassificationModel)}
 
-_VECTOR, _LABEL, _WEIGHT, _PROBABILITIES = "_features", "_label", "_weight", "_probabilities"
+_VECTOR, _LABEL, _WEIGHT, _PROBABILITIES, _VOTES = "_features", "_label", "_weight", "_probabilities", "_votes"
 _COLUMNS = {"featuresCol": _VECTOR, "labelCol": _LABEL}
 
 
@@ -145,6 +150,36 @@ def predict_class(classifier: Classifier, df: DataFrame) -> DataFrame:
     return top_class(predict_probabilities(classifier, df))
 
 
+def classify_by_large_forest(
+    examples: DataFrame,
+    df: DataFrame,
+    features: Sequence[str],
+    label: str,
+    classes: int,
+    trees: int = 100,
+    max_depth: int = DEEPEST_TREE,
+    model_bytes: int = 2**29,
+) -> DataFrame:
+    """``predict_class`` for ``df`` by a forest on ``examples`` that need not fit in memory as a whole.
+
+    A full tree has up to about a node per example, each with a count per class. Only ``model_bytes`` of trees, or one
+    per grove, are held at a time; their votes are added to a stored total before the next ones take their place.
+    Every task sends split statistics for every open node, so each grove reads all examples in a share of the tasks.
+    """
+    if trees < 1:
+        raise InputError("a forest needs at least one tree")
+    tree_bytes = 8 * max(classes * examples.count(), 1)
+    size = min(ceil(trees / _GROVES), max(model_bytes // (_GROVES * tree_bytes), 1))
+    groves = [_forest(min(size, trees - first), max_depth).setSeed(SEED + first) for first in range(0, trees, size)]
+    packed = examples.coalesce(max(ceil(examples.rdd.getNumPartitions() / _GROVES), 1))
+
+    voted = df.withColumn(_VOTES, F.array_repeat(F.lit(0.0), classes))
+    for start in range(0, len(groves), _GROVES):
+        fits = (partial(_fit, grove, packed, features, label, classes) for grove in groves[start : start + _GROVES])
+        voted = materialize(reduce(_add_votes, side_by_side(df.sparkSession, *fits), voted))
+    return top_class(voted.withColumn("probabilities", F.transform(_VOTES, lambda votes: votes / trees)).drop(_VOTES))
+
+
 def feature_importances(spark: SparkSession, classifier: Classifier) -> DataFrame:
     """Each ``feature`` column's share of the model's impurity decrease, with its ``rank``."""
     shares = zip(classifier.features, classifier.model.featureImportances.toArray().tolist(), strict=True)
@@ -191,6 +226,12 @@ def _fit(
     return Classifier(model, tuple(features), classes)
 
 
+def _add_votes(voted: DataFrame, grove: Classifier) -> DataFrame:
+    trees = grove.model.getNumTrees
+    total = F.zip_with(_VOTES, "probabilities", lambda votes, probability: votes + probability * trees)
+    return predict_probabilities(grove, voted).withColumn(_VOTES, total).drop("probabilities")
+
+
 def _examples(df: DataFrame, features: Sequence[str], label: str, classes: int) -> DataFrame:
     # Declaring the classes saves a pass, and gives an absent class probability 0 rather than no entry.
     declared = {"ml_attr": {"type": "nominal", "num_vals": max(classes, 2)}}

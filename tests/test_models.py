@@ -44,6 +44,19 @@ def test_forests_are_grown_in_full(examples):
     assert max(tree.depth for tree in models.fit_forest(noisy, FEATURES, "label", trees=2).model.trees) > 10
 
 
+@pytest.mark.parametrize("model_bytes", [1, 2**29])
+def test_a_forest_grown_in_groves_counts_every_tree_once(examples, model_bytes):
+    labelled = examples.selectExpr("id", *FEATURES, "signal DIV 10 AS label")
+    found = models.classify_by_large_forest(
+        labelled.where("id < 450"), labelled, FEATURES, "label", 4, trees=11, max_depth=5, model_bytes=model_bytes
+    )
+    assert found.columns == [*labelled.columns, "probabilities", "class_code", "confidence"]
+    rows = found.collect()
+    assert sorted(row.id for row in rows) == list(range(600))
+    assert all(row.probabilities[3:] == [0] and sum(row.probabilities) == pytest.approx(1) for row in rows)
+    assert sum(row.class_code == row.label for row in rows if row.id >= 450) >= 145
+
+
 def test_models_learn_from_a_bounded_sample_and_fills_from_all_rows(examples):
     assert training_sample(examples, "id", "label", 600) is examples
     seen = []
@@ -98,6 +111,8 @@ def test_clear_errors(examples):
         Scorer(FEATURES).score(examples)
     with pytest.raises(InputError, match="no rows to train on"):
         Scorer(FEATURES).fit(examples.limit(0))
+    with pytest.raises(InputError, match="no rows to train on"):
+        models.classify_by_large_forest(examples.limit(0), examples, FEATURES, "label", 2)
 
 
 def test_held_out_rows_have_no_influence_on_the_model(spark, awkward_data):
