@@ -18,6 +18,9 @@ from rankcast.operators.ordering import number_rows
 
 _HOST_AND_PATH = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#]*)([^#]*)"
 
+# The two halves of a hash of host and html name a page, and a salt spreads its copies over the tasks.
+_PAGE, _SALTS = ("high", "low"), 4096
+
 
 def extract_main_text(pages: DataFrame, use_markup: bool = True) -> DataFrame:
     """``page_id``, ``url``, ``text``, ``n_lines`` and ``n_shared_lines`` for each row, and no other columns.
@@ -25,14 +28,15 @@ def extract_main_text(pages: DataFrame, use_markup: bool = True) -> DataFrame:
     ``text`` is the remaining blocks of the whole ``html``, in page order and joined by an empty line. Without
     ``use_markup`` differencing alone decides, and only what a browser would not show is dropped beforehand.
 
-    A null html gives an empty text. A page without a host in its url, or alone on its host, has no shared lines, and
-    neither has one that its neighbours would erase wholly, as copies would. Of two equally near pages the earlier
-    path is taken. Ids may be null, repeated rows are one page and get one result, and an empty table gives none.
+    Rows with equal html on one host are one page, at the first of their paths, and all get its text. So copies are
+    compared with a different page, however many they are. A null html gives an empty text. A page without a host in
+    its url, or alone on its host, has no shared lines, and neither has one that its neighbours would erase wholly.
+    Of two equally near pages the earlier path is taken. Ids may be null or repeat, and an empty table gives no rows.
     """
     fields = "n_lines int, lines array<struct<position int, text string, protected boolean>>"
     candidates = per_text(partial(map, partial(_candidates, use_markup=use_markup)), fields, utf8("html"))
     parsed = pages.select("page_id", "url", *_page_key(), candidates.alias("found"))
-    key = {name: F.col(name) for name in ("page", "variant")}
+    key = {name: F.col(name) for name in (*_PAGE, "salt")}
     joined, template = attach(parsed, _shared_lines(pages, use_markup), key)
 
     shared, lines = F.col(template).shared, F.col("found.lines")
@@ -46,24 +50,28 @@ def extract_main_text(pages: DataFrame, use_markup: bool = True) -> DataFrame:
     )
 
 
+def _host() -> Column:
+    return F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, 1))
+
+
 def _page_key() -> list[Column]:
-    page_id = F.col("page_id").cast("long")
-    variant = F.xxhash64(page_id, utf8("url"), utf8("html"))
-    return [F.coalesce(page_id, F.lit(0)).alias("page"), variant.alias("variant")]
+    halves = F.xxhash64(_host(), utf8("html")), F.xxhash64(utf8("html"), _host())
+    salt = F.pmod(F.hash("page_id", "url"), F.lit(_SALTS))
+    return [*(half.alias(name) for half, name in zip(halves, _PAGE)), salt.alias("salt")]
 
 
 def _shared_lines(pages: DataFrame, use_markup: bool) -> DataFrame:
     """By page key, whether each line is shared. Only the hashes of lines are shuffled.
 
-    All pages are numbered in order of host and path and joined to the numbers next to theirs, so a host of any
-    size is spread over the tasks.
+    The distinct pages are numbered in order of host and path and joined to the numbers next to theirs, so a host of
+    any size is spread over the tasks.
     """
-    host, path = (F.regexp_extract("url", _HOST_AND_PATH, group) for group in (1, 2))
     fields = "hashes array<long>, sizes array<int>"
     outline = per_text(partial(map, partial(_outline, use_markup=use_markup)), fields, utf8("html"))
-    located = F.nullif(F.lower(host), F.lit("")).alias("host"), path.alias("path")
-    outlines = store(pages.select(*_page_key(), *located, outline.alias("outline")).distinct(), "outlines")
-    numbered = number_rows(outlines, ["host", "path", "page", "variant"], "place")
+    located = F.nullif(_host(), F.lit("")).alias("host"), F.regexp_extract("url", _HOST_AND_PATH, 2).alias("path")
+    copies = pages.select(*_page_key(), *located, outline.alias("outline")).groupBy(*_PAGE, "host")
+    facts = F.min("path").alias("path"), F.first("outline").alias("outline"), F.collect_set("salt").alias("salts")
+    numbered = number_rows(store(copies.agg(*facts), "outlines"), ["host", "path", *_PAGE], "place")
 
     paired = numbered
     for name, step in (("before", 1), ("after", -1)):
@@ -71,7 +79,7 @@ def _shared_lines(pages: DataFrame, use_markup: bool) -> DataFrame:
         paired = paired.join(numbered.select((F.col("place") + step).alias("place"), neighbour), "place", "left")
     neighbours = F.filter(F.array("before", "after"), lambda page: page.host == F.col("host"))
     shared = per_text(partial(map, _shared), "shared array<boolean>", utf8("path"), F.col("outline"), neighbours)
-    return store(add_fields(paired, shared).select("page", "variant", "shared"), "shared lines")
+    return store(add_fields(paired, shared).select(*_PAGE, F.explode("salts").alias("salt"), "shared"), "shared lines")
 
 
 def _lines(html: bytes, use_markup: bool) -> list[tuple[str, int]]:

@@ -57,8 +57,16 @@ def test_a_copy_next_door_and_a_sentence_in_two_articles_are_no_template(spark):
         (5, "http://B.example/2", f"<p>Hello<article><p>{other}<p>Common words.</article>"),
     ]
     texts = by_key(extracted(spark, rows), "page_id", "text")
-    assert story in texts.pop(1)
-    assert texts == {2: story, 3: other, 4: f"{story}\n\nCommon words.", 5: f"{other}\n\nCommon words."}
+    assert texts == {1: story, 2: story, 3: other, 4: f"{story}\n\nCommon words.", 5: f"{other}\n\nCommon words."}
+
+
+def test_a_long_run_of_copies_loses_its_template_but_a_lone_copy_elsewhere_does_not(spark, many_tasks):
+    story, other = prose("story", 40), prose("other", 40)
+    rows = [(number, f"http://a.example/1?session={number}", plain_page("x", story)) for number in range(6000)]
+    rows += [(-1, "http://a.example/2", plain_page("x", other)), (-2, "http://b.example/1", plain_page("x", story))]
+    whole = f"Welcome\n\nAll about x\n\n{story}\n\nTell a friend\n\nImprint"
+    expected = [*((number, story) for number in range(6000)), (-1, other), (-2, whole)]
+    assert_same_rows(extracted(spark, rows).select("page_id", "text").collect(), expected)
 
 
 def test_odd_rows_and_a_very_long_page(spark):
