@@ -1,8 +1,9 @@
-"""Finding benchmark passages in documents, verbatim or edited, with a q-gram filter (Rasmussen et al., 2006).
+"""Finding excerpts of benchmark items in documents, verbatim or edited, with a q-gram filter (Rasmussen et al., 2006).
 
-An edit spoils at most ``q`` of a passage's q-grams, and moves the later ones by at most one diagonal. So wherever
-a passage of ``m`` characters occurs with ``k`` edits, a band of ``k + 1`` diagonals holds ``m - q + 1 - k * q``
-shared q-grams. Only the bands that reach this count are aligned, and no match is missed.
+An edit spoils at most ``q`` of an excerpt's q-grams, and moves the later ones by at most one diagonal. So wherever
+an excerpt of ``m`` characters occurs with ``k`` edits, a band of ``k + 1`` diagonals holds ``m - q + 1 - k * q``
+shared q-grams. They are counted in a window that slides along the whole item. Item and text are aligned locally
+around the q-grams where a window with this count begins, and no match is missed.
 """
 
 from collections.abc import Iterator
@@ -20,37 +21,39 @@ from rankcast.llm.arrays import offsets, portions, ranges, run_starts
 from rankcast.llm.corpus import KEY, attach, keyed_texts, store, union_all, utf8
 
 _MATCH_SCHEMA = "doc long, variant long, item_id long, edits long"
-_HITS_AT_ONCE, _BANDS_AT_ONCE = 2**17, 2**10
+_HITS_AT_ONCE, _SEEDS_AT_ONCE = 2**17, 2**11
 _GRAM_BASE = np.uint32(0x9E3779B1)
 
 
 class Tolerance(NamedTuple):
     """What counts as a leak of a benchmark item.
 
-    An item is cut into equal passages of at most ``passage_chars`` characters, and has leaked where one of them
-    occurs with edits in at most ``edit_share`` of its characters, and too few to spoil every one of its q-grams.
-    Items of under ``min_chars`` characters would match by chance and are not looked for.
+    An item has leaked where an excerpt of it occurs with edits in at most ``edit_share`` of its characters, and too
+    few to spoil every one of its q-grams. An excerpt begins anywhere and has at least ``excerpt_chars`` characters,
+    or is the whole of a shorter item. Items of under ``min_chars`` characters would match by chance and are not
+    looked for.
     """
 
     edit_share: float = 0.1
     q: int = 8
-    passage_chars: int = 256
+    excerpt_chars: int = 80
     min_chars: int = 20
 
     def budget(self, chars: int) -> int:
-        """The edits allowed in a passage of this length."""
+        """The edits allowed in an excerpt of this length."""
         return min(int(self.edit_share * chars), chars // self.q - 1)
 
-    def passages(self, item: str) -> list[str]:
-        """The passages of an item's folded text."""
-        parts = ceil(len(item) / self.passage_chars) if len(item) >= max(self.min_chars, self.q) else 0
-        return [item[len(item) * part // parts : len(item) * (part + 1) // parts] for part in range(parts)]
+    def lengths(self, item_chars: int) -> range:
+        """The lengths of the excerpts to look for. Of a longer one, one half has no greater share of edits."""
+        if item_chars < max(self.min_chars, self.q):
+            return range(0)
+        return range(min(item_chars, self.excerpt_chars), min(item_chars + 1, 2 * self.excerpt_chars))
 
 
 def flag_contamination(
     docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), block_bytes: int = 2**19
 ) -> DataFrame:
-    """Add ``contaminated``, the sorted ``item_ids`` of the leaked items, and the closest match's ``min_edits``.
+    """Add ``contaminated``, the sorted ``item_ids`` of the leaked items, and the closest excerpt's ``min_edits``.
 
     ``benchmark`` has an integer ``item_id`` and a ``text``. Case and the kind and amount of white space are ignored.
     Tasks hold about ``block_bytes`` of the benchmark at a time, so a larger one takes several passes over ``docs``.
@@ -59,8 +62,8 @@ def flag_contamination(
     or repeated ids are judged like any other; an item without an id contaminates but is not listed. A clean
     document has no items and null ``min_edits``. An empty benchmark leaves all documents clean.
     """
-    if tolerance.q < 1 or tolerance.passage_chars < 2 * tolerance.q or tolerance.edit_share < 0:
-        raise InputError("q must be from 1 to half of passage_chars, and edit_share not negative")
+    if tolerance.q < 1 or tolerance.excerpt_chars < 2 * tolerance.q or tolerance.edit_share < 0:
+        raise InputError("q must be from 1 to half of excerpt_chars, and edit_share not negative")
     texts = keyed_texts(docs)
     matches = union_all(
         store(texts.mapInArrow(partial(_search, items=items, tolerance=tolerance), _MATCH_SCHEMA), "leaks")
@@ -91,21 +94,19 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
 def _search(batches: Iterator[pa.RecordBatch], items: pa.Table, tolerance: Tolerance) -> Iterator[pa.RecordBatch]:
     """The documents and items that match, each pair at least once with its fewest edits."""
     index = _GramIndex(items, tolerance)
-    # No alignment can afford to cross this many characters that no passage has.
-    fence = "\n" * (index.stride + 1)
+    # No alignment can afford to cross this many characters that no item has.
+    fence = "\n" * (index.most_edits + 1)
     for batch in batches:
         for rows, texts in portions(batch["text"]):
-            texts = [folded(text) + fence for text in texts]
-            chars, bounds = _code_points("".join(texts)), offsets(list(map(len, texts)))
-            all_passages, all_diagonals = index.promising_bands(chars)
-            for start in range(0, len(all_passages), _BANDS_AT_ONCE):
-                some = slice(start, start + _BANDS_AT_ONCE)
-                passages, ends, edits = index.align(chars, all_passages[some], all_diagonals[some])
-                owners = np.searchsorted(bounds[:-1], ends) - 1
-                order = np.lexsort((edits, passages, owners))
-                best = order[run_starts(owners[order], passages[order])]
+            texts = [fence + folded(text) for text in texts]
+            chars, bounds = _code_points("".join([*texts, fence])), offsets(list(map(len, texts)))
+            for seeds in index.seeds(chars):
+                leaked, positions, edits = index.align(chars, *seeds)
+                owners = np.searchsorted(bounds, positions) - 1
+                order = np.lexsort((edits, leaked, owners))
+                best = order[run_starts(owners[order], leaked[order])]
                 keys = {name: batch[name][rows].take(owners[best]) for name in KEY}
-                yield pa.record_batch({**keys, "item_id": index.item_ids.take(passages[best]), "edits": edits[best]})
+                yield pa.record_batch({**keys, "item_id": index.item_ids.take(leaked[best]), "edits": edits[best]})
 
 
 def _code_points(text: str) -> np.ndarray:
@@ -113,28 +114,33 @@ def _code_points(text: str) -> np.ndarray:
 
 
 class _GramIndex:
-    """Where each q-gram lies in the passages of a block of items. Grams that share a slot only add to the counts."""
+    """Where each q-gram lies in a block of items. Grams that share a slot only add to the counts.
 
-    def __init__(self, items: pa.Table, tolerance: Tolerance):
-        by_item = [tolerance.passages(folded(text)) for text in items["text"].to_pylist()]
-        passages = [passage for own in by_item for passage in own]
-        owners = np.repeat(np.arange(len(by_item)), np.fromiter(map(len, by_item), np.int64))
-        self.item_ids, self.q = items["item_id"].combine_chunks().take(owners), tolerance.q
-        self.chars, self.sizes = _code_points("".join(passages)), np.fromiter(map(len, passages), np.int64)
-        self.starts = offsets(self.sizes)[:-1]
-        self.budgets = np.fromiter(map(tolerance.budget, self.sizes), np.int64)
-        grams = self.sizes - self.q + 1
-        self.needed = grams - self.q * self.budgets
-        # A band is two strides wide and one begins at every stride, so some band holds all diagonals of a match.
-        self.stride = int(self.budgets.max(initial=1))
-        self.reach = tolerance.passage_chars + self.stride
+    A place counts characters in the items laid end to end, a position in the texts. Their difference is a diagonal.
+    """
 
+    def __init__(self, items: pa.Table, tolerance: Tolerance):
+        texts = [folded(text) for text in items["text"].to_pylist()]
+        self.item_ids, self.q = items["item_id"].combine_chunks(), tolerance.q
+        # No text has the tabs around the items.
+        self.chars, self.sizes = _code_points("\t".join(["", *texts, ""])), np.fromiter(map(len, texts), np.int64)
+        self.starts = offsets(self.sizes + 1)[:-1] + 1
+
+        lengths = [tolerance.lengths(len(text)) for text in texts]
+        self.shortest = np.array([own.start for own in lengths], np.int64)
+        self.longest = max((own[-1] for own in lengths if own), default=self.q)
+        self.budgets = np.fromiter(map(tolerance.budget, range(self.longest + 1)), np.int64)
+        self.most_edits = int(self.budgets[-1])
+        unspoilt = np.arange(self.longest + 1) - self.q + 1 - self.q * self.budgets
+        needed = np.array([unspoilt[own.start : own.stop].min() if own else 0 for own in lengths], np.int64)
+        self.needed_at = np.repeat(needed, self.sizes + 1)
+
+        self.place_bits = (len(self.chars) + self.longest).bit_length()
+        self.band_bits = self.most_edits.bit_length() + 1
         self.slot_bits = (8 * len(self.chars) + 1).bit_length()
-        at = ranges(self.starts, grams)
-        slots = self._slots(self.chars)[at]
-        order = np.argsort(slots)
-        self.passage_of = np.repeat(np.arange(len(passages)), grams)[order]
-        self.offset_of = at[order] - self.starts[self.passage_of]
+        places = ranges(self.starts, np.where(needed > 0, self.sizes - self.q + 1, 0))
+        slots = self._slots(self.chars)[places]
+        self.places = places[np.argsort(slots)]
         self.entries = offsets(np.bincount(slots, minlength=2**self.slot_bits)).astype(np.int32)
         self.used = np.diff(self.entries) > 0
 
@@ -146,43 +152,80 @@ class _GramIndex:
             hashes *= _GRAM_BASE
         return hashes >> np.uint32(32 - self.slot_bits)
 
-    def promising_bands(self, chars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The passage and the first diagonal of each band with enough shared q-grams."""
+    def seeds(self, chars: np.ndarray) -> Iterator[np.ndarray]:
+        """The places and positions, some at a time, of pairs of equal characters; every match extends from one."""
         slots = self._slots(chars)
         positions = np.flatnonzero(self.used.take(slots))
         slots = slots[positions].astype(np.intp)
         firsts = self.entries[slots]
         hits = self.entries[slots + 1] - firsts
-        strides = (len(chars) + self.reach) // self.stride + 2
-        origins = self.passage_of * strides * self.stride + self.reach - self.offset_of
 
         # Hits are counted in pieces that overlap by the longest match, which bounds memory on repetitive text.
         cuts = run_starts(offsets(hits)[:-1] // _HITS_AT_ONCE)
-        found = [np.empty(0, np.int64)]
-        for some in map(slice, cuts, [*(cuts[1:] + self.reach), None]):
-            diagonals = np.repeat(positions[some], hits[some]) + origins[ranges(firsts[some], hits[some])]
-            bands = np.sort(diagonals // self.stride)
-            distinct = run_starts(bands)
-            bands, shared = bands[distinct], np.diff(distinct, append=len(bands))
-            shared[:-1] += shared[1:] * (np.diff(bands) == 1)
-            found.append(bands[shared >= self.needed[bands // strides]])
-        passages, bands = np.divmod(np.unique(np.concatenate(found)), strides)
-        return passages, bands * self.stride - self.reach
-
-    def align(self, chars: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The passage, end and edit distance of each match within budget in these bands, widened by a stride."""
-        sizes, steps = self.sizes[passages], np.arange(4 * self.stride, dtype=np.int32)
-        at = (diagonals - self.stride)[:, None] + np.arange(len(steps) + sizes.max())
-        text = np.where((at >= 0) & (at < len(chars)), chars.take(at, mode="clip"), ord("\n"))
-
-        # One row of the edit table per band, by diagonal. A match may start anywhere, so the first row is zero.
-        edits = np.zeros((len(passages), len(steps)), np.int32)
-        final = edits.copy()
-        for row in range(sizes.max()):
-            wanted = self.chars.take(self.starts[passages] + row, mode="clip")
-            above, edits = edits, edits + (text[:, row : row + len(steps)] != wanted[:, None])
-            np.minimum(edits[:, :-1], above[:, 1:] + 1, out=edits[:, :-1])
-            edits = np.minimum.accumulate(edits - steps, axis=1) + steps
-            np.copyto(final, edits, where=(sizes == row + 1)[:, None])
-        bands, matched = np.nonzero(final <= self.budgets[passages, None])
-        return passages[bands], at[bands, matched] + sizes[bands], final[bands, matched].astype(np.int64)
+        waiting = np.empty((2, 0), np.int64)
+        for some in map(slice, cuts, [*(cuts[1:] + self.longest + self.most_edits), None]):
+            places = self.places[ranges(firsts[some], hits[some])]
+            waiting = np.hstack([waiting, self._promising(chars, places, np.repeat(positions[some], hits[some]))])
+            while waiting.shape[1] > _SEEDS_AT_ONCE:
+                yield waiting[:, :_SEEDS_AT_ONCE]
+                waiting = waiting[:, _SEEDS_AT_ONCE:]
+        if waiting.size:
+            yield waiting
+
+    def _promising(self, chars: np.ndarray, places: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """The hits that begin both a run of equal characters and a window with enough hits in its band."""
+        width, found = 2**self.band_bits, []
+        # Bands overlap by half, so some band holds all diagonals of a match.
+        for shift in (0, width // 2):
+            diagonals = positions - places + shift
+            # Sorted by band and then by place; the lowest bits keep the diagonal within the band.
+            keys = (diagonals >> self.band_bits << self.place_bits | places) << self.band_bits | diagonals & (width - 1)
+            keys.sort()
+            along = keys >> self.band_bits
+            begins = along & (2**self.place_bits - 1)
+            lasts = np.arange(len(keys)) + self.needed_at.take(begins) - 1
+            full = (lasts < len(keys)) & (along.take(lasts, mode="clip") - along <= self.longest - self.q)
+            begins, bands = begins[full], along[full] >> self.place_bits
+            at = begins + bands * width + keys[full] % width - shift
+            # All hits of one run extend to the same alignments.
+            first = (self.chars[begins] == chars[at]) & (self.chars[begins - 1] != chars[at - 1])
+            found.append(begins[first] * len(chars) + at[first])
+        return np.stack(np.divmod(np.union1d(*found), len(chars)))
+
+    def align(self, chars: np.ndarray, places: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The item, position and fewest edits of each seed that extends to an excerpt within budget."""
+        items = np.searchsorted(self.starts, places, side="right") - 1
+        before = places - self.starts[items]
+        back = self._extend(chars, places - 1, positions - 1, before, -1)
+        ahead = self._extend(chars, places, positions, self.sizes[items] - before, 1)
+        # The longest excerpt for each number of edits, however they are shared between the two sides.
+        counts = np.arange(self.most_edits + 1)
+        lengths = np.stack([(back[: edits + 1] + ahead[edits::-1]).max(axis=0) for edits in counts])
+        within = (lengths >= self.shortest[items]) & (self.budgets.take(lengths, mode="clip") >= counts[:, None])
+        matched = within.any(axis=0)
+        return items[matched], positions[matched], within.argmax(axis=0)[matched].astype(np.int64)
+
+    def _extend(
+        self, chars: np.ndarray, places: np.ndarray, positions: np.ndarray, room: np.ndarray, step: int
+    ) -> np.ndarray:
+        """By number of edits, how many characters of the item align from each seed on, in the direction ``step``.
+
+        Each edit widens the band by a diagonal on either side; only a diagonal's furthest cell is kept (Ukkonen, 1985).
+        """
+        room = np.minimum(room, self.longest)
+        furthest, lengths = np.zeros((1, len(places)), np.int64), []
+        for edits in range(self.most_edits + 1):
+            if edits:
+                earlier = np.pad(furthest, ((2, 2), (0, 0)), constant_values=-1)
+                furthest = np.minimum(np.maximum(np.maximum(earlier[1:-1], earlier[2:]) + 1, earlier[:-2]), room)
+            origins = positions + step * np.arange(-edits, edits + 1)[:, None]
+            moved = step * furthest
+            diagonals, seeds = np.nonzero(self.chars.take(places + moved) == chars.take(origins + moved))
+            while len(seeds):
+                done = furthest[diagonals, seeds]
+                equal = self.chars[places[seeds] + step * done] == chars[origins[diagonals, seeds] + step * done]
+                going = equal & (done < room[seeds])
+                diagonals, seeds = diagonals[going], seeds[going]
+                furthest[diagonals, seeds] += 1
+            lengths.append(furthest.max(axis=0))
+        return np.stack(lengths)

@@ -1,4 +1,4 @@
-"""The q-gram filter against aligning every passage with every document in full."""
+"""The q-gram filter against aligning every excerpt with every document in full."""
 
 import random
 
@@ -15,23 +15,32 @@ def benchmark_of(spark, items):
     return table(spark, "item_id long, text string", items)
 
 
-def fewest_edits(passage, text):
-    chars, steps = np.array(list(map(ord, text))), np.arange(len(text) + 1)
-    row = np.zeros(len(text) + 1, int)
-    for char in passage:
-        row = np.append(row[0] + 1, np.minimum(row[:-1] + (chars != ord(char)), row[1:] + 1))
-        row = np.minimum.accumulate(row - steps) + steps
-    return int(row.min())
+def fewest_edits(item, text, tolerance):
+    """The fewest edits of any excerpt within its budget, trying every start and every length; else None."""
+    if len(item) < tolerance.min_chars:
+        return None
+    wanted, chars = (np.array(list(map(ord, some)), int) for some in (item, text))
+    shortest, steps = min(len(item), tolerance.excerpt_chars), np.arange(len(text) + 1, dtype=np.int16)
+    rows, found = np.zeros((len(item) - shortest + 1, len(steps)), np.int16), []
+    for length in range(1, len(item) + 1):
+        rows = rows[: len(item) - length + 1]
+        differs = wanted[length - 1 :][: len(rows), None] != chars
+        rows = np.hstack([rows[:, :1] + 1, np.minimum(rows[:, :-1] + differs, rows[:, 1:] + 1)])
+        rows = np.minimum.accumulate(rows - steps, axis=1) + steps
+        if rows.min() > tolerance.budget(len(item)):
+            break
+        if length >= shortest and rows.min() <= tolerance.budget(length):
+            found.append(int(rows.min()))
+    return min(found, default=None)
 
 
 def plain_flags(rows, items, tolerance):
     def fold(text):
         return " ".join((text or "").casefold().split())
 
-    passages = [(item_id, passage) for item_id, text in items for passage in tolerance.passages(fold(text))]
     for doc_id, text in rows:
-        found = [(item_id, fewest_edits(passage, fold(text)), len(passage)) for item_id, passage in passages]
-        found = [(item_id, edits) for item_id, edits, size in found if edits <= tolerance.budget(size)]
+        found = [(item_id, fewest_edits(fold(item), fold(text), tolerance)) for item_id, item in items]
+        found = [(item_id, edits) for item_id, edits in found if edits is not None]
         listed = sorted({item_id for item_id, _ in found} - {None})
         yield doc_id, bool(found), listed, min((edits for _, edits in found), default=None)
 
@@ -64,9 +73,32 @@ def test_matches_equal_those_of_full_alignment(spark, monkeypatch, tolerance, bl
 def test_case_and_spacing_are_ignored_and_matches_stay_within_a_document(spark):
     item = prose("item", 25)
     texts = [item[:80], item[80:], item.upper().replace(" ", " \n "), f"{prose('long', 300_000)} {item}"]
+    # Neighbours that would be long enough only together.
+    texts += [item[:70], item[70:140]]
     flagged = flag_contamination(documents(spark, texts, 1), benchmark_of(spark, [(4, item)]))
     found = rows_of(flagged, "doc_id", "item_ids", "min_edits")
-    assert found == [(0, [], None), (1, [], None), (2, [4], 0), (3, [4], 0)]
+    assert found == [(0, [4], 0), (1, [4], 0), (2, [4], 0), (3, [4], 0), (4, [], None), (5, [], None)]
+
+
+def test_excerpts_from_the_start_middle_and_end_of_an_item_are_found(spark):
+    items = [(size, prose(size, size).replace(" ", "-")[:size]) for size in (233, 394, 5000)]
+    quotes = [
+        (size, item[start : start + length])
+        for size, item in items
+        for length in (50, 80, 200, size * 4 // 5)
+        for start in (0, (size - length) // 2, size - length)
+    ]
+    texts = [f"{prose(number, 20)} {quote} {prose(-number, 20)}" for number, (_, quote) in enumerate(quotes)]
+    found = rows_of(flag_contamination(documents(spark, texts), benchmark_of(spark, items)), "doc_id", "item_ids")
+    assert found == [(number, [size] if len(quote) >= 80 else []) for number, (size, quote) in enumerate(quotes)]
+
+
+def test_a_longer_excerpt_may_have_more_edits_than_the_shortest(spark):
+    item = prose("item", 30).replace(" ", "-")[:100]
+    # Damage made up for the test, where every 80 characters of the item hold all of it.
+    texts = [item[:45] + "#" * edits + item[45 + edits :] for edits in (10, 11)]
+    flagged = flag_contamination(documents(spark, texts), benchmark_of(spark, [(4, item)]))
+    assert rows_of(flagged, "doc_id", "min_edits") == [(0, 10), (1, None)]
 
 
 def test_an_empty_benchmark_flags_nothing(spark):
