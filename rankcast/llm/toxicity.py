@@ -110,14 +110,12 @@ class ToxicityModel(NamedTuple):
     probabilities: list[float]
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_training_rows: int = 200_000, max_features: int = 500_000
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_training_rows: int = 200_000) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks, by ``doc_id``, with ``toxic`` 1 or 0.
 
-    At most ``max_training_rows`` labels are used, drawn by a hash of the id, and the ``max_features`` commonest
-    stems and words. A family of copies or near copies counts about once. Labels with a null are ignored, and of
-    conflicting ones toxic wins. Without any toxic example every score is 0.
+    At most ``max_training_rows`` labels are used, drawn by a hash of the id. Every stem and word sighted more than
+    twice keeps its counts, however many there are. A family of copies or near copies counts about once. Labels with
+    a null are ignored, and of conflicting ones toxic wins. Without any toxic example every score is 0.
     """
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     known = known.agg((F.max(F.col("toxic").cast("int")) > 0).cast("int").alias("toxic"))
@@ -128,8 +126,8 @@ def fit_toxicity(
 
     counts = training.select(utf8().alias("text"), "toxic").mapInArrow(_count, "feature long, seen long, toxic long")
     counts = counts.groupBy("feature").agg(F.sum("seen").alias("seen"), F.sum("toxic").alias("toxic"))
-    commonest = counts.where("seen > 2").orderBy(F.desc("seen"), "feature").limit(max_features)
-    odds = WordOdds(commonest.toArrow(), *chosen.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first())
+    recurring = counts.where("seen > 2")
+    odds = WordOdds(recurring.toArrow(), *chosen.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first())
 
     held_out = add_fields(training, per_text(odds.segments, _SEGMENT_FIELDS, utf8(), F.col("toxic")))
     held_out = store(held_out.select("toxic", "n_words", "passages"), "training segments")

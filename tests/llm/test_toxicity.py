@@ -66,6 +66,18 @@ def test_odd_rows_and_the_other_words_of_a_much_copied_toxic_text_are_clean(spar
     assert all(0 <= row.score < 0.1 and not row.passages and not row.predicted for row in scored)
 
 
+def test_a_rare_toxic_word_is_learnt_beside_any_number_of_commoner_words(spark):
+    common = [f"w{number}" for number in range(200_000)]
+    texts = [f"{prose(number, 30)} {INSULTS[0]}" for number in range(4)]
+    texts += [" ".join(random.Random(seed).sample(common, len(common))) for seed in range(5)]
+    texts += [prose(number, 100) for number in range(100, 300)]
+    labels = labels_of(spark, [(number, int(number < 4)) for number in range(len(texts))])
+    model = fit_toxicity(documents(spark, texts), labels)
+    scored = score_toxicity(documents(spark, [f"w1 {INSULTS[0]} w2", "w1 w2"]), model)
+    assert by_key(scored, "doc_id", "predicted") == {0: 1, 1: 0}
+    assert len(model.odds.features) > 500_000
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 0), (1, 0)]])
 def test_without_toxic_examples_all_scores_are_zero(spark, labels):
     docs = documents(spark, [insulting(0), prose(1, 50), None])
