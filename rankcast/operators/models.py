@@ -6,7 +6,7 @@ are whole numbers from 0. Scoring is a plain projection, so it also works on str
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from math import ceil, log2, sqrt
 from typing import Any
 
@@ -164,19 +164,20 @@ def classify_by_large_forest(
 
     A full tree has up to about a node per example, each with a count per class. Only ``model_bytes`` of trees, or one
     per grove, are held at a time; their votes are added to a stored total before the next ones take their place.
-    Every task sends split statistics for every open node, so each grove reads all examples in a share of the tasks.
+    Each grove is fitted on all partitions of ``examples``, so every pass over them is spread over the executors.
     """
     if trees < 1:
         raise InputError("a forest needs at least one tree")
     tree_bytes = 8 * max(classes * examples.count(), 1)
     size = min(ceil(trees / _GROVES), max(model_bytes // (_GROVES * tree_bytes), 1))
     groves = [_forest(min(size, trees - first), max_depth).setSeed(SEED + first) for first in range(0, trees, size)]
-    packed = examples.coalesce(max(ceil(examples.rdd.getNumPartitions() / _GROVES), 1))
 
     voted = df.withColumn(_VOTES, F.array_repeat(F.lit(0.0), classes))
     for start in range(0, len(groves), _GROVES):
-        fits = (partial(_fit, grove, packed, features, label, classes) for grove in groves[start : start + _GROVES])
-        voted = materialize(reduce(_add_votes, side_by_side(df.sparkSession, *fits), voted))
+        fits = (partial(_fit, grove, examples, features, label, classes) for grove in groves[start : start + _GROVES])
+        # A task carries a copy of the trees it scores with, so the groves vote one at a time.
+        for grove in side_by_side(df.sparkSession, *fits):
+            voted = materialize(_add_votes(voted, grove))
     return top_class(voted.withColumn("probabilities", F.transform(_VOTES, lambda votes: votes / trees)).drop(_VOTES))
 
 

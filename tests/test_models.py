@@ -57,6 +57,18 @@ def test_a_forest_grown_in_groves_counts_every_tree_once(examples, model_bytes):
     assert sum(row.class_code == row.label for row in rows if row.id >= 450) >= 145
 
 
+def test_every_grove_is_fitted_on_all_partitions(examples, monkeypatch):
+    partitions, fit = [], models.RandomForestClassifier.fit
+
+    def counting_fit(forest, rows):
+        partitions.append(rows.rdd.getNumPartitions())
+        return fit(forest, rows)
+
+    monkeypatch.setattr(models.RandomForestClassifier, "fit", counting_fit)
+    models.classify_by_large_forest(examples.repartition(8), examples, FEATURES, "label", 2, trees=3, max_depth=2)
+    assert partitions == [8, 8, 8]
+
+
 def test_models_learn_from_a_bounded_sample_and_fills_from_all_rows(examples):
     assert training_sample(examples, "id", "label", 600) is examples
     seen = []
