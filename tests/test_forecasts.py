@@ -302,3 +302,17 @@ def test_the_ensemble_goes_on_without_a_source(spark, csv_sources, tmp_path, cap
     assert len(board) == len(DEFAULT_ROSTER)
     assert "counts as empty" in caplog.text
     assert ("say nothing about success" in caplog.text) == (missing == "entries")
+
+
+def test_the_pre_show_ensemble_grows_its_full_forest_on_the_executors(spark, csv_sources):
+    model = EnsembleModel(trees=4, rounds=2, exclude=OUTCOME_FEATURES, earlier_record=True)
+    fitted, fit = [], model.learners["forest"]
+
+    def keeping_fit(*arguments):
+        fitted.append(fit(*arguments))
+        return fitted[0]
+
+    model.learners["forest"] = keeping_fit
+    board = forecast_ensemble(Sources.from_csv(spark, **csv_sources), model=model).leaderboard
+    assert board.where("score BETWEEN 0 AND 1").count() == len(DEFAULT_ROSTER)
+    assert (fitted[0].model.table.count(), fitted[0].model.growth.max_depth) == (4, 30)
