@@ -10,6 +10,8 @@ from rankcast.errors import InputError
 from rankcast.forecasts import pre_show
 from rankcast.functions.trees import Growth
 from rankcast.operators import forests, models
+from rankcast.plans import training
+from rankcast.schema import PRE_SHOW_FEATURES
 from tests.support import rows_of
 
 FEATURES = ["age", "energy", "happiness", "bpm"]
@@ -18,7 +20,7 @@ FEATURES = ["age", "energy", "happiness", "bpm"]
 @pytest.fixture(scope="module")
 def noisy_songs(spark):
     """Made-up songs whose place has nothing to do with their features, so that full trees get large."""
-    measures = (f"pmod(xxhash64(id, '{name}'), 100) AS {name}" for name in FEATURES)
+    measures = (f"pmod(xxhash64(id, '{name}'), 100) AS {name}" for name in PRE_SHOW_FEATURES)
     songs = spark.range(3000).selectExpr(
         "id AS entry_id",
         "2000 + id % 10 AS year",
@@ -30,6 +32,15 @@ def noisy_songs(spark):
     return models.arrange_examples(songs.selectExpr("*", "int(final_place <= 10) AS label"), "entry_id")
 
 
+@pytest.fixture(scope="module")
+def noisy_data(noisy_songs, tmp_path_factory):
+    """A folder with those songs as ``entries``, and again as ``candidates``."""
+    folder, songs = tmp_path_factory.mktemp("noisy"), noisy_songs.drop("label")
+    songs.selectExpr("*", "concat('Style ', entry_id % 40) AS style").write.parquet(f"{folder}/entries.parquet")
+    songs.withColumnRenamed("entry_id", "candidate_id").drop("final_place").write.parquet(f"{folder}/candidates.parquet")
+    return str(folder)
+
+
 @pytest.fixture
 def no_deep_trees_on_the_driver(monkeypatch):
     """Fail as soon as MLlib, which builds every node on the driver, is asked for a deep forest."""
@@ -116,3 +127,10 @@ def test_unusable_examples_are_refused(noisy_songs, columns, message):
 def test_the_backtest_grows_its_trees_on_the_executors(noisy_songs, no_deep_trees_on_the_driver):
     trials = pre_show.backtest(noisy_songs.drop("label"), years=1)
     assert rows_of(trials, "year", "train_rows", "test_rows") == [(2009, 2700, 300)]
+
+
+def test_the_top_ten_forest_learns_its_training_rows_in_full(spark, noisy_data, no_deep_trees_on_the_driver):
+    scored = training.forest_top_ten(spark, noisy_data)
+    right = dict(scored.where("prediction = label").groupBy("is_test").count().collect())
+    assert right[False] > 0.99 * 2400
+    assert right[True] < 0.7 * 600
