@@ -134,3 +134,8 @@ def test_the_top_ten_forest_learns_its_training_rows_in_full(spark, noisy_data,
     right = dict(scored.where("prediction = label").groupBy("is_test").count().collect())
     assert right[False] > 0.99 * 2400
     assert right[True] < 0.7 * 600
+
+
+def test_importances_come_from_a_hundred_trees_of_depth_ten(spark, noisy_data, monkeypatch):
+    monkeypatch.setattr(models, "feature_importances", lambda _, classifier: classifier.model)
+    assert [tree.depth for tree in training.feature_importances(spark, noisy_data).trees] == [10] * 100
