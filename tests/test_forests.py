@@ -139,3 +139,18 @@ def test_the_top_ten_forest_learns_its_training_rows_in_full(spark, noisy_data,
 def test_importances_come_from_a_hundred_trees_of_depth_ten(spark, noisy_data, monkeypatch):
     monkeypatch.setattr(models, "feature_importances", lambda _, classifier: classifier.model)
     assert [tree.depth for tree in training.feature_importances(spark, noisy_data).trees] == [10] * 100
+
+
+def test_deep_groves_vote_as_the_whole_forest_does(noisy_songs):
+    songs = noisy_songs.selectExpr("entry_id", *FEATURES, "entry_id % 40 AS label")
+    whole, in_groves = (
+        models.classify_by_large_forest(songs, songs, FEATURES, "label", 40, trees=3, model_bytes=model_bytes)
+        for model_bytes in (2**29, 150_000)
+    )
+    expected = models.predict_class(models.fit_multiclass_forest(songs, FEATURES, "label", 40, trees=3), songs)
+    for found in (whole, in_groves):
+        assert np.allclose(*(rows.orderBy("entry_id").select("probabilities").collect() for rows in (found, expected)))
+
+
+def test_many_styles_are_learned_on_the_executors(spark, noisy_data, no_deep_trees_on_the_driver):
+    assert training.multiclass_forest_style(spark, noisy_data).where("predicted_style = style").count() > 0.98 * 3000
