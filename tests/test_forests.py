@@ -10,8 +10,10 @@ from rankcast.errors import InputError
 from rankcast.forecasts import pre_show
 from rankcast.functions.trees import Growth
 from rankcast.operators import forests, models
-from rankcast.plans import training
+from rankcast.operators.scoring import Scorer
+from rankcast.plans import incremental, training
 from rankcast.schema import PRE_SHOW_FEATURES
+from rankcast.sources.tables import read_table
 from tests.support import rows_of
 
 FEATURES = ["age", "energy", "happiness", "bpm"]
@@ -154,3 +156,12 @@ def test_deep_groves_vote_as_the_whole_forest_does(noisy_songs):
 
 def test_many_styles_are_learned_on_the_executors(spark, noisy_data, no_deep_trees_on_the_driver):
     assert training.multiclass_forest_style(spark, noisy_data).where("predicted_style = style").count() > 0.98 * 3000
+
+
+def test_a_stream_saves_a_small_forest_that_scores_alike(spark, noisy_data, tmp_path, no_deep_trees_on_the_driver):
+    stored = incremental.stream_score_candidates(spark, noisy_data, str(tmp_path))
+    saved = Scorer.load(spark, str(tmp_path / "model"))
+    at_once = pre_show.score_new_songs(saved, read_table(spark, noisy_data, "candidates"))
+    assert rows_of(stored) == rows_of(at_once, *stored.columns)
+    nodes = sum(len(tree.left) for tree in saved.models["forest"].model.trees)
+    assert sum(path.stat().st_size for path in (tmp_path / "model").rglob("*.parquet")) < 8 * nodes
