@@ -2,6 +2,7 @@
 
 import uuid
 from contextlib import contextmanager
+from functools import partial
 
 import numpy as np
 import pytest
@@ -12,11 +13,13 @@ from rankcast.functions.trees import Growth
 from rankcast.operators import forests, models
 from rankcast.operators.scoring import Scorer
 from rankcast.plans import incremental, training
+from rankcast.reporting import Report
 from rankcast.schema import PRE_SHOW_FEATURES
 from rankcast.sources.tables import read_table
 from tests.support import rows_of
 
 FEATURES = ["age", "energy", "happiness", "bpm"]
+FEW_FULL_TREES = {"forest": partial(models.fit_forest, trees=5), "boosted": partial(models.fit_boosted_trees, rounds=2)}
 
 
 @pytest.fixture(scope="module")
@@ -165,3 +168,13 @@ def test_a_stream_saves_a_small_forest_that_scores_alike(spark, noisy_data, tmp_
     assert rows_of(stored) == rows_of(at_once, *stored.columns)
     nodes = sum(len(tree.left) for tree in saved.models["forest"].model.trees)
     assert sum(path.stat().st_size for path in (tmp_path / "model").rglob("*.parquet")) < 8 * nodes
+
+
+def test_a_full_forest_is_compared_with_boosting_and_kept(spark, noisy_songs, tmp_path, no_deep_trees_on_the_driver):
+    stripes = (f"age % 30 AS {name}" for name in PRE_SHOW_FEATURES)
+    striped = noisy_songs.selectExpr("entry_id", *stripes, "int(age % 2) AS label")
+    comparison, chosen = pre_show.train_and_choose(striped, Report("test"), FEW_FULL_TREES)
+    assert rows_of(comparison.where("model = 'forest'"), "test_rows", "accuracy") == [(600, 1)]
+    assert "forest" in chosen.models
+    chosen.save(spark, str(tmp_path))
+    assert rows_of(Scorer.load(spark, str(tmp_path)).score(striped)) == rows_of(chosen.score(striped))
