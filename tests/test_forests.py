@@ -178,3 +178,11 @@ def test_a_full_forest_is_compared_with_boosting_and_kept(spark, noisy_songs, tm
     assert "forest" in chosen.models
     chosen.save(spark, str(tmp_path))
     assert rows_of(Scorer.load(spark, str(tmp_path)).score(striped)) == rows_of(chosen.score(striped))
+
+
+def test_the_forest_that_scores_candidates_takes_a_few_bytes_per_node(spark, noisy_songs, noisy_data):
+    scorer = pre_show.train(noisy_songs, FEW_FULL_TREES)
+    scored = pre_show.score_new_songs(scorer, read_table(spark, noisy_data, "candidates"))
+    assert scored.where("score = (forest_probability + boosted_probability) / 2").count() == 3000
+    for tree in scorer.models["forest"].model.trees:
+        assert sum(np.asarray(part).nbytes for part in tree) < 10 * len(tree.left)
