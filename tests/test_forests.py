@@ -6,6 +6,8 @@ from functools import partial
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from rankcast.errors import InputError
 from rankcast.forecasts import pre_show
@@ -186,3 +188,20 @@ def test_the_forest_that_scores_candidates_takes_a_few_bytes_per_node(spark, noi
     assert scored.where("score = (forest_probability + boosted_probability) / 2").count() == 3000
     for tree in scorer.models["forest"].model.trees:
         assert sum(np.asarray(part).nbytes for part in tree) < 10 * len(tree.left)
+
+
+def test_a_balanced_forest_scores_in_batches_exactly_as_mllib_does(noisy_songs, monkeypatch):
+    fitted, fit = [], models.RandomForestClassifier.fit
+
+    def keeping_fit(forest, rows):
+        fitted.append(fit(forest, rows))
+        return fitted[0]
+
+    monkeypatch.setattr(models.RandomForestClassifier, "fit", keeping_fit)
+    forest = models.fit_balanced_forest(noisy_songs, FEATURES, "label", trees=6)
+    assert isinstance(forest.model, forests.Forest)
+    assert forest.model.importances == pytest.approx(fitted[0].featureImportances.toArray(), abs=1e-12)
+    on_and_off_edges = noisy_songs.selectExpr(*(f"{name} + entry_id % 2 / 2 AS {name}" for name in FEATURES))
+    scored = models.predict_probabilities(forest, on_and_off_edges)
+    both = fitted[0].transform(scored.withColumn(fitted[0].getFeaturesCol(), array_to_vector(F.array(*FEATURES))))
+    assert all(row.probabilities == row.probability.toArray().tolist() for row in both.collect())
