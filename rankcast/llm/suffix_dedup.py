@@ -156,8 +156,9 @@ def _with_text(pieces: DataFrame, texts: DataFrame) -> DataFrame:
 def _split_crowds(pieces: DataFrame, shape: _Shape, limit: int) -> tuple[list[DataFrame], list[DataFrame]]:
     """The pieces in buckets of at most ``limit`` members, and those that a larger bucket holds several times.
 
-    One copy of each crowded piece is cut into parts of fewer windows. These have more bytes in common, which
-    name a finer bucket. In the end a part is one window, and a crowd is nothing but its copies.
+    One copy stands for each crowded piece. Only where even those exceed the limit are they cut into parts of fewer
+    windows. These have more bytes in common, which name a finer bucket. In the end a part is one window, and a
+    crowd is nothing but its copies.
     """
     sortable, copied, widths = [], [], [isqrt(shape.choices), 1]
     while True:
@@ -166,11 +167,14 @@ def _split_crowds(pieces: DataFrame, shape: _Shape, limit: int) -> tuple[list[Da
         if crowd.isEmpty():
             return sortable, copied
         first = F.min(F.struct(*KEY, "start", "end")).alias("first")
-        kinds = store(crowd.groupBy("lead", "text").agg(first, F.count("*").alias("copies")), "crowded pieces")
+        counted = crowd.groupBy("bucket", "lead", "text").agg(first, F.count("*").alias("copies"))
+        kinds = store(counted, "crowded pieces")
         copied.append(crowd.join(kinds.where("copies > 1"), ["lead", "text"], "left_semi"))
         if not widths:
             return sortable, copied
-        parts = _narrowed(kinds.select("first.*", "lead", "text"), shape, widths.pop(0))
+        distinct = _in_shared_buckets(kinds.select("first.*", "lead", "bucket", "text"))
+        sortable.append(distinct.where(F.col("members") <= limit))
+        parts = _narrowed(distinct.where(F.col("members") > limit), shape, widths.pop(0))
         pieces = store(_in_shared_buckets(parts), "narrowed pieces")
 
 
