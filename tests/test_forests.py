@@ -205,3 +205,11 @@ def test_a_balanced_forest_scores_in_batches_exactly_as_mllib_does(noisy_songs,
     scored = models.predict_probabilities(forest, on_and_off_edges)
     both = fitted[0].transform(scored.withColumn(fitted[0].getFeaturesCol(), array_to_vector(F.array(*FEATURES))))
     assert all(row.probabilities == row.probability.toArray().tolist() for row in both.collect())
+
+
+def test_the_forecast_without_outcomes_keeps_its_trees_out_of_mllib(spark, noisy_data, no_deep_trees_on_the_driver):
+    entries, candidates = (read_table(spark, noisy_data, name) for name in ("entries", "candidates"))
+    regions = entries.selectExpr("country", "'North' AS region").distinct()
+    forecast = pre_show.forecast_without_outcomes(entries, candidates, regions)
+    best = forecast.leaderboard.join(entries, F.col("best_candidate_id") == F.col("entry_id"))
+    assert rows_of(best, "final_place") == [(1,)] * 7
