@@ -213,3 +213,28 @@ def test_the_forecast_without_outcomes_keeps_its_trees_out_of_mllib(spark, noisy
     forecast = pre_show.forecast_without_outcomes(entries, candidates, regions)
     best = forecast.leaderboard.join(entries, F.col("best_candidate_id") == F.col("entry_id"))
     assert rows_of(best, "final_place") == [(1,)] * 7
+
+
+def test_small_batches_are_scored_together_and_every_row_keeps_its_own_votes(spark, noisy_songs, settings):
+    assert [len(rows) for rows in forests._stacked(iter(np.ones((7, 2, 4))), 5)] == [6, 6, 2]
+    forest = models.fit_forest(noisy_songs, FEATURES, "label", trees=2)
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "700"})
+    later = spark.range(30_000, numPartitions=1).selectExpr(*(f"xxhash64(id, '{x}') % 110 AS {x}" for x in FEATURES))
+    scored = np.array(models.predict_probability(forest, later).collect())
+
+    def walk(tree, bins):
+        at = 0
+        while tree.left[at] != at:
+            at = tree.left[at] + (bins[tree.feature[at]] > tree.cut[at])
+        return tree.shares[tree.outcome[at], 1]
+
+    binned = forest.model.growth.binned(scored[:, :-1])
+    expected = [sum(walk(tree, bins) for tree in forest.model.trees) / 2 for bins in binned]
+    assert np.allclose(scored[:, -1], expected, rtol=0, atol=1e-15)
+
+
+@pytest.mark.parametrize("bins", [2, 255, 256, 70_000])
+def test_trees_tell_the_last_bin_from_the_others_however_many_there_are(bins):
+    growth = Growth([np.arange(bins - 1.0)], 2, 30)
+    rows = np.array([(0, 0, 1), (bins - 2, 0, 1), (bins - 1, 1, 1)], growth.cell_type)
+    assert growth.assemble(*growth.branch(42, 1, rows)).vote(rows[:, :1])[:, 1].tolist() == [0, 0, 1]
