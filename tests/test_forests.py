@@ -238,3 +238,12 @@ def test_trees_tell_the_last_bin_from_the_others_however_many_there_are(bins):
     growth = Growth([np.arange(bins - 1.0)], 2, 30)
     rows = np.array([(0, 0, 1), (bins - 2, 0, 1), (bins - 1, 1, 1)], growth.cell_type)
     assert growth.assemble(*growth.branch(42, 1, rows)).vote(rows[:, :1])[:, 1].tolist() == [0, 0, 1]
+
+
+def test_the_driver_passes_trees_on_without_unpacking_them(spark, noisy_songs, noisy_data):
+    scorer = pre_show.train(noisy_songs, FEW_FULL_TREES)
+    scored = pre_show.score_new_songs(scorer, read_table(spark, noisy_data, "candidates"))
+    assert rows_of(scored) == rows_of(scored.where("score >= 0"))
+    forest = scorer.models["forest"].model
+    assert "trees" not in vars(forest)
+    assert forest._shared.value == [archive for _, archive in rows_of(forest.table)]
