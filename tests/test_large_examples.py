@@ -8,6 +8,8 @@ from rankcast.forecasts import pre_show
 from rankcast.operators import models, scoring
 from rankcast.reporting import Report
 from rankcast.schema import PRE_SHOW_FEATURES
+from rankcast.sources.tables import stream_table
+from rankcast.streaming.predictions import score_arrivals
 from tests.support import rows_of
 
 TRAINING_ROWS = 300
@@ -44,3 +46,18 @@ def test_a_hold_out_shuffles_only_the_rows_that_the_models_learn_from(many_songs
     small, large, arranged = as_small_and_large(lambda: pre_show.train_and_choose(many_songs, Report(""), LEARNERS)[0])
     assert large == small
     assert arranged == [TRAINING_ROWS]
+
+
+def test_training_for_a_stream_shuffles_only_the_rows_that_it_learns_from(
+    spark, many_songs, as_small_and_large, tmp_path, tmp_path_factory
+):
+    past = many_songs.selectExpr("*", "11 - label AS final_place", "'Land' AS country")
+    past.withColumnRenamed("entry_id", "candidate_id").write.parquet(f"{tmp_path}/candidates.parquet")
+
+    def score():
+        arrivals, folder = stream_table(spark, tmp_path, "candidates"), str(tmp_path_factory.mktemp("scores"))
+        return score_arrivals(arrivals, past, folder, {"forest": LEARNERS["forest"]}).finish()
+
+    small, large, arranged = as_small_and_large(score)
+    assert large == small and len(large) == 2000
+    assert arranged == [TRAINING_ROWS]
