@@ -3,8 +3,11 @@
 from functools import partial
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from rankcast.forecasts import pre_show
+from rankcast.forecasts.ensemble import EnsembleModel
+from rankcast.forecasts.song_features import OUTCOME_FEATURES
 from rankcast.operators import models, scoring
 from rankcast.reporting import Report
 from rankcast.schema import PRE_SHOW_FEATURES
@@ -61,3 +64,15 @@ def test_training_for_a_stream_shuffles_only_the_rows_that_it_learns_from(
     small, large, arranged = as_small_and_large(score)
     assert large == small and len(large) == 2000
     assert arranged == [TRAINING_ROWS]
+
+
+def test_the_ensemble_stores_only_its_selected_features(songs, monkeypatch):
+    stored, write = [], DataFrameWriter.parquet
+
+    def noting_write(writer, path):
+        stored.append(writer._df.columns)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_write)
+    model = EnsembleModel(trees=2, rounds=1, exclude=OUTCOME_FEATURES, earlier_record=True).fit(songs)
+    assert stored == [["entry_id", "label", *model.scorer.features]]

@@ -92,3 +92,18 @@ def test_a_large_offset_leaves_the_f_score_unchanged(spark):
     values = table(spark, "label int, x double", rows).selectExpr("*", "x + 1e13 AS shifted")
     scores = dict(anova_f_scores(values, ["x", "shifted"], "label").collect())
     assert scores["shifted"] == pytest.approx(scores["x"], rel=1e-9)
+
+
+def test_scores_from_one_pass_equal_those_of_the_filled_table(spark):
+    columns = {
+        "gappy": "if(id % 7 = 0, NULL, id % 3 + id % 11 / 7)",
+        "far": "1000000000 + id % 10",
+        "class_without_values": "if(id % 3 = 0, NULL, id % 3 + id % 2)",
+        "constant": "if(id % 5 = 0, NULL, 0.1D)",
+        "separating": "id % 3",
+        "empty": "double(NULL)",
+    }
+    rows = spark.range(500).selectExpr("id % 3 AS label", *(f"{sql} AS {name}" for name, sql in columns.items()))
+    filled, _ = impute_mean(rows, list(columns))
+    scores = anova_f_scores(rows, list(columns), "label", one_pass=True)
+    assert_same_rows(scores.collect(), anova_f_scores(filled, list(columns), "label").collect())
