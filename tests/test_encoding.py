@@ -61,3 +61,11 @@ def test_average_candidates_zero_other_features_named_after_the_entity(songs):
     assert [row.asDict() for row in candidates.collect()] == [
         {"country": "Atlantis", "country_code": 0, "age": 30, "host_country": 0}
     ]
+
+
+def test_a_column_that_nobody_reads_is_not_carried_between_large_dictionaries(spark, no_broadcast):
+    rows = spark.range(900).selectExpr("id AS unread", "string(id % 2) AS artist", "string(id % 3) AS title")
+    codes = encoding.encode_strings(rows.repartition(3))[0].select("artist_encoded", "title_encoded")
+    between_the_joins = physical_plan(codes).split("SortMergeJoin")[1]
+    assert "unread" not in between_the_joins
+    assert rows_of(codes) == sorted((number % 2, number % 3) for number in range(900))

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrameWriter
 from rankcast.forecasts import pre_show
 from rankcast.forecasts.ensemble import EnsembleModel
 from rankcast.forecasts.song_features import OUTCOME_FEATURES
-from rankcast.operators import models, scoring
+from rankcast.operators import joins, models, scoring, selection
 from rankcast.reporting import Report
 from rankcast.schema import PRE_SHOW_FEATURES
 from rankcast.sources.tables import stream_table
 from rankcast.streaming.predictions import score_arrivals
-from tests.support import rows_of
+from tests.support import physical_plan, rows_of
 
 TRAINING_ROWS = 300
 LEARNERS = {"forest": partial(models.fit_forest, trees=3), "boosted": partial(models.fit_boosted_trees, rounds=2)}
@@ -76,3 +76,19 @@ def test_the_ensemble_stores_only_its_selected_features(songs, monkeypatch):
     monkeypatch.setattr(DataFrameWriter, "parquet", noting_write)
     model = EnsembleModel(trees=2, rounds=1, exclude=OUTCOME_FEATURES, earlier_record=True).fit(songs)
     assert stored == [["entry_id", "label", *model.scorer.features]]
+
+
+def test_only_looked_up_features_are_shuffled_to_a_large_dictionary(many_songs, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 10_000)
+    shuffled, scores = {}, selection.anova_f_scores
+
+    def noting_scores(part, features, *arguments):
+        shuffled.update(dict.fromkeys(features, "SortMergeJoin" in physical_plan(part)))
+        return scores(part, features, *arguments)
+
+    monkeypatch.setattr(selection, "anova_f_scores", noting_scores)
+    titled = many_songs.selectExpr("*", "concat(label, ' Song ', entry_id) AS song_name", "11 - label AS final_place")
+    model = EnsembleModel(trees=2, rounds=1, feature_count=1, exclude=["final_place"]).fit(titled.drop("label"))
+    assert [name for name in shuffled if shuffled[name]] == list(model.scorer.features) == ["song_name_encoded"]
+    assert set(shuffled) > set(PRE_SHOW_FEATURES)
+    assert model.choice.accuracy > 0.95
