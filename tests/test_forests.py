@@ -247,3 +247,17 @@ def test_the_driver_passes_trees_on_without_unpacking_them(spark, noisy_songs, n
     forest = scorer.models["forest"].model
     assert "trees" not in vars(forest)
     assert forest._shared.value == [archive for _, archive in rows_of(forest.table)]
+
+
+def test_the_trees_of_a_task_share_one_copy_of_the_rows(spark, noisy_songs, monkeypatch):
+    dealt, map_in_arrow = [], type(noisy_songs).mapInArrow
+
+    def keeping_map(df, *arguments):
+        dealt.append(map_in_arrow(df, *arguments))
+        return dealt[-1]
+
+    monkeypatch.setattr(type(noisy_songs), "mapInArrow", keeping_map)
+    cores = spark.sparkContext.defaultParallelism
+    forest = models.fit_forest(noisy_songs, FEATURES, "label", trees=5 * cores)
+    assert forest.model.table.select("archive").distinct().count() == 5 * cores
+    assert dealt[0].agg(F.sum(F.length("rows"))).first()[0] == cores * 3000 * (len(FEATURES) + 1)
