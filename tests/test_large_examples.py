@@ -92,3 +92,17 @@ def test_only_looked_up_features_are_shuffled_to_a_large_dictionary(many_songs,
     assert [name for name in shuffled if shuffled[name]] == list(model.scorer.features) == ["song_name_encoded"]
     assert set(shuffled) > set(PRE_SHOW_FEATURES)
     assert model.choice.accuracy > 0.95
+
+
+def test_the_fills_of_a_wide_table_are_fitted_a_few_columns_at_a_time(spark, monkeypatch):
+    widths, fit_means = [], scoring.fit_means
+
+    def noting_fit(df, columns):
+        widths.append(len(columns))
+        return fit_means(df, columns)
+
+    monkeypatch.setattr(scoring, "fit_means", noting_fit)
+    means = {f"measure_{offset}": offset + 2 for offset in range(38)}
+    wide = spark.range(5).selectExpr("0 AS label", *(f"id + {mean - 2} AS {name}" for name, mean in means.items()))
+    assert scoring.Scorer(list(means), {}).fit(wide).fills.values == means
+    assert sorted(widths) == [18, 20]
